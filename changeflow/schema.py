@@ -59,7 +59,6 @@ def _event_fields(schema_key: str) -> list[T.StructField]:
         T.StructField("wiki", T.StringType(), True),
         T.StructField("length", LENGTH_SCHEMA, True),
     ]
-)
 
 
 # The event as it appears inside the payload JSON (its first key is "$schema").
