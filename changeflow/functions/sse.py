@@ -43,7 +43,7 @@ def frame_data(frame: Column) -> Column:
 
 def frame_event(frame: Column) -> Column:
     events = F.filter(frame_fields(frame), lambda f: f["name"] == "event")
-    last = F.element_at(events, -1)["value"]
+    last = F.try_element_at(events, F.lit(-1))["value"]
     return F.when(F.coalesce(last, F.lit("")) == "", F.lit(DEFAULT_EVENT)).otherwise(last)
 
 
