@@ -231,7 +231,7 @@ def _str(doc: str, path: str) -> str:
     return f"json_extract_string({doc}, '{path}')"
 
 
-_DECODED = """
+DECODED_FEED_SQL = _DECODED = """
 WITH txt AS (
   SELECT *, try(decode(value)) AS vt FROM feed_records
 ), env AS (

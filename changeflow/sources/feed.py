@@ -81,3 +81,14 @@ def kafka_sink_options(servers: str, topic: str = FEED_TOPIC) -> dict[str, str]:
 def publish_to_kafka(records: DataFrame, servers: str, topic: str = FEED_TOPIC) -> None:
     """Publish keyless records (``key`` NULL, ``value`` bytes) to a Kafka topic."""
     records.select("key", "value").write.format("kafka").options(**kafka_sink_options(servers, topic)).save()
+
+
+def write_replay(records: DataFrame, folder: str, files: int) -> str:
+    """Lay a topic export out as ``files`` Parquet files for a file-stream replay.
+
+    Each file becomes one micro-batch under ``maxFilesPerTrigger=1``, which
+    lets a replay exercise multi-batch behaviour (restarts, state across
+    batches) on a bounded export. Rows are unchanged.
+    """
+    records.repartition(files).write.mode("overwrite").parquet(folder)
+    return folder
