@@ -1,0 +1,72 @@
+"""Keyed tables merged from each micro-batch, safe to replay.
+
+The table lives in versions ``<path>/v=<batch_id>``; a small pointer file
+names the committed version. Each micro-batch reads the committed version,
+merges its rows in and writes the next version, then moves the pointer, so a
+reader never sees a half-written table and a failed batch leaves the previous
+version in place. A retried batch id that is already committed is skipped.
+
+The merges given here are idempotent (set unions, minimums, maximums), so
+applying the same rows twice, in one batch or in a replay, changes nothing.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+Merge = Callable[[dict[str, DataFrame] | None, DataFrame], dict[str, DataFrame]]
+
+_POINTER_SCHEMA = T.StructType([T.StructField("version", T.LongType())])
+
+
+class VersionedTables:
+    """A set of named tables (for example a profile table and its seen-id table) versioned together."""
+
+    def __init__(self, path: str, names: list[str]):
+        self.path = path.rstrip("/")
+        self.names = list(names)
+
+    def _pointer(self) -> str:
+        return f"{self.path}/_committed"
+
+    def committed_version(self, spark: SparkSession) -> int | None:
+        try:
+            row = spark.read.schema(_POINTER_SCHEMA).json(self._pointer()).first()
+        except AnalysisException:
+            return None
+        return None if row is None else row.version
+
+    def read(self, spark: SparkSession, name: str | None = None) -> dict[str, DataFrame] | DataFrame | None:
+        version = self.committed_version(spark)
+        if version is None:
+            return None
+        tables = {n: spark.read.parquet(f"{self.path}/v={version}/{n}") for n in self.names}
+        return tables[name] if name else tables
+
+    def apply(self, spark: SparkSession, batch: DataFrame, version: int, merge: Merge) -> None:
+        """Merge ``batch`` into the committed tables and commit them as ``version``."""
+        committed = self.committed_version(spark)
+        if committed is not None and committed >= version:
+            return
+        current = self.read(spark)
+        merged = merge(current, batch)
+        for name in self.names:
+            merged[name].write.mode("overwrite").parquet(f"{self.path}/v={version}/{name}")
+        spark.createDataFrame([(version,)], _POINTER_SCHEMA).coalesce(1).write.mode("overwrite").json(self._pointer())
+
+    def writer(self, merge: Merge) -> Callable[[DataFrame, int], None]:
+        """A ``foreachBatch`` function merging each micro-batch."""
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            batch.persist()
+            try:
+                if not batch.isEmpty():
+                    self.apply(batch.sparkSession, batch, batch_id, merge)
+            finally:
+                batch.unpersist()
+
+        return write
