@@ -65,19 +65,17 @@ def decode_records(
     """Feed records to decoded events, one row per record.
 
     ``keep`` names record columns carried along (for example ``partition`` and
-    ``offset``). The envelope and the event are parsed once each: the parsed
-    struct is produced by a generator, so later filters read its fields instead
-    of re-parsing the JSON.
+    ``offset``). The envelope and the event are each checked and parsed once:
+    each parsed struct is produced by its own generator step, so neither the
+    optimizer nor later filters copy a parse into several expressions.
     """
     keep = list(keep or [])
     schema = event_schema_with(extra_fields)
-    env = envelope("value")
-    parsed = records.select(
-        *keep,
-        F.inline(F.array(F.struct(event(env.getField("data"), schema).alias("ev")))),
+    with_envelope = records.select(*keep, F.inline(F.array(F.struct(envelope("value").alias("env")))))
+    parsed = with_envelope.select(
+        *keep, F.inline(F.array(F.struct(event(F.col("env.data"), schema).alias("ev"))))
     )
-    ev = F.col("ev")
-    return parsed.select(*[F.col(c) for c in keep], *event_columns(ev, schema))
+    return parsed.select(*[F.col(c) for c in keep], *event_columns(F.col("ev"), schema))
 
 
 def decode_lines(lines: DataFrame, text_col: str = "line", keep: list[str] | None = None) -> DataFrame:

@@ -18,14 +18,15 @@ from changeflow.operators.filters import is_human, of_type
 from changeflow.plans.common import count_where
 from changeflow.session import run_dir
 from changeflow.sources.feed import FileFeed
-from changeflow.sources.tables import table_path
+from changeflow.sources.tables import spread, table_path
 from changeflow.streaming import runner
 from changeflow.streaming.runner import AVAILABLE_NOW
 from changeflow.streaming.sinks import read_snapshot, snapshot_writer
 
 
 def feed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FileFeed(table_path(tables_dir, "feed_records")).read(spark)
+    """The feed export as a batch, spread over the cores when it arrives in few splits."""
+    return spread(FileFeed(table_path(tables_dir, "feed_records")).read(spark))
 
 
 def envelope_decode(records: DataFrame) -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from changeflow.functions.sse import envelope_json, frame_data, frame_event, is_comment_frame
 from changeflow.schema import FEED_TOPIC
-from changeflow.sources.tables import read_table
+from changeflow.sources.tables import read_table, spread
 
 
 def sse_frames(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "sse_frames")
+    return spread(read_table(spark, tables_dir, "sse_frames"))
 
 
 def parse_frames(frames: DataFrame) -> DataFrame:

@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.sources.tables import read_table
+from changeflow.sources.tables import read_table, spread
 
 
 def read_lines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "event_lines")
+    return spread(read_table(spark, tables_dir, "event_lines"))
 
 
 def is_blank(line: str = "line") -> "F.Column":

@@ -59,3 +59,17 @@ def folder_stream(
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.load(folder)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input that arrives in fewer splits than the cluster has cores.
+
+    CPU-heavy row work (JSON decoding, frame parsing) runs one task per input
+    split; a table stored as one small file would otherwise be decoded by a
+    single core. Inputs already split at least as finely as the default
+    parallelism, as any large table is, are returned unchanged, with no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

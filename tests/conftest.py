@@ -51,7 +51,8 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        # Sums of floats depend on the order of addition; compare 9 significant digits.
+        return float(f"{v:.9g}")
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, dict):
