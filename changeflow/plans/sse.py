@@ -86,7 +86,7 @@ def sse_replays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reference SQL (DuckDB): frames are split into lines, fields parsed per line.
 
-_PARSED = """
+PARSED_FRAMES_SQL = _PARSED = """
 WITH lines AS (
   SELECT f.frame_id, f.connection_id, f.received_at, f.frame, l.line, l.pos
   FROM sse_frames f,
