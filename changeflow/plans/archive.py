@@ -24,22 +24,26 @@ from changeflow.streaming.stateful import DEDUP_SCHEMA, dedup_deliveries, first_
 COMPACTED_SCHEMA = T.StructType(list(EVENT_SCHEMA.fields) + [T.StructField("event_hour", T.TimestampType())])
 
 
-def compact_archive(spark: SparkSession, events: DataFrame, path: str) -> DataFrame:
+def compact_archive(spark: SparkSession, events: DataFrame, path: str, salt_buckets: int = 8) -> DataFrame:
     """Rewrite events as Parquet partitioned by event hour and wiki, exact repeats removed.
 
-    Rows equal in all event columns are kept once (NULL equals NULL). The
-    table is overwritten as a whole, so a rerun gives the same table. The
-    write is rebalanced on the partition columns, so a busy (hour, wiki) is
-    split over several tasks and files instead of one.
+    Rows equal in all event columns are kept once (NULL equals NULL). Rows are
+    shuffled once, by (event_hour, wiki, a hash of the whole row modulo
+    ``salt_buckets``): copies of a row meet in one task, where they are
+    removed, and the same layout serves the partitioned write, so a busy
+    (hour, wiki) is spread over up to ``salt_buckets`` tasks and files. The
+    table is overwritten as a whole, so a rerun gives the same table.
     """
-    distinct = events.select(*EVENT_COLUMNS).dropDuplicates()
-    out = distinct.withColumn("event_hour", as_timestamp(bucket_start("timestamp", 3600)))
-    (
-        out.hint("rebalance", "event_hour", "wiki")
-        .write.mode("overwrite")
-        .partitionBy("event_hour", "wiki")
-        .parquet(path)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in EVENT_COLUMNS]), F.lit(salt_buckets))
+    rows = events.select(*EVENT_COLUMNS).withColumns(
+        {"event_hour": as_timestamp(bucket_start("timestamp", 3600)), "_salt": salt}
     )
+    distinct = (
+        rows.repartition("event_hour", "wiki", "_salt")
+        .dropDuplicates([*EVENT_COLUMNS, "event_hour", "_salt"])
+        .drop("_salt")
+    )
+    distinct.write.mode("overwrite").partitionBy("event_hour", "wiki").parquet(path)
     return spark.read.schema(COMPACTED_SCHEMA).parquet(path).select(*[f.name for f in COMPACTED_SCHEMA.fields])
 
 
