@@ -148,7 +148,7 @@ def avg_size_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return avg_size_change(_events(spark, tables_dir))
 
 
-# Reference SQL (DuckDB) for the batch analyses over the decoded table.
+# The same results stated in SQL (DuckDB dialect) over the decoded table; the tests compare them.
 # Window bounds are built from epoch microseconds, so they are zone-less UTC.
 
 CHANGES_BY_SERVER_SQL = """

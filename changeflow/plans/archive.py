@@ -167,7 +167,7 @@ def feed_fan_out_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed_fan_out(spark, FileFeed(table_path(tables_dir, "feed_records")), root)
 
 
-# Reference SQL (DuckDB).
+# The same results stated in SQL (DuckDB dialect); the tests compare them.
 
 ARCHIVE_COMPACTION_SQL = """
 SELECT DISTINCT schema_uri, meta, id, type, namespace, title, title_url, comment, "timestamp", "user", bot, minor,

@@ -165,7 +165,7 @@ def json_stream_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(EVENT_SCHEMA).json(f"{root}/events")
 
 
-# Reference SQL (DuckDB).
+# The same results stated in SQL (DuckDB dialect); the tests compare them.
 
 NESTED_FIELD_SQL = """
 SELECT id, meta.id AS meta_id, meta.dt AS meta_dt, length.old AS length_old, length.new AS length_new

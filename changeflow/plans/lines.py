@@ -170,7 +170,7 @@ def lines_schema_inference_job(spark: SparkSession, tables_dir: str) -> DataFram
     return schema_report(inferred_events(spark, tables_dir))
 
 
-# Reference SQL (DuckDB).
+# The same results stated in SQL (DuckDB dialect); the tests compare them.
 
 # A line decodes when it is one JSON object once a leading byte-order mark
 # and surrounding white space are removed.

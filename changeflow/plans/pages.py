@@ -115,7 +115,7 @@ large_removals_job = _job(large_removals)
 category_changes_job = _job(category_changes)
 
 
-# Reference SQL (DuckDB).
+# The same results stated in SQL (DuckDB dialect); the tests compare them.
 
 _REVERT = "regexp_matches(comment, '^\\s*(?i:reverted edits by|undid revision)')"
 

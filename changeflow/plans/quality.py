@@ -108,7 +108,7 @@ def late_change_share_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_change_share(events_table(spark, tables_dir))
 
 
-# Reference SQL (DuckDB).
+# The same results stated in SQL (DuckDB dialect); the tests compare them.
 
 _DT = "epoch(try_cast(meta.dt AS TIMESTAMPTZ))"
 

@@ -162,7 +162,7 @@ def page_state_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return page_state_view(_run_upsert(spark, tables_dir, "page_state_upsert", merge_page_state))
 
 
-# Reference SQL (DuckDB).
+# The same results stated in SQL (DuckDB dialect); the tests compare them.
 
 USER_PROFILES_SQL = """
 WITH r AS (SELECT * FROM recent_changes WHERE "user" IS NOT NULL),

@@ -145,7 +145,7 @@ approx_distinct_editors_job = _job(approx_distinct_editors)
 size_change_quantiles_job = _job(size_change_quantiles)
 
 
-# Reference SQL (DuckDB).
+# The same results stated in SQL (DuckDB dialect); the tests compare them.
 
 TOP_USERS_PER_WINDOW_SQL = """
 WITH c AS (

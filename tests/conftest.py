@@ -18,8 +18,6 @@ REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 if REPO not in sys.path:
     sys.path.insert(0, REPO)
 
-from changeflow.session import local_session  # noqa: E402
-
 TABLES = ["recent_changes", "feed_records", "event_lines", "sse_frames"]
 
 
@@ -32,6 +30,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from changeflow.session import local_session
+
     s = local_session(cores="4", shuffle_partitions=8, app="changeflow-tests")
     s.sparkContext.setLogLevel("ERROR")
     yield s
@@ -92,7 +92,7 @@ def duck_rows(sql: str, tables_dir: str, columns: list[str], timestamp_columns:
 
 
 def assert_same(df, sql: str, tables_dir: str, ordered_by: list[str] | None = None):
-    """Compare a Spark result with reference SQL as multisets, and optionally its order."""
+    """Compare a Spark result with SQL statement of the result as multisets, and optionally its order."""
     from pyspark.sql.types import TimestampType
 
     columns = df.columns

@@ -1,4 +1,4 @@
-"""The five core analyses against reference SQL on the test tables."""
+"""The five core analyses against the same results stated in SQL on the test tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Single building blocks against reference SQL, and round trips."""
+"""Single building blocks against the same results stated in SQL, and round trips."""
 
 from __future__ import annotations
 
@@ -31,7 +31,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, tables_dir, same, job, sql):
+def test_matches_sql(spark, tables_dir, same, job, sql):
     same(job(spark, tables_dir), sql, tables_dir)
 
 

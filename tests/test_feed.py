@@ -1,4 +1,4 @@
-"""Feed decoding, quarantine, type errors, ingest lag and log actions against reference SQL."""
+"""Feed decoding, quarantine, type errors, ingest lag and log actions against the same results stated in SQL."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, tables_dir, same, job, sql):
+def test_matches_sql(spark, tables_dir, same, job, sql):
     same(job(spark, tables_dir), sql, tables_dir)
 
 

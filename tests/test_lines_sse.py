@@ -50,7 +50,7 @@ def test_lines_window_analyses_and_schema_report(spark, tables_dir):
         (SS.sse_replays_job, SS.SSE_REPLAYS_SQL),
     ],
 )
-def test_sse_matches_reference_sql(spark, tables_dir, same, job, sql):
+def test_sse_matches_sql(spark, tables_dir, same, job, sql):
     same(job(spark, tables_dir), sql, tables_dir)
 
 

@@ -1,4 +1,4 @@
-"""Per-server analyses against reference SQL on the test tables."""
+"""Per-server analyses against the same results stated in SQL on the test tables."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, tables_dir, same, job, sql):
+def test_matches_sql(spark, tables_dir, same, job, sql):
     same(job(spark, tables_dir), sql, tables_dir)
 
 

@@ -1,4 +1,4 @@
-"""User, page and data-quality analyses against reference SQL."""
+"""User, page and data-quality analyses against the same results stated in SQL."""
 
 from __future__ import annotations
 
@@ -27,5 +27,5 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, tables_dir, same, job, sql):
+def test_matches_sql(spark, tables_dir, same, job, sql):
     same(job(spark, tables_dir), sql, tables_dir)
