@@ -17,7 +17,7 @@ from changeflow.session import run_dir
 from changeflow.sources.feed import FileFeed
 from changeflow.sources.tables import table_path, table_stream
 from changeflow.streaming import feed_jobs, runner
-from changeflow.streaming.runner import AVAILABLE_NOW, Trigger
+from changeflow.streaming.runner import AVAILABLE_NOW
 from changeflow.streaming.sinks import changelog_writer, read_changelog_latest
 
 
@@ -35,75 +35,92 @@ def decoded_feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_records(feed_source(tables_dir).read_stream(spark))
 
 
-def _run(spark: SparkSession, events: DataFrame, job: str, label: str, trigger: Trigger | None = None) -> DataFrame:
+def _run(spark: SparkSession, events: DataFrame, job: str, label: str, input_rows: int) -> DataFrame:
+    """Run a job over a bounded input with the job's own trigger, then read its result.
+
+    Jobs without a trigger of their own process what is available and stop;
+    a job with a processing-time trigger (the per-minute count runs every 30
+    seconds) is stopped once its committed micro-batches have read all
+    ``input_rows``, without waiting for another interval.
+    """
     root = run_dir(spark, label)
-    return feed_jobs.run_job_to_end(spark, events, job, root, trigger or _replay_trigger(job))
+    spec = feed_jobs.JOBS[job]
+    trigger = spec.trigger if spec.trigger.processing_time else AVAILABLE_NOW
+    q = feed_jobs.start_job(events, spec, root, trigger)
+    runner.run_to_end(q, trigger, expected_rows=input_rows)
+    return feed_jobs.read_result(spark, spec, root)
+
+
+def _table_rows(spark: SparkSession, tables_dir: str, name: str) -> int:
+    return spark.read.parquet(table_path(tables_dir, name)).count()
 
 
-def _replay_trigger(job: str) -> Trigger:
-    # A bounded replay processes what is available and stops. The live jobs
-    # keep their own triggers (30 s for the per-minute count); a file source
-    # cannot report its latest offset, so a processing-time trigger would
-    # only learn that the input is exhausted one interval later.
-    return AVAILABLE_NOW
+def _over_table(spark: SparkSession, tables_dir: str, job: str, label: str) -> DataFrame:
+    rows = _table_rows(spark, tables_dir, "recent_changes")
+    return _run(spark, event_stream(spark, tables_dir), job, label, rows)
+
+
+def _over_feed(spark: SparkSession, tables_dir: str, job: str, label: str) -> DataFrame:
+    rows = _table_rows(spark, tables_dir, "feed_records")
+    return _run(spark, decoded_feed_stream(spark, tables_dir), job, label, rows)
 
 
 # Over the decoded table.
 
 
 def changes_by_server_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, event_stream(spark, tables_dir), "server_counts", "changes_by_server_stream")
+    return _over_table(spark, tables_dir, "server_counts", "changes_by_server_stream")
 
 
 def changes_per_minute_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, event_stream(spark, tables_dir), "edits_per_minute", "changes_per_minute_stream")
+    return _over_table(spark, tables_dir, "edits_per_minute", "changes_per_minute_stream")
 
 
 def changes_by_type_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, event_stream(spark, tables_dir), "edits_by_type", "changes_by_type_stream")
+    return _over_table(spark, tables_dir, "edits_by_type", "changes_by_type_stream")
 
 
 def user_activity_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, event_stream(spark, tables_dir), "user_counts", "user_activity_stream")
+    return _over_table(spark, tables_dir, "user_counts", "user_activity_stream")
 
 
 def avg_size_change_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, event_stream(spark, tables_dir), "avg_edit_length", "avg_size_change_stream")
+    return _over_table(spark, tables_dir, "avg_edit_length", "avg_size_change_stream")
 
 
 # Over the raw feed.
 
 
 def feed_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, decoded_feed_stream(spark, tables_dir), "archive", "feed_archive")
+    return _over_feed(spark, tables_dir, "archive", "feed_archive")
 
 
 def feed_server_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, decoded_feed_stream(spark, tables_dir), "server_counts", "feed_server_counts")
+    return _over_feed(spark, tables_dir, "server_counts", "feed_server_counts")
 
 
 def feed_edits_per_minute_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, decoded_feed_stream(spark, tables_dir), "edits_per_minute", "feed_edits_per_minute")
+    return _over_feed(spark, tables_dir, "edits_per_minute", "feed_edits_per_minute")
 
 
 def feed_changes_by_type_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, decoded_feed_stream(spark, tables_dir), "edits_by_type", "feed_changes_by_type")
+    return _over_feed(spark, tables_dir, "edits_by_type", "feed_changes_by_type")
 
 
 def feed_user_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, decoded_feed_stream(spark, tables_dir), "user_counts", "feed_user_counts")
+    return _over_feed(spark, tables_dir, "user_counts", "feed_user_counts")
 
 
 def feed_avg_size_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _run(spark, decoded_feed_stream(spark, tables_dir), "avg_edit_length", "feed_avg_size_change")
+    return _over_feed(spark, tables_dir, "avg_edit_length", "feed_avg_size_change")
 
 
 def changelog_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-minute feed changelog read back as the latest version of every window."""
     root = run_dir(spark, "changelog_latest")
     spec = feed_jobs.JOBS["edits_per_minute"]
-    q = feed_jobs.start_job(decoded_feed_stream(spark, tables_dir), spec, root, AVAILABLE_NOW)
-    runner.run_to_end(q, AVAILABLE_NOW)
+    q = feed_jobs.start_job(decoded_feed_stream(spark, tables_dir), spec, root, spec.trigger)
+    runner.run_to_end(q, spec.trigger, expected_rows=_table_rows(spark, tables_dir, "feed_records"))
     return read_changelog_latest(spark, feed_jobs.output_path(root, spec.name), spec.schema, list(spec.keys))
 
 

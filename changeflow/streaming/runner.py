@@ -100,9 +100,24 @@ def caught_up(query: StreamingQuery) -> bool | None:
     return all(str(_field(src, "endOffset")) == str(x) for src, x in zip(sources, latest))
 
 
-def run_to_end(query: StreamingQuery, trigger: Trigger = DEFAULT, timeout: float = 1800.0, poll: float = 0.2) -> None:
+def rows_processed(query: StreamingQuery) -> int:
+    """Input rows of all micro-batches the query has committed so far."""
+    return sum(int(_field(p, "numInputRows") or 0) for p in query.recentProgress)
+
+
+def run_to_end(
+    query: StreamingQuery,
+    trigger: Trigger = DEFAULT,
+    timeout: float = 1800.0,
+    poll: float = 0.2,
+    expected_rows: int | None = None,
+) -> None:
     """Block until the query has processed all available input, then stop it.
 
+    For a bounded replay, ``expected_rows`` (the input's row count) lets a
+    query with a processing-time trigger stop as soon as its committed
+    micro-batches have read every row.
+
     With a processing-time trigger the query is stopped as soon as a committed
     micro-batch has caught up with every source that reports its latest offset
     (Kafka does); otherwise the runner waits for a trigger that finds no new
@@ -116,6 +131,14 @@ def run_to_end(query: StreamingQuery, trigger: Trigger = DEFAULT, timeout: float
             raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout} s")
     else:
         while query.isActive:
+            if expected_rows is not None:
+                if rows_processed(query) >= expected_rows:
+                    break
+                if time.monotonic() > deadline:
+                    query.stop()
+                    raise TimeoutError(f"stream {query.name or query.id} did not read {expected_rows} rows in {timeout} s")
+                time.sleep(poll)
+                continue
             state = caught_up(query)
             if state is None:
                 # The source cannot tell; wait for a trigger that finds no new data.
