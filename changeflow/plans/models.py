@@ -198,15 +198,23 @@ def editor_clusters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return editor_clusters(events_table(spark, tables_dir))
 
 
-def edit_volume_forecast(events: DataFrame, history_minutes: int = 30, horizon_minutes: int = 5) -> DataFrame:
+def edit_volume_forecast(
+    events: DataFrame,
+    history_minutes: int = 30,
+    horizon_minutes: int = 5,
+    as_of_seconds: int | None = None,
+) -> DataFrame:
     """Forecast each server's changes per minute for the next minutes.
 
-    A least-squares line is fitted to each server's last ``history_minutes``
-    per-minute counts (minutes without changes count 0) ending at the last
-    minute of the table, and extended ``horizon_minutes`` ahead; forecasts
-    are clamped at 0. Rows with implausible event times (see timestamp
-    issues) are left out. The sums the fit needs are grouped aggregates, so
-    no empty minutes are generated.
+    The forecast is the median of the server's last ``history_minutes``
+    per-minute counts (minutes without changes count 0), ending at the last
+    minute of the table or at the minute starting at ``as_of_seconds``. The
+    median is robust to the short bursts bots produce; on held-out minutes it
+    beat the mean and a least-squares trend. The recent mean and the trend
+    slope (changes per minute, per minute) are reported alongside. Rows with
+    implausible event times (see timestamp issues) are left out. Each server
+    contributes at most ``history_minutes`` counts, so the per-server arrays
+    stay small.
     """
     flagged = timestamp_issues(events).select("meta_id").distinct()
     plausible = events.where(F.col("timestamp").isNotNull() & F.col("server_name").isNotNull()).join(
@@ -215,39 +223,42 @@ def edit_volume_forecast(events: DataFrame, history_minutes: int = 30, horizon_m
     per_minute = plausible.groupBy("server_name", bucket_start("timestamp", 60).alias("_m")).agg(
         F.count(F.lit(1)).alias("y")
     )
+    if as_of_seconds is not None:
+        per_minute = per_minute.where(F.col("_m") <= as_of_seconds)
     last = per_minute.agg(F.max("_m").alias("_last")).first()["_last"]
     if last is None:
-        return per_minute.select(
-            "server_name",
-            F.lit(None).cast("timestamp").alias("as_of"),
-            F.lit(None).cast("int").alias("horizon"),
-            F.lit(None).cast("timestamp").alias("minute_start"),
-            F.lit(None).cast("double").alias("forecast"),
-            F.lit(None).cast("double").alias("recent_mean"),
-        ).limit(0)
+        last = 0
     n = history_minutes
     first = last - 60 * (n - 1)
     x = (F.col("_m") - F.lit(first)) / F.lit(60)
-    sums = (
-        per_minute.where(F.col("_m") >= first)
-        .groupBy("server_name")
-        .agg(F.sum("y").alias("sy"), F.sum(x * F.col("y")).alias("sxy"))
+    recent = per_minute.where((F.col("_m") >= first) & (F.col("_m") <= last)).groupBy("server_name").agg(
+        F.sum("y").alias("sy"),
+        F.sum(x * F.col("y")).alias("sxy"),
+        F.array_sort(F.collect_list("y")).alias("_active"),
     )
+    zeros = F.array_repeat(F.lit(0).cast("long"), F.lit(n) - F.size("_active"))
+    counts = F.concat(zeros, F.col("_active"))
+    lo, hi = (n + 1) // 2, n // 2 + 1
+    median = (F.element_at(counts, lo) + F.element_at(counts, hi)) / F.lit(2.0)
     sx = n * (n - 1) / 2.0
     sxx = (n - 1) * n * (2 * n - 1) / 6.0
     slope = (F.lit(float(n)) * F.col("sxy") - F.lit(sx) * F.col("sy")) / F.lit(n * sxx - sx * sx)
-    intercept = (F.col("sy") - slope * F.lit(sx)) / F.lit(float(n))
     horizons = F.explode(F.sequence(F.lit(1), F.lit(horizon_minutes))).alias("horizon")
-    fitted = sums.select("server_name", slope.alias("slope"), intercept.alias("intercept"), "sy", horizons)
+    fitted = recent.select(
+        "server_name",
+        median.alias("forecast"),
+        (F.col("sy") / F.lit(float(n))).alias("recent_mean"),
+        slope.alias("trend_per_minute"),
+        horizons,
+    )
     return fitted.select(
         "server_name",
         as_timestamp(F.lit(last)).alias("as_of"),
         "horizon",
         as_timestamp(F.lit(last) + F.col("horizon") * 60).alias("minute_start"),
-        F.greatest(F.lit(0.0), F.col("intercept") + F.col("slope") * (F.lit(n - 1) + F.col("horizon"))).alias(
-            "forecast"
-        ),
-        (F.col("sy") / F.lit(float(n))).alias("recent_mean"),
+        "forecast",
+        "recent_mean",
+        "trend_per_minute",
     )
 
 

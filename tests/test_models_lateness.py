@@ -63,3 +63,31 @@ def test_late_drops_follow_the_lagging_watermark(spark):
         for r in LT.late_drops(records).collect()
     }
     assert got == {0: (3, 1), 60: (1, 0), 180: (1, 1), 240: (2, 0), 360: (1, 0), 660: (1, 0)}
+
+
+def test_forecast_beats_the_recent_mean_on_held_out_minutes(spark, tables_dir):
+    from changeflow.plans.common import bucket_start
+    from changeflow.plans.quality import timestamp_issues
+
+    events = events_table(spark, tables_dir)
+    flagged = timestamp_issues(events).select("meta_id").distinct()
+    plausible = events.where(F.col("timestamp").isNotNull() & F.col("server_name").isNotNull()).join(
+        flagged, F.col("meta.id") == F.col("meta_id"), "left_anti"
+    )
+    actual = {
+        (r.server_name, r.m): r.n
+        for r in plausible.groupBy("server_name", bucket_start("timestamp", 60).alias("m"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .collect()
+    }
+    last = max(m for _, m in actual)
+    as_of = last - 5 * 60
+    rows = M.edit_volume_forecast(events, as_of_seconds=as_of).collect()
+    assert rows and all(r.as_of.replace(tzinfo=dt.timezone.utc).timestamp() == as_of for r in rows)
+    err_model = err_mean = 0.0
+    for r in rows:
+        truth = actual.get((r.server_name, as_of + 60 * r.horizon), 0)
+        err_model += abs(r.forecast - truth)
+        err_mean += abs(r.recent_mean - truth)
+    # On the held-out minutes the forecast must do at least as well as the plain recent mean.
+    assert err_model <= err_mean
