@@ -16,7 +16,7 @@ from changeflow.operators.decode import decode_records, value_text
 from changeflow.operators.filters import has_length, host_suffix, is_human, known_user, nonempty_payload, of_type, size_delta
 from changeflow.plans.common import events_table
 from changeflow.plans.feed import feed_records
-from changeflow.plans.sse import PARSED_FRAMES_SQL, sse_frames
+from changeflow.plans.sse import PARSED_FRAMES_SQL, SSE_INGEST_SQL, sse_frames
 from changeflow.schema import EVENT_SCHEMA
 from changeflow.session import run_dir
 from changeflow.sources.lines import read_lines_table, write_lines
@@ -212,3 +212,4 @@ _EVENT_NAME = "CASE WHEN coalesce(last_event, '') = '' THEN 'message' ELSE last_
 FILTER_NONEMPTY_PAYLOAD_SQL = PARSED_FRAMES_SQL + "SELECT frame_id, data FROM parsed WHERE data <> ''"
 DEFAULT_EVENT_NAME_SQL = PARSED_FRAMES_SQL + f"SELECT frame_id, {_EVENT_NAME} AS event_type FROM parsed"
 SSE_DECODE_SQL = PARSED_FRAMES_SQL + f"SELECT frame_id, data, {_EVENT_NAME} AS event_type FROM parsed WHERE data <> ''"
+ENCODE_ENVELOPE_SQL = "SELECT frame_id, value FROM (" + SSE_INGEST_SQL + ") AS ingested"

@@ -25,6 +25,7 @@ CASES = [
     (B.size_delta_job, B.SIZE_DELTA_SQL),
     (B.default_event_name_job, B.DEFAULT_EVENT_NAME_SQL),
     (B.sse_decode_job, B.SSE_DECODE_SQL),
+    (B.encode_envelope_job, B.ENCODE_ENVELOPE_SQL),
     (B.tumbling_window_job, B.TUMBLING_WINDOW_SQL),
     (B.sliding_window_job, B.SLIDING_WINDOW_SQL),
 ]

@@ -56,7 +56,7 @@ def test_sse_matches_sql(spark, tables_dir, same, job, sql):
 
 def test_sse_ingest(spark, tables_dir, same):
     df = SS.sse_ingest_job(spark, tables_dir)
-    same(df.drop("value"), "SELECT * EXCLUDE (value) FROM (" + SS.SSE_INGEST_SQL + ")", tables_dir)
+    same(df, SS.SSE_INGEST_SQL, tables_dir)
     for r in df.select("data", "event_type", "value").collect():
         assert json.loads(bytes(r.value).decode("utf-8")) == {"data": r.data, "event_type": r.event_type}
 
