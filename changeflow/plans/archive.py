@@ -14,7 +14,7 @@ from changeflow.operators.decode import decode_records
 from changeflow.plans.feed import DECODED_FEED_SQL
 from changeflow.plans.common import as_timestamp, bucket_start, events_table
 from changeflow.schema import EVENT_COLUMNS, EVENT_SCHEMA
-from changeflow.session import run_dir
+from changeflow.session import replay_session, run_dir
 from changeflow.sources.feed import FileFeed, write_replay
 from changeflow.sources.tables import table_path, table_stream
 from changeflow.streaming import feed_jobs, runner
@@ -79,6 +79,7 @@ def capture_with_restart(
 
 
 def archive_resume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    spark = replay_session(spark)
     root = run_dir(spark, "archive_resume")
     records = FileFeed(table_path(tables_dir, "feed_records")).read(spark)
     replay = write_replay(records, f"{root}/replay", files=6)
@@ -96,6 +97,7 @@ FIRST_SEEN_OUT = T.StructType(
 
 
 def first_seen_users_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    spark = replay_session(spark)
     root = run_dir(spark, "first_seen_users_stream")
     q = runner.start_files(
         first_seen_users(table_stream(spark, tables_dir, "recent_changes")),
@@ -116,6 +118,7 @@ def decoded_with_position(records: DataFrame) -> DataFrame:
 
 
 def feed_dedup_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    spark = replay_session(spark)
     root = run_dir(spark, "feed_dedup_stream")
     stream = FileFeed(table_path(tables_dir, "feed_records")).read_stream(spark)
     q = runner.start_files(
@@ -163,6 +166,7 @@ def feed_fan_out(
 
 
 def feed_fan_out_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    spark = replay_session(spark)
     root = run_dir(spark, "feed_fan_out")
     return feed_fan_out(spark, FileFeed(table_path(tables_dir, "feed_records")), root)
 

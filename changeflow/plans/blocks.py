@@ -18,7 +18,7 @@ from changeflow.plans.common import events_table
 from changeflow.plans.feed import feed_records
 from changeflow.plans.sse import PARSED_FRAMES_SQL, SSE_INGEST_SQL, sse_frames
 from changeflow.schema import EVENT_SCHEMA
-from changeflow.session import run_dir
+from changeflow.session import replay_session, run_dir
 from changeflow.sources.lines import read_lines_table, write_lines
 from changeflow.sources.tables import table_stream
 from changeflow.streaming import runner
@@ -157,6 +157,7 @@ def json_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def json_stream_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The decoded table streamed through the JSON file sink and read back."""
+    spark = replay_session(spark)
     root = run_dir(spark, "json_stream_sink")
     q = runner.start_files(
         table_stream(spark, tables_dir, "recent_changes"), f"{root}/events", f"{root}/_checkpoint", "json", AVAILABLE_NOW

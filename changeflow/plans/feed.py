@@ -16,7 +16,7 @@ from changeflow.functions.time import instant_seconds
 from changeflow.operators.decode import decode_records, envelope, value_text
 from changeflow.operators.filters import is_human, of_type
 from changeflow.plans.common import count_where
-from changeflow.session import run_dir
+from changeflow.session import replay_session, run_dir
 from changeflow.sources.feed import FileFeed
 from changeflow.sources.tables import spread, table_path
 from changeflow.streaming import runner
@@ -179,6 +179,7 @@ LOG_ACTIONS_SCHEMA = T.StructType(
 
 def log_actions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log actions counted over the feed read as a stream, kept as a snapshot."""
+    spark = replay_session(spark)
     stream = FileFeed(table_path(tables_dir, "feed_records")).read_stream(spark)
     events = decode_records(stream, extra_fields=LOG_FIELDS)
     root = run_dir(spark, "log_actions")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.operators.decode import decode_records
-from changeflow.session import run_dir
+from changeflow.session import replay_session, run_dir
 from changeflow.sources.feed import FileFeed
 from changeflow.sources.tables import table_path, table_stream
 from changeflow.streaming import feed_jobs, runner
@@ -56,11 +56,13 @@ def _table_rows(spark: SparkSession, tables_dir: str, name: str) -> int:
 
 
 def _over_table(spark: SparkSession, tables_dir: str, job: str, label: str) -> DataFrame:
+    spark = replay_session(spark)
     rows = _table_rows(spark, tables_dir, "recent_changes")
     return _run(spark, event_stream(spark, tables_dir), job, label, rows)
 
 
 def _over_feed(spark: SparkSession, tables_dir: str, job: str, label: str) -> DataFrame:
+    spark = replay_session(spark)
     rows = _table_rows(spark, tables_dir, "feed_records")
     return _run(spark, decoded_feed_stream(spark, tables_dir), job, label, rows)
 
@@ -117,6 +119,7 @@ def feed_avg_size_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def changelog_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The per-minute feed changelog read back as the latest version of every window."""
+    spark = replay_session(spark)
     root = run_dir(spark, "changelog_latest")
     spec = feed_jobs.JOBS["edits_per_minute"]
     q = feed_jobs.start_job(decoded_feed_stream(spark, tables_dir), spec, root, spec.trigger)
@@ -153,6 +156,7 @@ def approx_users_per_minute(events: DataFrame, rsd: float = 0.01, watermark: str
 
 
 def approx_users_per_minute_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    spark = replay_session(spark)
     root = run_dir(spark, "approx_users_per_minute_stream")
     out, ckpt = f"{root}/approx_users", f"{root}/_checkpoints/approx_users"
     q = runner.start_foreach_batch(

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.plans.common import as_timestamp
-from changeflow.session import run_dir
+from changeflow.session import replay_session, run_dir
 from changeflow.sources.tables import table_stream
 from changeflow.streaming import runner
 from changeflow.streaming.runner import AVAILABLE_NOW
@@ -141,6 +141,7 @@ def page_state_view(facts: DataFrame) -> DataFrame:
 
 
 def _run_upsert(spark: SparkSession, tables_dir: str, label: str, merge) -> DataFrame:
+    spark = replay_session(spark)
     root = run_dir(spark, label)
     table = VersionedTables(f"{root}/table", ["ids", "facts"])
     q = runner.start_foreach_batch(

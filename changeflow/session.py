@@ -47,3 +47,19 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/changeflow/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def replay_session(spark: SparkSession) -> SparkSession:
+    """A child session for replaying a bounded input as a stream.
+
+    Stateful streams fix their state partitions to the shuffle partition count
+    when they first start. A replay gets at most one partition per core of the
+    cluster, so a small replay does not pay for hundreds of state stores,
+    while a large cluster still gets one per core. The child shares the
+    SparkContext and leaves the caller's settings untouched.
+    """
+    child = spark.newSession()
+    cores = spark.sparkContext.defaultParallelism
+    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    child.conf.set("spark.sql.shuffle.partitions", str(max(1, min(current, cores))))
+    return child

@@ -5,18 +5,25 @@ mode. Each group's rows reach the function as a series of Arrow batches,
 which are reduced one batch at a time, so a key with many rows in one
 micro-batch never has to fit in memory at once; rate limits on the source
 (``maxOffsetsPerTrigger``) bound a micro-batch.
+
+The group functions run in Python workers. They are shipped by value, so the
+executors need pandas but not this package installed.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark import cloudpickle
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FIRST_SEEN_SCHEMA = T.StructType(
     [
         T.StructField("user", T.StringType()),
