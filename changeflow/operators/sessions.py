@@ -57,9 +57,8 @@ def sessionize(
     per_key = Window.partitionBy(key).orderBy("_start")
     running_key = per_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     prev_end = F.lag("_end").over(per_key)
-    stitched = local.withColumn("_new", (prev_end.isNull() | (F.col("_start") - prev_end >= gap)).cast("int")).withColumn(
-        "_session", F.sum("_new").over(running_key)
-    )
+    starts_session = (prev_end.isNull() | (F.col("_start") - prev_end >= gap)).cast("int")
+    stitched = local.withColumn("_new", starts_session).withColumn("_session", F.sum("_new").over(running_key))
     return stitched.groupBy(key, "_session").agg(
         F.min("_start").alias("session_start"),
         F.max("_end").alias("session_end"),

@@ -122,7 +122,11 @@ def feed_dedup_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = run_dir(spark, "feed_dedup_stream")
     stream = FileFeed(table_path(tables_dir, "feed_records")).read_stream(spark)
     q = runner.start_files(
-        dedup_deliveries(decoded_with_position(stream)), f"{root}/events", f"{root}/_checkpoint", "parquet", AVAILABLE_NOW
+        dedup_deliveries(decoded_with_position(stream)),
+        f"{root}/events",
+        f"{root}/_checkpoint",
+        "parquet",
+        AVAILABLE_NOW,
     )
     runner.run_to_end(q, AVAILABLE_NOW)
     return spark.read.schema(DEDUP_SCHEMA).parquet(f"{root}/events")

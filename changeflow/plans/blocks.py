@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 from changeflow.functions.sse import envelope_json, frame_data, frame_event
 from changeflow.functions.time import event_time
 from changeflow.operators.decode import decode_records, value_text
-from changeflow.operators.filters import has_length, host_suffix, is_human, known_user, nonempty_payload, of_type, size_delta
+from changeflow.operators.filters import (
+    has_length,
+    host_suffix,
+    is_human,
+    known_user,
+    nonempty_payload,
+    of_type,
+    size_delta,
+)
 from changeflow.plans.common import events_table
 from changeflow.plans.feed import feed_records
 from changeflow.plans.sse import PARSED_FRAMES_SQL, SSE_INGEST_SQL, sse_frames
@@ -147,7 +155,8 @@ def json_scan_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     Blank lines give no row; a line that is not a JSON object gives a row of
     NULLs.
     """
-    path = write_lines(read_lines_table(spark, tables_dir).select("line"), f"{run_dir(spark, 'json_scan')}/events.jsonl")
+    folder = f"{run_dir(spark, 'json_scan')}/events.jsonl"
+    path = write_lines(read_lines_table(spark, tables_dir).select("line"), folder)
     schema = EVENT_SCHEMA
     json_schema = ", ".join(
         f"`{'$schema' if f.name == 'schema_uri' else f.name}` {f.dataType.simpleString()}" for f in schema.fields
@@ -160,7 +169,11 @@ def json_stream_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     spark = replay_session(spark)
     root = run_dir(spark, "json_stream_sink")
     q = runner.start_files(
-        table_stream(spark, tables_dir, "recent_changes"), f"{root}/events", f"{root}/_checkpoint", "json", AVAILABLE_NOW
+        table_stream(spark, tables_dir, "recent_changes"),
+        f"{root}/events",
+        f"{root}/_checkpoint",
+        "json",
+        AVAILABLE_NOW,
     )
     runner.run_to_end(q, AVAILABLE_NOW)
     return spark.read.schema(EVENT_SCHEMA).json(f"{root}/events")

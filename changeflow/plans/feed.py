@@ -206,7 +206,8 @@ def ingest_lag_per_minute_job(spark: SparkSession, tables_dir: str) -> DataFrame
     return ingest_lag_per_minute(feed_records(spark, tables_dir))
 
 
-# The same results stated in SQL (DuckDB dialect); the tests compare them. A value decodes when it is valid UTF-8 holding one
+# The same results stated in SQL (DuckDB dialect); the tests compare them.
+# A value decodes when it is valid UTF-8 holding one
 # JSON object; the event inside ``data`` must be one JSON object too. Typed
 # fields accept only JSON values of their own type and range.
 

@@ -117,9 +117,16 @@ def bot_classifier(events: DataFrame, folds: int = 3, seed: int = 11) -> DataFra
     changes) is judged by the same splits as the rest. Classes are weighted
     to equal total weight.
     """
-    labelled = bot_labels(events).join(account_features(events), "user").na.fill(0.0, CLASSIFIER_FEATURES)
-    labelled = labelled.withColumn("_fold", F.pmod(F.xxhash64("user"), F.lit(folds))).withColumn(
-        "_y", F.col("label").cast("double")
+    # One row per account: kept in memory across the folds, one partition per core.
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    labelled = (
+        bot_labels(events)
+        .join(account_features(events), "user")
+        .na.fill(0.0, CLASSIFIER_FEATURES)
+        .withColumn("_fold", F.pmod(F.xxhash64("user"), F.lit(folds)))
+        .withColumn("_y", F.col("label").cast("double"))
+        .repartition(cores)
+        .cache()
     )
     counts = {r["_y"]: r["n"] for r in labelled.groupBy("_y").agg(F.count(F.lit(1)).alias("n")).collect()}
     total = sum(counts.values())
@@ -182,7 +189,14 @@ def editor_clusters(events: DataFrame, k: int = 6, min_changes: int = 5, seed: i
     Profiles cover servers, change types, time of day and size changes, each
     standardised. Output: user, cluster, changes and the profile columns.
     """
-    feats = account_features(events).where(F.col("changes") >= min_changes).na.fill(0.0, CLUSTER_FEATURES)
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    feats = (
+        account_features(events)
+        .where(F.col("changes") >= min_changes)
+        .na.fill(0.0, CLUSTER_FEATURES)
+        .repartition(cores)
+        .cache()
+    )
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=CLUSTER_FEATURES, outputCol="_raw"),

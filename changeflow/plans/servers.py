@@ -222,7 +222,8 @@ rolling_server_rate_job = _job(rolling_server_rate)
 activity_spikes_job = _job(activity_spikes)
 
 
-# The same results stated in SQL (DuckDB dialect); the tests compare them. Minutes are "timestamp" minus its non-negative
+# The same results stated in SQL (DuckDB dialect); the tests compare them.
+# Minutes are "timestamp" minus its non-negative
 # remainder; bounds are built from epoch microseconds (zone-less UTC).
 
 _MINUTE = '"timestamp" - ((("timestamp" % 60) + 60) % 60)'

@@ -84,7 +84,8 @@ def sse_replays_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sse_replays(sse_frames(spark, tables_dir))
 
 
-# The same results stated in SQL (DuckDB dialect); the tests compare them. Frames are split into lines, fields parsed per line.
+# The same results stated in SQL (DuckDB dialect); the tests compare them.
+# Frames are split into lines, fields parsed per line.
 
 PARSED_FRAMES_SQL = _PARSED = """
 WITH lines AS (

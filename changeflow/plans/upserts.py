@@ -32,9 +32,8 @@ def _user_batch(batch: DataFrame) -> dict[str, DataFrame]:
     facts = rows.groupBy("user").agg(
         F.min("timestamp").alias("first_seconds"),
         F.max("timestamp").alias("last_seconds"),
-        F.max(F.when(timed, F.struct(F.col("timestamp").alias("ts"), F.col("meta.offset").alias("offset"), "server_name"))).alias(
-            "latest"
-        ),
+        F.max(F.when(timed, F.struct(F.col("timestamp").alias("ts"), F.col("meta.offset").alias("offset"), "server_name")))
+        .alias("latest"),
         F.collect_set("server_name").alias("server_set"),
     )
     return {"ids": ids, "facts": facts}
@@ -90,7 +89,11 @@ def user_profiles_view(facts: DataFrame) -> DataFrame:
 
 def _page_batch(batch: DataFrame) -> dict[str, DataFrame]:
     rows = batch.where(F.col("server_name").isNotNull() & F.col("title").isNotNull())
-    ids = rows.where(F.col("meta.id").isNotNull()).select("server_name", "title", F.col("meta.id").alias("meta_id")).distinct()
+    ids = (
+        rows.where(F.col("meta.id").isNotNull())
+        .select("server_name", "title", F.col("meta.id").alias("meta_id"))
+        .distinct()
+    )
     latest = F.when(
         F.col("timestamp").isNotNull(),
         F.struct(

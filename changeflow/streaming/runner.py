@@ -136,7 +136,8 @@ def run_to_end(
                     break
                 if time.monotonic() > deadline:
                     query.stop()
-                    raise TimeoutError(f"stream {query.name or query.id} did not read {expected_rows} rows in {timeout} s")
+                    name = query.name or query.id
+                    raise TimeoutError(f"stream {name} did not read {expected_rows} rows in {timeout} s")
                 time.sleep(poll)
                 continue
             state = caught_up(query)

@@ -41,7 +41,9 @@ def _smallest(pdfs: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame |
         if pdf.empty:
             continue
         top = pdf.sort_values(order, na_position="last", kind="mergesort").head(1)
-        best = top if best is None else pd.concat([best, top]).sort_values(order, na_position="last", kind="mergesort").head(1)
+        if best is not None:
+            top = pd.concat([best, top]).sort_values(order, na_position="last", kind="mergesort").head(1)
+        best = top
     return best
 
 
