@@ -92,3 +92,14 @@ def write_replay(records: DataFrame, folder: str, files: int) -> str:
     """
     records.repartition(files).write.mode("overwrite").parquet(folder)
     return folder
+
+
+def publish_stream_to_kafka(records, servers: str, checkpoint: str, topic: str = FEED_TOPIC):
+    """Continuously publish a stream of keyless records (``key``, ``value``) to a Kafka topic."""
+    return (
+        records.select("key", "value")
+        .writeStream.format("kafka")
+        .options(**kafka_sink_options(servers, topic))
+        .option("checkpointLocation", checkpoint)
+        .start()
+    )

@@ -171,3 +171,31 @@ def test_kafka_options():
     }
     assert kafka_sink_options("broker:9092") == {"kafka.bootstrap.servers": "broker:9092", "topic": "sse-topic"}
     assert json.dumps(opts)
+
+
+def test_cli_live_mode_runs_chosen_jobs_for_a_bounded_time(spark, tables_dir, tmp_path):
+    out = str(tmp_path / "out")
+    feed_path = f"{tables_dir}/feed_records.parquet"
+    queries = cli.run(["-s", "-t", "-a", "--feed-path", feed_path, "--limit", "20", "--output", out], spark)
+    assert set(queries) == {"server_counts", "edits_by_type", "archive"}
+    assert not any(q.isActive for q in queries.values())
+    records = spark.read.parquet(feed_path).count()
+    counts = feed_jobs.read_result(spark, "server_counts", out).collect()
+    assert sum(r["count"] for r in counts) == records
+    assert feed_jobs.read_result(spark, "archive", out).count() == records
+
+
+def test_failed_job_stops_the_others_and_raises(spark, tables_dir, tmp_path):
+    from changeflow.operators.decode import decode_records
+    from changeflow.sources.feed import FileFeed
+
+    events = decode_records(FileFeed(f"{tables_dir}/feed_records.parquet").read_stream(spark))
+    good = feed_jobs.start_job(events, "server_counts", str(tmp_path / "out"), runner.Trigger(processing_time="1 second"))
+
+    def broken(batch, batch_id):
+        raise ValueError("made-up failure for the test")
+
+    bad = runner.start_foreach_batch(events, broken, str(tmp_path / "ck"), "append", runner.Trigger())
+    with pytest.raises(Exception):
+        runner.await_all({"good": good, "bad": bad}, seconds=60)
+    assert not good.isActive and not bad.isActive
