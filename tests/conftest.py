@@ -42,6 +42,12 @@ def tables_dir():
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def sql_tables_dir(request):
+    """Table sets for comparisons with SQL: a regular one and one with extra NULLs and repeats."""
+    return os.path.join(data_root(), request.param)
+
+
 @pytest.fixture(scope="session")
 def small_tables_dir():
     return os.path.join(data_root(), "sf0.001")

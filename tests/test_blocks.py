@@ -32,8 +32,8 @@ CASES = [
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_sql(spark, tables_dir, same, job, sql):
-    same(job(spark, tables_dir), sql, tables_dir)
+def test_matches_sql(spark, sql_tables_dir, same, job, sql):
+    same(job(spark, sql_tables_dir), sql, sql_tables_dir)
 
 
 def test_flatten_event_agrees_with_event_decode(spark, tables_dir):
