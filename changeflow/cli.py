@@ -35,6 +35,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--topic", default="sse-topic")
     p.add_argument("--feed-path", help="read feed records from files instead of Kafka")
     p.add_argument("--max-offsets-per-trigger", type=int)
+    p.add_argument("--min-partitions", type=int, help="split topic partitions over at least this many tasks")
     p.add_argument("-l", "--limit", type=float, help="run for this many seconds, then stop")
     p.add_argument("--test", metavar="JSONL", help="batch run over a JSON-lines file of events")
     return p
@@ -60,7 +61,12 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None):
     source = (
         FileFeed(args.feed_path)
         if args.feed_path
-        else KafkaFeed(args.kafka_servers, args.topic, max_offsets_per_trigger=args.max_offsets_per_trigger)
+        else KafkaFeed(
+            args.kafka_servers,
+            args.topic,
+            max_offsets_per_trigger=args.max_offsets_per_trigger,
+            min_partitions=args.min_partitions,
+        )
     )
     events = decode_records(source.read_stream(spark))
     return feed_jobs.run_jobs(events, jobs, args.output, seconds=args.limit)

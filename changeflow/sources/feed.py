@@ -18,12 +18,18 @@ from changeflow.schema import FEED_TOPIC, KAFKA_RECORD_SCHEMA
 
 @dataclass(frozen=True)
 class KafkaFeed:
-    """A Kafka topic read from its earliest offset by default."""
+    """A Kafka topic read from its earliest offset by default.
+
+    ``max_offsets_per_trigger`` bounds a micro-batch; ``min_partitions`` splits
+    large topic partitions over more tasks without a shuffle, so decoding uses
+    the whole cluster even when the topic has few partitions.
+    """
 
     servers: str = "localhost:9092"
     topic: str = FEED_TOPIC
     starting_offsets: str = "earliest"
     max_offsets_per_trigger: int | None = None
+    min_partitions: int | None = None
     extra_options: dict[str, str] = field(default_factory=dict)
 
     def options(self) -> dict[str, str]:
@@ -34,6 +40,8 @@ class KafkaFeed:
         }
         if self.max_offsets_per_trigger:
             opts["maxOffsetsPerTrigger"] = str(int(self.max_offsets_per_trigger))
+        if self.min_partitions:
+            opts["minPartitions"] = str(int(self.min_partitions))
         opts.update(self.extra_options)
         return opts
 

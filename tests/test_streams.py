@@ -162,12 +162,13 @@ def test_cli_test_mode_returns_every_selected_analysis(spark, tables_dir, tmp_pa
 def test_kafka_options():
     from changeflow.sources.feed import KafkaFeed, kafka_sink_options
 
-    opts = KafkaFeed("broker:9092", max_offsets_per_trigger=1000).options()
+    opts = KafkaFeed("broker:9092", max_offsets_per_trigger=1000, min_partitions=64).options()
     assert opts == {
         "kafka.bootstrap.servers": "broker:9092",
         "subscribe": "sse-topic",
         "startingOffsets": "earliest",
         "maxOffsetsPerTrigger": "1000",
+        "minPartitions": "64",
     }
     assert kafka_sink_options("broker:9092") == {"kafka.bootstrap.servers": "broker:9092", "topic": "sse-topic"}
     assert json.dumps(opts)
