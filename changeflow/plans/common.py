@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,3 +33,15 @@ def as_timestamp(seconds: str | Column) -> Column:
 def ratio(num: Column, den: Column) -> Column:
     """num / den as a double; NULL when den is 0."""
     return F.when(den != 0, num.cast("double") / den.cast("double"))
+
+
+def over_events(fn: Callable[[DataFrame], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """A job ``(spark, tables_dir) -> DataFrame`` applying ``fn`` to the decoded change-event table."""
+
+    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
+        return fn(events_table(spark, tables_dir))
+
+    job.__name__ = f"{fn.__name__}_job"
+    job.__qualname__ = job.__name__
+    job.__doc__ = fn.__doc__
+    return job

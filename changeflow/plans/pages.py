@@ -5,13 +5,13 @@ compared exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.functions.text import is_revert_comment
 from changeflow.operators.filters import of_type
 from changeflow.operators.ranking import top_k_with_ties
-from changeflow.plans.common import as_timestamp, bucket_start, count_where, events_table, ratio
+from changeflow.plans.common import over_events, as_timestamp, bucket_start, count_where, ratio
 
 
 def top_pages_per_hour(events: DataFrame, k: int = 10) -> DataFrame:
@@ -99,20 +99,11 @@ def category_changes(events: DataFrame) -> DataFrame:
     )
 
 
-def _job(fn):
-    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return fn(events_table(spark, tables_dir))
-
-    job.__name__ = f"{fn.__name__}_job"
-    job.__doc__ = fn.__doc__
-    return job
-
-
-top_pages_per_hour_job = _job(top_pages_per_hour)
-revert_activity_job = _job(revert_activity)
-edit_war_pages_job = _job(edit_war_pages)
-large_removals_job = _job(large_removals)
-category_changes_job = _job(category_changes)
+top_pages_per_hour_job = over_events(top_pages_per_hour)
+revert_activity_job = over_events(revert_activity)
+edit_war_pages_job = over_events(edit_war_pages)
+large_removals_job = over_events(large_removals)
+category_changes_job = over_events(category_changes)
 
 
 # The same results stated in SQL (DuckDB dialect); the tests compare them.

@@ -8,14 +8,14 @@ Server names compare exactly, and a NULL name is a group of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from changeflow.functions.text import IPV4_PATTERN, IPV6_PATTERN, is_ip_address
 from changeflow.functions.time import event_time
 from changeflow.operators.filters import is_bot, is_human, of_type, size_delta
 from changeflow.operators.ranking import top_k_with_ties
-from changeflow.plans.common import as_timestamp, bucket_start, count_where, events_table, ratio
+from changeflow.plans.common import over_events, as_timestamp, bucket_start, count_where, ratio
 
 
 def server_minute_counts(events: DataFrame) -> DataFrame:
@@ -199,27 +199,18 @@ def activity_spikes(
     )
 
 
-def _job(fn):
-    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return fn(events_table(spark, tables_dir))
-
-    job.__name__ = f"{fn.__name__}_job"
-    job.__doc__ = fn.__doc__
-    return job
-
-
-server_minute_counts_job = _job(server_minute_counts)
-bot_share_by_server_job = _job(bot_share_by_server)
-namespace_counts_job = _job(namespace_counts)
-server_type_counts_job = _job(server_type_counts)
-top_servers_per_hour_job = _job(top_servers_per_hour)
-distinct_editors_per_server_job = _job(distinct_editors_per_server)
-size_change_stats_job = _job(size_change_stats)
-page_creations_per_minute_job = _job(page_creations_per_minute)
-anonymous_share_job = _job(anonymous_share)
-edit_flags_by_server_job = _job(edit_flags_by_server)
-rolling_server_rate_job = _job(rolling_server_rate)
-activity_spikes_job = _job(activity_spikes)
+server_minute_counts_job = over_events(server_minute_counts)
+bot_share_by_server_job = over_events(bot_share_by_server)
+namespace_counts_job = over_events(namespace_counts)
+server_type_counts_job = over_events(server_type_counts)
+top_servers_per_hour_job = over_events(top_servers_per_hour)
+distinct_editors_per_server_job = over_events(distinct_editors_per_server)
+size_change_stats_job = over_events(size_change_stats)
+page_creations_per_minute_job = over_events(page_creations_per_minute)
+anonymous_share_job = over_events(anonymous_share)
+edit_flags_by_server_job = over_events(edit_flags_by_server)
+rolling_server_rate_job = over_events(rolling_server_rate)
+activity_spikes_job = over_events(activity_spikes)
 
 
 # The same results stated in SQL (DuckDB dialect); the tests compare them.

@@ -9,14 +9,14 @@ rows a single account sends to one task (see the sessionizer and ranking).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changeflow.operators.components import connected_components
 from changeflow.operators.filters import is_bot, is_human, known_user, of_type, size_delta
 from changeflow.operators.ranking import top_k_with_ties
 from changeflow.operators.sessions import sessionize
-from changeflow.plans.common import as_timestamp, bucket_start, count_where, events_table
+from changeflow.plans.common import over_events, as_timestamp, bucket_start, count_where
 
 
 def top_users_per_window(events: DataFrame, window_seconds: int = 600, k: int = 10) -> DataFrame:
@@ -126,23 +126,14 @@ def size_change_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFrame
     )
 
 
-def _job(fn):
-    def job(spark: SparkSession, tables_dir: str) -> DataFrame:
-        return fn(events_table(spark, tables_dir))
-
-    job.__name__ = f"{fn.__name__}_job"
-    job.__doc__ = fn.__doc__
-    return job
-
-
-top_users_per_window_job = _job(top_users_per_window)
-user_sessions_job = _job(user_sessions)
-cross_wiki_users_job = _job(cross_wiki_users)
-bot_bursts_job = _job(bot_bursts)
-heavy_hitter_users_job = _job(heavy_hitter_users)
-coedit_components_job = _job(coedit_components)
-approx_distinct_editors_job = _job(approx_distinct_editors)
-size_change_quantiles_job = _job(size_change_quantiles)
+top_users_per_window_job = over_events(top_users_per_window)
+user_sessions_job = over_events(user_sessions)
+cross_wiki_users_job = over_events(cross_wiki_users)
+bot_bursts_job = over_events(bot_bursts)
+heavy_hitter_users_job = over_events(heavy_hitter_users)
+coedit_components_job = over_events(coedit_components)
+approx_distinct_editors_job = over_events(approx_distinct_editors)
+size_change_quantiles_job = over_events(size_change_quantiles)
 
 
 # The same results stated in SQL (DuckDB dialect); the tests compare them.
