@@ -98,7 +98,7 @@ def duck_rows(sql: str, tables_dir: str, columns: list[str], timestamp_columns:
 
 
 def assert_same(df, sql: str, tables_dir: str, ordered_by: list[str] | None = None):
-    """Compare a Spark result with SQL statement of the result as multisets, and optionally its order."""
+    """Compare a Spark result with the SQL that states it, as multisets, and optionally its order."""
     from pyspark.sql.types import TimestampType
 
     columns = df.columns

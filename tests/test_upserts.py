@@ -1,4 +1,4 @@
-"""Upserted user profiles and page state: SQL statement of the result, and replay safety."""
+"""Upserted user profiles and page state: results against SQL, and replay safety."""
 
 from __future__ import annotations
 
