@@ -8,8 +8,9 @@ are grouped minimums, so they combine on the map side even for a group with
 millions of members. The labels converge to the smallest vertex of each
 component after a number of rounds bounded by the component diameter.
 
-Each round's labels are checkpointed to the shared checkpoint folder to cut
-the lineage; the loop ends when a round changes no label.
+The distinct edges are checkpointed once, so rounds do not re-read the
+events; each round's labels are checkpointed to the shared checkpoint folder
+to cut the lineage; the loop ends when a round changes no label.
 """
 
 from __future__ import annotations
@@ -17,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changeflow.session import shared_dir
+
 
 def connected_components(
     vertices: DataFrame,
@@ -26,7 +29,8 @@ def connected_components(
     max_rounds: int = 100,
 ) -> DataFrame:
     """One row per vertex: ``vertex`` and ``component`` (the smallest vertex of its component)."""
-    edges = memberships.select(vertex, group).distinct()
+    shared_dir(vertices.sparkSession)
+    edges = memberships.select(vertex, group).distinct().checkpoint()
     labels = vertices.select(vertex).distinct().withColumn("label", F.col(vertex))
     labels = labels.checkpoint()
     for _ in range(max_rounds):

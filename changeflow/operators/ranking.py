@@ -14,7 +14,9 @@ busy group (one hour holding millions of pages) to one task. Instead:
 3. the ranked values are joined back to all rows, which restores every tie.
 
 The per-group tables in steps 2 and 3 are bounded by ``k * buckets`` rows,
-whatever the size of the group.
+whatever the size of the group. The input is read twice (candidates, then
+the join back), so it is checkpointed first: the rows it aggregates are
+scanned once, and both steps read the saved aggregate.
 """
 
 from __future__ import annotations
@@ -24,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from changeflow.session import shared_dir
+
 
 def top_k_with_ties(
     df: DataFrame,
@@ -33,8 +37,12 @@ def top_k_with_ties(
     k: int,
     buckets: int = 16,
     rank_col: str = "rank",
+    materialize: bool = True,
 ) -> DataFrame:
     """Rows of ``df`` with rank <= k within their group, plus an int ``rank`` column."""
+    if materialize:
+        shared_dir(df.sparkSession)
+        df = df.checkpoint()
     group_cols = list(group_cols)
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets))
     per_bucket = Window.partitionBy(*group_cols, "_bucket").orderBy(F.desc(value_col))
