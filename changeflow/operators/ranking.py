@@ -14,9 +14,11 @@ busy group (one hour holding millions of pages) to one task. Instead:
 3. the ranked values are joined back to all rows, which restores every tie.
 
 The per-group tables in steps 2 and 3 are bounded by ``k * buckets`` rows,
-whatever the size of the group. The input is read twice (candidates, then
-the join back), so it is checkpointed first: the rows it aggregates are
-scanned once, and both steps read the saved aggregate.
+whatever the size of the group; Spark pushes the ``row_number`` limit below
+the bucket shuffle, so each map task already sends at most k rows per
+bucket. The input is used twice (candidates, then the join back), so it is
+checkpointed first (``materialize``): the rows it aggregates are scanned
+once and both steps read the saved aggregate.
 """
 
 from __future__ import annotations
@@ -45,10 +47,10 @@ def top_k_with_ties(
         df = df.checkpoint()
     group_cols = list(group_cols)
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets))
-    per_bucket = Window.partitionBy(*group_cols, "_bucket").orderBy(F.desc(value_col))
+    others = [c for c in df.columns if c not in group_cols and c != value_col]
+    per_bucket = Window.partitionBy(*group_cols, "_bucket").orderBy(F.desc(value_col), *[F.asc(c) for c in others])
     candidates = (
-        df.select(*group_cols, *key_cols, value_col)
-        .withColumn("_bucket", bucket)
+        df.withColumn("_bucket", bucket)
         .withColumn("_rn", F.row_number().over(per_bucket))
         .where(F.col("_rn") <= k)
         .select(*group_cols, value_col)
