@@ -5,8 +5,10 @@
     python -m changeflow.cli --test events.jsonl -s -e -t -u -d
 
 Live mode reads the Kafka topic (``--kafka-servers``, default from
-KAFKA_SERVERS or localhost:9092) or, with ``--feed-path``, a folder of
-feed records with the Kafka record schema; it runs the chosen jobs at once,
+KAFKA_SERVERS or localhost:9092), or with ``--feed-path`` a folder of
+feed records with the Kafka record schema, or with ``--from-archive`` the
+capture's folder of decoded events (decoded once by the capture, then read by
+every analysis instead of each query decoding the feed); it runs the chosen jobs at once,
 each with its own checkpoint under the output folder, for ``--limit``
 seconds or until stopped. Test mode reads a JSON-lines file of bare events
 with schema inference and prints every chosen analysis.
@@ -21,8 +23,10 @@ import sys
 from pyspark.sql import SparkSession
 
 from changeflow.operators.decode import decode_records
+from changeflow.schema import EVENT_SCHEMA
 from changeflow.sources.feed import FileFeed, KafkaFeed
 from changeflow.sources.lines import read_json_inferred
+from changeflow.sources.tables import folder_stream
 from changeflow.streaming import feed_jobs
 
 
@@ -34,6 +38,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--kafka-servers", default=os.environ.get("KAFKA_SERVERS", "localhost:9092"))
     p.add_argument("--topic", default="sse-topic")
     p.add_argument("--feed-path", help="read feed records from files instead of Kafka")
+    p.add_argument("--from-archive", help="read decoded events from the capture's archive folder")
     p.add_argument("--max-offsets-per-trigger", type=int)
     p.add_argument("--min-partitions", type=int, help="split topic partitions over at least this many tasks")
     p.add_argument("-l", "--limit", type=float, help="run for this many seconds, then stop")
@@ -58,6 +63,9 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None):
             spec = feed_jobs.JOBS[name]
             results[name] = events if spec.build is None else spec.build(events)
         return results
+    if args.from_archive:
+        events = folder_stream(spark, args.from_archive, EVENT_SCHEMA, fmt="json")
+        return feed_jobs.run_jobs(events, jobs, args.output, seconds=args.limit)
     source = (
         FileFeed(args.feed_path)
         if args.feed_path

@@ -200,3 +200,14 @@ def test_failed_job_stops_the_others_and_raises(spark, tables_dir, tmp_path):
     with pytest.raises(Exception):
         runner.await_all({"good": good, "bad": bad}, seconds=60)
     assert not good.isActive and not bad.isActive
+
+
+def test_cli_analyses_read_the_capture_archive(spark, tables_dir, tmp_path):
+    capture = str(tmp_path / "capture")
+    feed_path = f"{tables_dir}/feed_records.parquet"
+    cli.run(["-a", "--feed-path", feed_path, "--limit", "15", "--output", capture], spark)
+    out = str(tmp_path / "out")
+    archive = feed_jobs.output_path(capture, "archive")
+    cli.run(["-s", "--from-archive", archive, "--limit", "15", "--output", out], spark)
+    counts = feed_jobs.read_result(spark, "server_counts", out).collect()
+    assert sum(r["count"] for r in counts) == spark.read.parquet(feed_path).count()
