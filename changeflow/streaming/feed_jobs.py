@@ -15,7 +15,9 @@ avg_edit_length     update      changelog mean size change of edits, sliding win
 ==================  ==========  ========  ==========================================
 
 Every job has its own checkpoint under ``<output>/_checkpoints/<job>``, so a
-restart resumes where it stopped, and its own output folder. Any subset can
+restart resumes where it stopped, and its own output folder. Snapshots (one
+row per server or type) are written as one file; changelog batches are
+written by many tasks, a sorted batch as range-sorted part files. Any subset can
 run at once over one decoded stream definition; each query reads the source
 on its own, as Structured Streaming queries do.
 """
@@ -127,7 +129,6 @@ JOBS: dict[str, FeedJob] = {
         ),
         keys=("window_start", "user"),
         order=_USER_ORDER,
-        single_file=True,
     ),
     "avg_edit_length": FeedJob(
         "avg_edit_length",
@@ -144,7 +145,6 @@ JOBS: dict[str, FeedJob] = {
             ]
         ),
         keys=("window_start",),
-        single_file=True,
     ),
 }
 

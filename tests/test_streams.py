@@ -211,3 +211,22 @@ def test_cli_analyses_read_the_capture_archive(spark, tables_dir, tmp_path):
     cli.run(["-s", "--from-archive", archive, "--limit", "15", "--output", out], spark)
     counts = feed_jobs.read_result(spark, "server_counts", out).collect()
     assert sum(r["count"] for r in counts) == spark.read.parquet(feed_path).count()
+
+
+def test_written_user_batches_are_sorted_across_part_files(spark, tables_dir, tmp_path):
+    import glob
+
+    out = str(tmp_path / "out")
+    events = ST.event_stream(spark, tables_dir)
+    q = feed_jobs.start_job(events, "user_counts", out, AVAILABLE_NOW)
+    runner.run_to_end(q, AVAILABLE_NOW)
+    batches = sorted(glob.glob(f"{feed_jobs.output_path(out, 'user_counts')}/batch_id=*"))
+    assert batches
+    for folder in batches:
+        rows = []
+        for part in sorted(glob.glob(f"{folder}/part-*.json")):
+            with open(part, encoding="utf-8") as fh:
+                rows.extend(json.loads(line) for line in fh if line.strip())
+        # ISO text orders like time, except that years past 9999 carry a leading '+'.
+        keys = [(-r["activity_count"], r["window_start"].startswith("+"), r["window_start"], r["user"]) for r in rows]
+        assert keys == sorted(keys)
