@@ -81,3 +81,12 @@ def test_sse_frame_parsing_edge_cases(spark):
         5: ('{"id":3}', "other"),
         6: ("x", "message"),
     }
+
+
+def test_inferred_and_fixed_schema_reads_agree_per_server(spark, tables_dir):
+    from changeflow.plans import analyses
+
+    inferred = {r.server_name: r["count"] for r in L.lines_changes_by_server_job(spark, tables_dir).collect()}
+    scanned = L.json_lines_scan_job(spark, tables_dir)
+    fixed = {r.server_name: r["count"] for r in analyses.changes_by_server(scanned).collect()}
+    assert inferred == fixed
