@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.operators.decode import decode_records
+from changeflow.plans.feed import DECODED_EVENTS_SQL
 from changeflow.session import replay_session, run_dir
 from changeflow.sources.feed import FileFeed
 from changeflow.sources.tables import table_path, table_stream
@@ -164,3 +165,46 @@ def approx_users_per_minute_stream_job(spark: SparkSession, tables_dir: str) ->
     )
     runner.run_to_end(q, AVAILABLE_NOW)
     return read_changelog_latest(spark, out, APPROX_USERS_SCHEMA, ["minute_start"])
+
+
+# The live feed analyses equal batch results over the decoded feed, stated
+# in SQL (DuckDB dialect); the tests compare them.
+
+FEED_SERVER_COUNTS_SQL = DECODED_EVENTS_SQL + """
+SELECT server_name, count(*) AS count FROM events GROUP BY server_name
+ORDER BY count DESC, server_name ASC NULLS FIRST
+"""
+
+FEED_CHANGES_BY_TYPE_SQL = DECODED_EVENTS_SQL + """
+SELECT type, count(*) AS count FROM events WHERE bot = false GROUP BY type
+ORDER BY count DESC, type ASC NULLS FIRST
+"""
+
+FEED_EDITS_PER_MINUTE_SQL = DECODED_EVENTS_SQL + """
+SELECT make_timestamp(m * 1000000) AS minute_start, make_timestamp((m + 60) * 1000000) AS minute_end,
+       count(*) AS edits_per_minute
+FROM (SELECT "timestamp" - ((("timestamp" % 60) + 60) % 60) AS m FROM events
+      WHERE bot = false AND ends_with(server_name, 'wikipedia.org') AND "timestamp" IS NOT NULL)
+GROUP BY m
+"""
+
+FEED_USER_COUNTS_SQL = DECODED_EVENTS_SQL + """
+SELECT make_timestamp(m * 1000000) AS window_start, make_timestamp((m + 60) * 1000000) AS window_end,
+       "user", count(*) AS activity_count
+FROM (SELECT "timestamp" - ((("timestamp" % 60) + 60) % 60) AS m, "user" FROM events
+      WHERE bot = false AND "user" IS NOT NULL AND "timestamp" IS NOT NULL)
+GROUP BY m, "user"
+ORDER BY activity_count DESC, window_start, "user"
+"""
+
+FEED_AVG_SIZE_CHANGE_SQL = DECODED_EVENTS_SQL + """
+, kept AS (
+  SELECT "timestamp" - ((("timestamp" % 30) + 30) % 30) AS slot,
+         CAST(length_new AS BIGINT) - CAST(length_old AS BIGINT) AS d
+  FROM events WHERE type = 'edit' AND has_length AND "timestamp" IS NOT NULL
+)
+SELECT make_timestamp((slot - 30 * i) * 1000000) AS window_start,
+       make_timestamp((slot - 30 * i + 120) * 1000000) AS window_end, avg(d) AS avg_delta_length
+FROM kept CROSS JOIN (VALUES (0), (1), (2), (3)) AS shifts(i)
+GROUP BY slot - 30 * i
+"""

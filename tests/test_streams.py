@@ -230,3 +230,18 @@ def test_written_user_batches_are_sorted_across_part_files(spark, tables_dir, tm
         # ISO text orders like time, except that years past 9999 carry a leading '+'.
         keys = [(-r["activity_count"], r["window_start"].startswith("+"), r["window_start"], r["user"]) for r in rows]
         assert keys == sorted(keys)
+
+
+FEED_CASES = [
+    (ST.feed_server_counts_job, ST.FEED_SERVER_COUNTS_SQL, ["server_name", "count"]),
+    (ST.feed_changes_by_type_job, ST.FEED_CHANGES_BY_TYPE_SQL, ["type", "count"]),
+    (ST.feed_edits_per_minute_job, ST.FEED_EDITS_PER_MINUTE_SQL, None),
+    (ST.feed_user_counts_job, ST.FEED_USER_COUNTS_SQL, ["window_start", "user", "activity_count"]),
+    (ST.feed_avg_size_change_job, ST.FEED_AVG_SIZE_CHANGE_SQL, None),
+    (ST.changelog_latest_job, ST.FEED_EDITS_PER_MINUTE_SQL, None),
+]
+
+
+@pytest.mark.parametrize("job,sql,order", FEED_CASES, ids=[c[0].__name__ for c in FEED_CASES])
+def test_feed_streams_match_sql(spark, tables_dir, same, job, sql, order):
+    same(job(spark, tables_dir), sql, tables_dir, ordered_by=order)
