@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from changeflow.session import shared_dir
 
@@ -35,25 +36,26 @@ def map_texts(
     columns: str,
     id_col: str = "doc_id",
     text_col: str = "text",
+    keep: dict[str, str] | None = None,
 ) -> DataFrame:
-    """One output row per document: its id and what a function computes from its text.
+    """One output row per document: ``doc_id`` and what a function computes from its text.
 
     ``setup()`` runs once in each task and returns the function, which takes an
     array of texts (NULL texts become empty) and returns one array per entry of
-    ``columns`` (a schema string). Other columns of ``docs`` are not read, so
-    their names cannot clash.
+    ``columns`` (a schema string). ``keep`` names further columns to pass on,
+    as {new name: column}. Other columns are not read, so their names cannot clash.
     """
-    source = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    id_type = source.schema["doc_id"].dataType.simpleString()
+    kept = [F.col(id_col).alias("doc_id"), *(F.col(old).alias(new) for new, old in (keep or {}).items())]
+    source = docs.select(*kept, F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    schema = StructType([*source.schema.fields[:-1], *StructType.fromDDL(columns).fields])
+    text, names = len(kept), schema.names
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         compute = setup()
-        for piece in chunks(batches, 1):
-            found = [x if isinstance(x, pa.Array) else pa.array(x) for x in compute(piece.column(1))]
-            yield pa.RecordBatch.from_arrays([piece.column(0), *found], names=names)
+        for piece in chunks(batches, text):
+            found = [x if isinstance(x, pa.Array) else pa.array(x) for x in compute(piece.column(text))]
+            yield pa.RecordBatch.from_arrays([*piece.columns[:text], *found], names=names)
 
-    schema = f"doc_id {id_type}, {columns}"
-    names = docs.sparkSession.createDataFrame([], schema).columns
     return source.mapInArrow(run, schema)
 
 

@@ -8,7 +8,6 @@ the count is the number of initial symbols minus the number of merges.
 
 from __future__ import annotations
 
-import hashlib
 import os
 from collections.abc import Callable
 from heapq import heapify, heappop, heappush
@@ -27,10 +26,8 @@ MODEL_FILE = "piece_bpe_32k.model"
 #: Longest text, in tokens, that a model with a 4,096-token context takes whole.
 TOKEN_LIMIT = 4096
 
-#: Counts of words that a Python worker keeps from one piece of its input to the next, and
-#: from task to task, under the digest of the vocabulary. A full memory starts anew.
+#: Words whose counts a task remembers from one piece of its input to the next. A full memory starts anew.
 REMEMBERED_WORDS = 1_000_000
-_known: dict[str, dict[str, int]] = {}
 
 SPACE = "\u2581"
 
@@ -117,12 +114,9 @@ def token_counts(
     the start of a word, and each distinct word of a piece of the input is
     merged once.
     """
-    vocabulary = hashlib.sha256(repr(sorted(ranks.items())).encode()).hexdigest()
 
     def setup() -> Callable[[pa.Array], list]:
-        if vocabulary not in _known:
-            _known.clear()
-        known = _known.setdefault(vocabulary, {})
+        known: dict[str, int] = {}
 
         def compute(texts: pa.Array) -> list:
             # A space comes first in every text that isn't empty.
