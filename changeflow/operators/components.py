@@ -1,16 +1,12 @@
-"""Connected components of a bipartite membership graph by label propagation.
-
-Vertices (users) are linked when they share a group (a page). Rather than
-materialising vertex pairs, which grows with the square of a group's size,
-labels flow through the groups: each round, a group takes the smallest label
-of its members and each vertex the smallest label of its groups. Both steps
-are grouped minimums, so they combine on the map side even for a group with
-millions of members. The labels converge to the smallest vertex of each
-component after a number of rounds bounded by the component diameter.
-
-The distinct edges are checkpointed once, so rounds do not re-read the
-events; each round's labels are checkpointed to the shared checkpoint folder
-to cut the lineage; the loop ends when a round changes no label.
+"""Connected components by alternating large and small stars.
+
+Each round links every vertex to the smallest vertex it knows of: first the
+larger neighbours of each vertex, then the smaller ones. Every component ends
+as a star around its smallest vertex, after a number of rounds that grows with
+the logarithm of its size, also for long chains. Both steps are a grouped
+minimum, which combines on the map side, and a join with these minimums, in
+which each vertex occurs once, so that adaptive execution can split the rows of
+a vertex with very many links.
 """
 
 from __future__ import annotations
@@ -21,34 +17,45 @@ from pyspark.sql import functions as F
 from changeflow.session import shared_dir
 
 
-def connected_components(
-    vertices: DataFrame,
-    memberships: DataFrame,
-    vertex: str,
-    group: str,
-    max_rounds: int = 100,
-) -> DataFrame:
-    """One row per vertex: ``vertex`` and ``component`` (the smallest vertex of its component)."""
+def _smallest(links: DataFrame) -> DataFrame:
+    """The smallest of each vertex ``u`` and its neighbours ``v``."""
+    return links.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
+
+
+def _tidy(links: DataFrame) -> DataFrame:
+    """Each link once, from its larger end ``u`` to its smaller end ``v``."""
+    return links.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).where("u <> v").distinct()
+
+
+def link_components(links: DataFrame) -> DataFrame:
+    """(vertex, component) for every vertex of the links (u, v) but those that are the smallest of theirs.
+
+    ``component`` is the smallest vertex reachable. Links with a NULL end are ignored.
+    """
+    shared_dir(links.sparkSession)
+    edges, before = _tidy(links.select("u", "v")).checkpoint(), None
+    while True:
+        state = edges.agg(F.count("u"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        if state == before:
+            return edges.select(F.col("u").alias("vertex"), F.col("v").alias("component"))
+        before = state
+        both = edges.union(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        large = both.join(_smallest(both), "u").where("v > u").select(F.col("v").alias("u"), F.col("low").alias("v"))
+        large = _tidy(large)
+        low = _smallest(large)
+        small = large.join(low, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
+        edges = _tidy(small.union(low.select("u", F.col("low").alias("v")))).checkpoint()
+
+
+def connected_components(vertices: DataFrame, memberships: DataFrame, vertex: str, group: str) -> DataFrame:
+    """One row per vertex: ``vertex`` and ``component`` (the smallest vertex of its component).
+
+    Vertices are linked when they share a group. A group links its members to
+    its smallest one, so links never outnumber memberships.
+    """
     shared_dir(vertices.sparkSession)
-    edges = memberships.select(vertex, group).distinct().checkpoint()
-    labels = vertices.select(vertex).distinct().withColumn("label", F.col(vertex))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        group_label = edges.join(labels, vertex).groupBy(group).agg(F.min("label").alias("glabel"))
-        offered = edges.join(group_label, group).groupBy(vertex).agg(F.min("glabel").alias("offer"))
-        updated = (
-            labels.join(offered, vertex, "left")
-            .select(
-                vertex,
-                F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-                (F.col("offer") < F.col("label")).alias("_changed"),
-            )
-            .checkpoint()
-        )
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.select(vertex, "label")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"labels did not converge in {max_rounds} rounds")
-    return labels.withColumnRenamed("label", "component")
+    member = memberships.select(F.col(vertex).alias("u"), F.col(group).alias("g")).distinct().checkpoint()
+    smallest = member.groupBy("g").agg(F.min("u").alias("v"))
+    found = link_components(member.join(smallest, "g").select("u", "v")).withColumnRenamed("vertex", vertex)
+    names = vertices.select(vertex).distinct()
+    return names.join(found, vertex, "left").select(vertex, F.coalesce("component", vertex).alias("component"))
