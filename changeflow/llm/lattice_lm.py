@@ -5,8 +5,10 @@ A word can be cut into vocabulary pieces in many ways. Each piece has a score
 up all cuts of the word in log space, so a word never seen before is still
 likely if its parts are common. Seen words are discounted in favour of that
 spelling model (absolute discounting), which keeps the whole a probability
-distribution. The piece list comes with an existing tokenizer; all counts are
-gathered from the training documents.
+distribution. Documents come in groups that use words differently, such as
+languages; a text's probability is the sum over all groups it may belong to.
+The piece list comes with an existing tokenizer; all counts are gathered from
+the training documents.
 """
 
 from __future__ import annotations
@@ -34,6 +36,9 @@ END = ""
 #: The commonest words, a few MB, go to every task; only rarer ones are joined by a shuffle.
 COMMON_WORDS = 200_000
 
+#: The largest groups have word counts of their own; the rest, and texts without a group, share one.
+GROUPS = 15
+
 #: Pieces that the training words do not use count as this often.
 UNSEEN_PIECE = 0.5
 
@@ -66,30 +71,39 @@ class Spelling:
         return reached[-1] + self.stop
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """(word, n): every word of ``text`` with its count in rows not ``held_out``, 0 for words found only there.
+def word_counts(docs: DataFrame, groups: int) -> DataFrame:
+    """(word, n, n0, n1, ...): every word of ``text`` with its count in all rows not ``held_out`` and by ``part``.
 
-    Each training text also counts one END. Pieces of the input are counted
-    before the shuffle, so a word in every document costs one row a task.
+    ``part`` is the number of a row's group. Words found only in held-out rows
+    count 0. Each training text also counts one END. Pieces of the input are
+    counted before the shuffle, so a word in every document costs one row a task.
     """
+    names = ["word", "n", *(f"n{g}" for g in range(groups))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in chunks(batches, 0, 16 << 20):
             train = ~piece.column(1).to_numpy(zero_copy_only=False).astype(bool)
+            part = piece.column(2).to_numpy(zero_copy_only=False)
             flat, starts = words(piece.column(0))
             coded = flat.dictionary_encode()
-            index = coded.indices.to_numpy(zero_copy_only=False)
-            counts = np.bincount(index[np.repeat(train, np.diff(starts))], minlength=len(coded.dictionary))
+            index = coded.indices.to_numpy(zero_copy_only=False).astype(np.int64)
+            lengths = np.diff(starts)
+            cells = (index * groups + np.repeat(part, lengths))[np.repeat(train, lengths)]
+            counts = np.bincount(cells, minlength=len(coded.dictionary) * groups).reshape(-1, groups)
+            counts = np.vstack([counts, np.bincount(part[train], minlength=groups)])
             found = pa.concat_arrays([coded.dictionary, pa.array([END])])
-            yield pa.RecordBatch.from_arrays([found, pa.array(np.append(counts, train.sum()))], names=["word", "n"])
+            yield pa.RecordBatch.from_arrays([found, pa.array(counts.sum(axis=1)), *map(pa.array, counts.T)], names=names)
 
-    counted = docs.select("text", "held_out").mapInArrow(run, "word string, n long")
-    return counted.groupBy("word").agg(F.sum("n").alias("n"))
+    schema = "word string, " + ", ".join(f"{n} long" for n in names[1:])
+    counted = docs.select("text", "held_out", "part").mapInArrow(run, schema)
+    return counted.groupBy("word").agg(*(F.sum(n).alias(n) for n in names[1:]))
 
 
 def learn_spelling(counts: DataFrame, model: bytes) -> Spelling:
     """Score the pieces of a sentencepiece model by their use in the training words.
 
+    Each distinct word counts once: the scores are for words not seen before,
+    which resemble rare words more than common ones.
     Every task sends at most one number a piece and position; their sums, two
     for each vocabulary entry, come to the driver.
     """
@@ -104,7 +118,7 @@ def learn_spelling(counts: DataFrame, model: bytes) -> Spelling:
             flat, starts = ids.values.to_numpy(), ids.offsets.to_numpy()
             later = np.ones(len(flat), np.int64)
             later[starts[:-1]] = 0
-            np.add.at(used, (later, flat), np.repeat(batch.column(1).to_numpy(), np.diff(starts)))
+            np.add.at(used, (later, flat), 1)
         position, piece = np.nonzero(used)
         yield pa.RecordBatch.from_arrays(
             [pa.array(position), pa.array(piece), pa.array(used[position, piece])], names=["position", "piece", "n"]
@@ -114,7 +128,7 @@ def learn_spelling(counts: DataFrame, model: bytes) -> Spelling:
 
     encoder = SentencePieceProcessor(model_proto=model)
     seen = counts.where((F.col("n") > 0) & (F.col("word") != END))
-    used = seen.select("word", "n").mapInArrow(run, "position long, piece long, n long")
+    used = seen.select("word").mapInArrow(run, "position long, piece long, n long")
     totals = {(r.position, r.piece): r.n for r in used.groupBy("position", "piece").agg(F.sum("n").alias("n")).collect()}
 
     first, inner, in_bytes = {}, {}, UNSEEN_PIECE * 256
@@ -138,56 +152,61 @@ def learn_spelling(counts: DataFrame, model: bytes) -> Spelling:
     )
 
 
-def score_words(counts: DataFrame, spelling: Spelling) -> tuple[DataFrame, int]:
-    """(word, n, score, base) in log10 for every word and END, and the number of training tokens.
+def score_words(counts: DataFrame, spelling: Spelling, groups: int) -> tuple[DataFrame, int, list[float]]:
+    """(word, known, base, s0, s1, ...) in log10 for every word and END; the training tokens; each group's share.
 
-    ``base`` is the add-one estimate from counts alone.
+    ``base`` is the add-one estimate from counts alone, ``s0`` the score in group 0.
     """
-    seen = F.col("n") > 0
-    stats = counts.agg(
-        F.coalesce(F.sum("n"), F.lit(0)).alias("tokens"),
-        F.count(F.when(seen, 1)).alias("types"),
-        F.coalesce(F.sum(F.when(F.col("word") == END, F.col("n"))), F.lit(0)).alias("ends"),
-        F.count(F.when((F.col("n") == 1) & (F.col("word") != END), 1)).alias("once"),
-        F.count(F.when((F.col("n") == 2) & (F.col("word") != END), 1)).alias("twice"),
+    columns = ["n", *(f"n{g}" for g in range(groups))]
+    is_word, seen = F.col("word") != END, [F.col(c) > 0 for c in columns]
+    row = counts.agg(
+        F.count(F.when(is_word & (F.col("n") == 1), 1)).alias("once"),
+        F.count(F.when(is_word & (F.col("n") == 2), 1)).alias("twice"),
+        *(F.coalesce(F.sum(F.when(is_word, F.col(c))), F.lit(0)).alias(f"total_{c}") for c in columns),
+        *(F.coalesce(F.sum(F.when(~is_word, F.col(c))), F.lit(0)).alias(f"ends_{c}") for c in columns),
+        *(F.count(F.when(is_word & s, 1)).alias(f"types_{c}") for s, c in zip(seen, columns)),
     ).first()
-    tokens, types = stats["tokens"], stats["types"]
-    end = (stats["ends"] + 1) / (tokens + 2)
-    discount = (stats["once"] + 1) / (stats["once"] + 2 * stats["twice"] + 2)
-    total = tokens - stats["ends"]
-    seen_types = types - (stats["ends"] > 0)
-    # What the seen words give up goes to the spelling of any word; all of it if none was seen.
-    spelled = discount * seen_types / total if total else 1.0
+    total, ends, types = (np.array([row[f"{k}_{c}"] for c in columns], float) for k in ("total", "ends", "types"))
+    tokens = int(total[0] + ends[0])
+    distinct = types[0] + (ends[0] > 0)
+    discount = (row["once"] + 1) / (row["once"] + 2 * row["twice"] + 2)
+    # What seen words give up goes to the model one step more general: all groups, then spelling.
+    given_up = np.where(total > 0, discount * types / np.maximum(total, 1), 1.0)
+    end = (ends + 1) / (total + ends + 2)
+    names = ["word", "known", "base", *(f"s{g}" for g in range(groups))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            n = [c.to_numpy() for c in batch.columns[1:]]
+            own = [np.maximum(x - discount, 0) / max(t, 1) for x, t in zip(n, total)]
             logs = np.array([spelling.log_probability(w) if w else 0.0 for w in strings(batch.column(0))])
-            n = batch.column(1).to_numpy()
             is_end = pc.equal(batch.column(0), END).to_numpy(zero_copy_only=False)
-            own = np.maximum(n - discount, 0) / max(total, 1)
             with np.errstate(divide="ignore"):
-                score = np.logaddexp(np.log(own), logs + math.log(spelled)) + math.log(1 - end)
-            score = np.where(is_end, math.log(end), score) / LOG10
-            base = np.log10((n + 1) / (tokens + types + 1))
+                general = np.logaddexp(np.log(own[0]), logs + math.log(given_up[0]))
+                scores = [
+                    np.where(is_end, math.log(e), np.logaddexp(np.log(x), general + math.log(g)) + math.log(1 - e)) / LOG10
+                    for x, g, e in zip(own[1:], given_up[1:], end[1:])
+                ]
+            base = np.log10((n[0] + 1) / (tokens + distinct + 1))
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(score), pa.array(base)], names=["word", "n", "score", "base"]
+                [batch.column(0), pa.array((n[0] > 0).astype(float)), pa.array(base), *map(pa.array, scores)], names=names
             )
 
-    return counts.select("word", "n").mapInArrow(run, "word string, n long, score double, base double"), tokens
+    schema = "word string, " + ", ".join(f"{n} double" for n in names[1:])
+    shares = (ends[1:] + 1) / (ends[0] + groups)
+    return counts.select("word", *columns).mapInArrow(run, schema), tokens, shares.tolist()
 
 
-def score_texts(docs: DataFrame, scored: DataFrame) -> DataFrame:
-    """(doc_id, held_out, n_tokens, n_known, base_score, score) of each whole text.
+def sum_scores(docs: DataFrame, scored: DataFrame, common: pa.Table) -> DataFrame:
+    """(doc_id, held_out, n_tokens, and the sum of each score of ``scored``) for each whole text.
 
     Common words are summed where the text is; each text's other words are
     joined by the word, then summed by text.
     """
-    common = scored.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).toArrow().combine_chunks()
     names = common.column("word").combine_chunks()
-    values = [np.append(common.column(c).to_numpy(), 0.0) for c in ("score", "base")]
-    values.append(np.append(common.column("n").to_numpy() > 0, False).astype(float))
-    last = {w: i for i, w in enumerate(strings(names))}.get(END, len(names))
-    ending = [v[last] for v in values]
+    sums_of = common.column_names[1:]
+    values = [np.append(common.column(c).to_numpy(), 0.0) for c in sums_of]
+    last = strings(names).index(END) if END in strings(names) else len(names)
 
     def setup():
         def compute(texts: pa.Array) -> list:
@@ -196,7 +215,7 @@ def score_texts(docs: DataFrame, scored: DataFrame) -> DataFrame:
             place = pc.fill_null(pc.index_in(coded.dictionary, value_set=names), len(names)).to_numpy()
             place = place[coded.indices.to_numpy(zero_copy_only=False)]
             totals = [np.concatenate([[0.0], np.cumsum(v[place])]) for v in values]
-            found = [t[starts[1:]] - t[starts[:-1]] + e for t, e in zip(totals, ending)]
+            found = [t[starts[1:]] - t[starts[:-1]] + v[last] for t, v in zip(totals, values)]
             rare = place == len(names)
             rare_starts = np.concatenate([[0], np.cumsum(sums(rare, starts))]).astype(np.int32)
             others = pa.ListArray.from_arrays(pa.array(rare_starts), flat.filter(pa.array(rare)))
@@ -204,43 +223,65 @@ def score_texts(docs: DataFrame, scored: DataFrame) -> DataFrame:
 
         return compute
 
-    columns = "n_tokens long, score double, base double, known double, others array<string>"
-    parts = map_texts(docs, setup, columns, keep={"held_out": "held_out"})
+    columns = ", ".join(f"{c} double" for c in sums_of)
+    parts = map_texts(docs, setup, f"n_tokens long, {columns}, others array<string>", keep={"held_out": "held_out"})
     parts = parts.withColumn("row", F.monotonically_increasing_id())
-    own = ["row", "doc_id", "held_out", "n_tokens", "score", "base", "known"]
-    # A text without rare words keeps one row, under a key of its own that is no word.
+    # A text without rare words keeps one row, under a key of its own that is no word. The sums of
+    # common words ride on each text's first row.
     alone = F.array(F.concat(F.lit(" "), F.col("row").cast("string")))
-    each = parts.select(*own, F.explode(F.when(F.size("others") > 0, F.col("others")).otherwise(alone)).alias("word"))
-    rest = scored.select("word", (F.col("n") > 0).cast("long").alias("k"), F.col("score").alias("s"), F.col("base").alias("b"))
-    summed = each.join(rest, "word", "left").groupBy(*own).agg(F.sum("k").alias("k"), F.sum("s").alias("s"), F.sum("b").alias("b"))
-
-    def added(common: str, other: str) -> Column:
-        return F.col(common) + F.coalesce(F.col(other), F.lit(0))
-
-    return summed.select(
-        "doc_id",
-        "held_out",
-        "n_tokens",
-        added("known", "k").cast("long").alias("n_known"),
-        added("base", "b").alias("base_score"),
-        added("score", "s").alias("score"),
+    others = F.when(F.size("others") > 0, F.col("others")).otherwise(alone)
+    each = parts.select("row", "doc_id", "held_out", "n_tokens", *sums_of, F.posexplode(others).alias("place", "word"))
+    each = each.select(
+        "row", "doc_id", "held_out", "n_tokens", "word", *(F.when(F.col("place") == 0, F.col(c)).alias(f"own_{c}") for c in sums_of)
+    )
+    both = each.join(scored, "word", "left")
+    return both.groupBy("row", "doc_id", "held_out", "n_tokens").agg(
+        *((F.sum(f"own_{c}") + F.coalesce(F.sum(c), F.lit(0.0))).alias(c) for c in sums_of)
     )
 
 
-def train_and_score(docs: DataFrame, held_out: Column, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Learn from the documents that are not held out, then score all of them.
+def train_and_score(
+    docs: DataFrame,
+    held_out: Column,
+    model: bytes,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    group_col: str = "lang",
+) -> DataFrame:
+    """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) of each whole text.
 
-    NULL and empty texts consist of their end alone.
+    The model learns from the documents that are not held out. A text's own
+    group is not used for its score. NULL and empty texts consist of their end alone.
     """
     docs = docs.select(
         F.col(id_col).alias("doc_id"),
         # Letters A-Z only; other capitals stay.
         F.translate(F.coalesce(F.col(text_col), F.lit("")), ascii_uppercase, ascii_lowercase).alias("text"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
+        F.col(group_col).cast("string").alias("part"),
+    )
+    sizes = docs.where(~F.col("held_out") & F.col("part").isNotNull()).groupBy("part").count()
+    largest = [r.part for r in sizes.orderBy(F.desc("count"), "part").limit(GROUPS).collect()]
+    places = F.array(*map(F.lit, largest)).cast("array<string>")
+    docs = docs.withColumn("part", F.coalesce(F.array_position(places, F.col("part")), F.lit(0)))
+    groups = len(largest) + 1
+
+    counts = saved(word_counts(docs, groups))
+    scored, tokens, shares = score_words(counts, learn_spelling(counts, model), groups)
+    scored = saved(scored)
+    common = scored.orderBy(F.desc("base"), "word").limit(COMMON_WORDS).toArrow()
+    summed = sum_scores(docs, scored, common)
+    each = [F.col(f"s{g}") + math.log10(share) for g, share in enumerate(shares)]
+    top = F.array_max(F.array(*each))
+    return summed.select(
+        "doc_id",
+        "held_out",
+        "n_tokens",
+        F.col("known").cast("long").alias("n_known"),
+        F.lit(tokens).cast("long").alias("train_tokens"),
+        F.col("base").alias("base_score"),
+        (top + F.log10(sum(F.pow(F.lit(10.0), x - top) for x in each))).alias("score"),
     )
-    counts = saved(word_counts(docs))
-    scored, tokens = score_words(counts, learn_spelling(counts, model))
-    return score_texts(docs, saved(scored)).withColumn("train_tokens", F.lit(tokens).cast("long"))
 
 
 def text_scores_job(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

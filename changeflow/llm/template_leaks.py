@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm.texts import saved
+from changeflow.llm.texts import saved, sized
 from changeflow.sources.tables import read_table
 
 #: Words in a window. Benchmark items with fewer words are too short to be told from chance.
@@ -26,9 +26,6 @@ MIN_PLAIN = 3
 #: Part of an item's windows that a document must hold.
 MIN_COVERAGE = 0.5
 
-#: Up to this many rows (of 8 or 24 bytes) are sent to every executor; more are joined by a shuffle.
-BROADCAST_ROWS = 1_000_000
-
 #: A capital after a small letter or comma: not the start of a sentence.
 NAME = r"(?<=[\p{Ll},] )\p{Lu}[\p{L}'-]*"
 NUMBER = r"[0-9]+(?:[.,:/][0-9]+)*"
@@ -58,11 +55,6 @@ def windows(texts: DataFrame) -> DataFrame:
     return texts.select("id", F.posexplode(F.when(last >= 0, keys)).alias("place", "key"))
 
 
-def sized(rows: DataFrame) -> DataFrame:
-    """``rows`` marked for broadcast if there are few enough of them."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
-
-
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,

@@ -17,6 +17,10 @@ from changeflow.session import shared_dir
 CHUNK_BYTES = 4 << 20
 
 
+#: Rows of a few numbers that every executor can hold besides its work.
+BROADCAST_ROWS = 1_000_000
+
+
 def chunks(batches: Iterable[pa.RecordBatch], column: int, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each piece holds about ``size`` bytes of the given column."""
     for batch in batches:
@@ -110,6 +114,11 @@ def sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return total[starts[1:]] - total[starts[:-1]]
 
 
+def sized(rows: DataFrame) -> DataFrame:
+    """Narrow ``rows`` marked for broadcast if they are few enough; else joins shuffle as usual."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+
+
 def saved(df: DataFrame) -> DataFrame:
     """The same rows, written once to the shared checkpoint folder so that later steps reread them."""
     shared_dir(df.sparkSession)
