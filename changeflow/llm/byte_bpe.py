@@ -33,6 +33,11 @@ IDS = pa.list_(pa.int32())
 _BYTE_CHARS = {b: 256 + b for b in range(256)}
 
 
+def rank_file(tokenizer_dir: str | None = None) -> str:
+    """The rank file in a folder of tokenizers, by default the one named by TOKENIZER_DIR."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
+
+
 def read_ranks(path: str) -> list[bytes]:
     """The vocabulary of a rank file, in rank order. Ranks must run from 0 without gaps."""
     with open(path, "rb") as lines:
@@ -66,8 +71,14 @@ def build_model(vocabulary: list[bytes]) -> bytes:
     return model.SerializeToString()
 
 
-def encode(docs: DataFrame, vocabulary: list[bytes], id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, ids): the identifiers of each whole text; NULL and empty texts give an empty array.
+def encode(
+    docs: DataFrame,
+    vocabulary: list[bytes],
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    keep: dict[str, str] | None = None,
+) -> DataFrame:
+    """(doc_id, kept columns, ids): the identifiers of each whole text; NULL and empty texts give an empty array.
 
     The model (under 1 MB for 50,000 entries) travels with the task. A pre-token
     never goes on from a visible character to a space, so texts are cut there
@@ -95,7 +106,7 @@ def encode(docs: DataFrame, vocabulary: list[bytes], id_col: str = "doc_id", tex
 
         return compute
 
-    return map_texts(docs, setup, "ids array<int>", id_col, text_col)
+    return map_texts(docs, setup, "ids array<int>", id_col, text_col, keep)
 
 
 def decode(encoded: DataFrame, vocabulary: list[bytes]) -> DataFrame:
@@ -120,8 +131,7 @@ def decode(encoded: DataFrame, vocabulary: list[bytes]) -> DataFrame:
 
 def encoded_documents_job(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document, decode it again, and return lengths and digests of both."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
-    vocabulary = read_ranks(path)
+    vocabulary = read_ranks(rank_file(tokenizer_dir))
     coded = decode(encode(read_table(spark, tables_dir, "documents"), vocabulary), vocabulary)
     return coded.select(
         "doc_id",
