@@ -1,7 +1,7 @@
 """Benchmark questions found in documents, also with other numbers, names and units.
 
-Texts become templates: numbers, units and names inside sentences are replaced
-by placeholders of their type. Windows of a few template words are matched by a
+Texts become templates: numbers, units and capitalised words are replaced by
+placeholders of their type. Windows of a few template words are matched by a
 hash join and compared word by word. A question asked again with other values
 replaces each value by the same new one throughout; matches in which one value
 turns into several are chance and don't count.
@@ -26,8 +26,8 @@ MIN_PLAIN = 3
 #: Part of an item's windows that a document must hold.
 MIN_COVERAGE = 0.5
 
-#: A capital after a small letter or comma: not the start of a sentence.
-NAME = r"(?<=[\p{Ll},] )\p{Lu}[\p{L}'-]*"
+#: Any capitalised word. Whether it starts a sentence depends on what an item is quoted in.
+NAME = r"(?<!\p{L})\p{Lu}[\p{L}'-]*"
 NUMBER = r"[0-9]+(?:[.,:/][0-9]+)*"
 UNIT = (
     r"(?<=<num> ?)(?:%|°C|°F|[kcm]?m|[km]?g|m?l|km/h|mph|miles?|meters?|metres?|feet|inch(?:es)?|pounds?|"
@@ -55,6 +55,11 @@ def windows(texts: DataFrame) -> DataFrame:
     return texts.select("id", F.posexplode(F.when(last >= 0, keys)).alias("place", "key"))
 
 
+def with_words(texts: DataFrame) -> DataFrame:
+    """(id, words, values): the template's words and, at the same places, the text's own."""
+    return texts.select("id", tokens(template(F.col("text"))).alias("words"), tokens(F.col("text")).alias("values"))
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -70,7 +75,7 @@ def find_leaks(
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
     items = benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text"))
-    items = saved(items.where("id IS NOT NULL").distinct().withColumn("words", tokens(template(F.col("text")))))
+    items = saved(with_words(items.where("id IS NOT NULL").distinct()))
 
     plain = F.filter(F.slice("words", F.col("place") + 1, WINDOW), lambda w: ~F.startswith(w, F.lit("<")))
     item_windows = windows(items).join(items.select("id", "words"), "id").where(F.size(plain) >= MIN_PLAIN)
@@ -83,13 +88,12 @@ def find_leaks(
         .agg(F.collect_set("item_place").alias("places"))
     )
 
-    held = docs.join(sized(copies.select("id").distinct()), "id", "left_semi")
+    # Saved, so that the words are not split anew for each place compared below.
+    held = saved(with_words(docs.join(sized(copies.select("id").distinct()), "id", "left_semi")))
+    known = items.select(F.col("id").alias("item_id"), F.col("words").alias("item_words"), F.col("values").alias("item_values"))
     compared = (
         copies.join(held, "id")
-        .join(items.select(F.col("id").alias("item_id"), F.col("text").alias("item_text"), F.col("words").alias("item_words")), "item_id")
-        .withColumn("words", tokens(template(F.col("text"))))
-        .withColumn("values", tokens(F.col("text")))
-        .withColumn("item_values", tokens(F.col("item_text")))
+        .join(known, "item_id")
         .withColumn(
             "places",
             F.expr(f"filter(places, p -> slice(words, p + shift + 1, {WINDOW}) = slice(item_words, p + 1, {WINDOW}))"),
