@@ -13,6 +13,7 @@ that reach the required overlap are linked.
 from __future__ import annotations
 
 import heapq
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby
@@ -33,7 +34,7 @@ from changeflow.sources.tables import read_table
 PERCENT = 80
 
 #: Shingles of all documents that are searched in one task. A larger group is cut into blocks.
-BLOCK_SHINGLES = 2_000_000
+BLOCK_SHINGLES = 1_000_000
 
 #: Text whose shingles are compared before they are sent.
 CHUNK_BYTES = 16 << 20
@@ -111,24 +112,25 @@ def similar(overlap: Column, one: Column, other: Column) -> Column:
     return 100 * overlap >= PERCENT * (one + other - overlap)
 
 
-def search(lists: dict[int, list[int]], sizes: list[int], wanted: list[int], skip) -> Iterator[int]:
-    """Documents that reach the required overlap with the set ``wanted`` (DivideSkip).
+def search(lists: dict[int, list[int]], sizes: list[int], wanted: list[int], size: int, skip) -> Iterator[int]:
+    """Documents that reach the required overlap with a set of ``size`` shingles (DivideSkip).
 
-    ``lists`` has the documents of each shingle in rising order. Documents for
-    which ``skip`` holds are not compared.
+    ``lists`` has the documents of each shingle in rising order, ``wanted`` the
+    set's shingles that have a list. Documents for which ``skip`` holds are not compared.
     """
-    size = len(wanted)
     least = -(-size * PERCENT // 100)
-    found = sorted((lists[s] for s in wanted if s in lists), key=len)
-    if len(found) < least:
+    if len(wanted) < least:
         return
+    found = sorted((lists[s] for s in wanted), key=len)
     # Of the required shingles at most this many can lie in long lists; the rest must be in short ones.
     long = min(least - 1, int(least / (0.01 * len(found[-1]).bit_length() + 1)))
-    short, probed = found[: len(found) - long], [set(x) for x in found[len(found) - long :]]
+    short, probed = found[: len(found) - long], found[len(found) - long :]
     for doc, hits in groupby(heapq.merge(*short)):
         overlap = sum(1 for _ in hits)
         if overlap >= least - long and not skip(doc):
-            overlap += sum(doc in x for x in probed)
+            for docs in probed:
+                at = bisect_left(docs, doc)
+                overlap += at < len(docs) and docs[at] == doc
             if 100 * overlap >= PERCENT * (size + sizes[doc] - overlap):
                 yield doc
 
@@ -139,16 +141,22 @@ def link_group(group: pa.Table) -> pa.Table:
     Where all documents search, one already connected to the group's first need
     not: what it could be linked to is either connected too or searches itself.
     """
-    group = group.sort_by([("first", "descending"), ("doc_id", "ascending")])
-    ids, sets = group.column("doc_id").to_pylist(), group.column("shingles").to_pylist()
+    group = group.sort_by([("first", "descending"), ("doc_id", "ascending")]).combine_chunks()
+    ids = group.column("doc_id").to_pylist()
     indexed, searching = group.column("indexed").to_pylist(), group.column("searching").to_pylist()
     mutual = all(indexed) and all(searching)
-    lists, sizes = defaultdict(list), [len(x) for x in sets]
-    for i, shingles in enumerate(sets):
+    sets = pa.concat_arrays(group.column("shingles").chunks)
+    size = sets.value_lengths().to_numpy().astype(np.int64)
+    # Only shingles found in several documents matter; lists are made for no others.
+    _, codes, counts = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
+    owner, several = np.repeat(np.arange(len(ids)), size), counts[codes] > 1
+    ends = np.searchsorted(owner[several], np.arange(len(ids) + 1)).tolist()
+    codes, lists = codes[several].tolist(), defaultdict(list)
+    for i, (a, b) in enumerate(zip(ends, ends[1:])):
         if indexed[i]:
-            for s in shingles:
+            for s in codes[a:b]:
                 lists[s].append(i)
-    root = list(range(len(ids)))
+    root, sizes = list(range(len(ids))), size.tolist()
 
     def top(i: int) -> int:
         while root[i] != i:
@@ -156,9 +164,10 @@ def link_group(group: pa.Table) -> pa.Table:
         return i
 
     links = []
-    for i, shingles in enumerate(sets):
+    for i, (a, b) in enumerate(zip(ends, ends[1:])):
         if searching[i] and not (mutual and i and top(i) == top(0)):
-            for j in search(lists, sizes, shingles, lambda j: top(j) == top(i)):
+            wanted = [s for s in codes[a:b] if s in lists]
+            for j in search(lists, sizes, wanted, sizes[i], lambda j: top(j) == top(i)):
                 root[max(top(i), top(j))] = min(top(i), top(j))
                 links.append((ids[i], ids[j]))
     u, v = zip(*links) if links else ((), ())
@@ -166,18 +175,36 @@ def link_group(group: pa.Table) -> pa.Table:
     return pa.table({"u": pa.array(u, kind), "v": pa.array(v, kind)})
 
 
+def shared_heads(sets: DataFrame) -> DataFrame:
+    """(shingle, doc_id, copies): the shingles of which similar documents have one in common at least.
+
+    A set's shingles are ordered by the number of documents that have them,
+    rarest first; a partner has one of the first ones. Those that nobody else
+    has take up places but find no one.
+    """
+    size = F.size("shingles")
+    every = sets.select("doc_id", "copies", size.alias("size"), F.explode("shingles").alias("shingle"))
+    every = every.withColumn("n", F.count(F.lit(1)).over(Window.partitionBy("shingle"))).where("n > 1")
+    shared = F.sort_array(F.collect_list(F.struct("n", "shingle"))).alias("shared")
+    heads = every.groupBy("doc_id", "copies", "size").agg(shared)
+    # What a partner may lack and one more, less those found nowhere else.
+    places = F.col("size") - F.ceil(F.col("size") * PERCENT / 100) + 1 - (F.col("size") - F.size("shared"))
+    heads = heads.withColumn("places", places.cast("int")).where("places > 0")
+    return heads.select("doc_id", "copies", F.explode(F.slice("shared", 1, F.col("places"))).alias("x")).select(
+        "doc_id", "copies", "x.shingle"
+    )
+
+
 def similar_links(sets: DataFrame) -> DataFrame:
     """Links (u, v) that connect all similar sets of (doc_id, copies, shingles) rows.
 
     Documents meet around the best known one (most copies, then smallest id)
-    that shares one of their first shingles. Groups beyond BLOCK_SHINGLES are
+    that shares one of their rarest shingles. Groups beyond BLOCK_SHINGLES are
     cut into blocks: members similar to the group's first are linked to it at
     once, and only the others are searched for in every block.
     """
-    rank = F.struct((-F.col("copies")).alias("copies"), "doc_id")
     size = F.size("shingles")
-    first = F.slice("shingles", 1, size - F.ceil(size * PERCENT / 100).cast("int") + 1)
-    heads = sets.select("doc_id", rank.alias("rank"), F.explode(first).alias("shingle"))
+    heads = shared_heads(sets).withColumn("rank", F.struct((-F.col("copies")).alias("copies"), "doc_id"))
     leaders = heads.groupBy("shingle").agg(F.min("rank").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
     members = heads.join(leaders, "shingle").select("doc_id", F.col("leader.doc_id").alias("leader")).distinct()
     members = saved(members.join(sets.select("doc_id", size.alias("size")), "doc_id"))
