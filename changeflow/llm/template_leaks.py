@@ -1,7 +1,7 @@
 """Benchmark questions found in documents, also with other numbers, names and units.
 
-Texts become templates: numbers, units and capitalised words are replaced by
-placeholders of their type. Windows of a few template words are matched by a
+Texts become templates: numbers, units and names inside sentences are replaced
+by placeholders of their type. Windows of a few template words are matched by a
 hash join and compared word by word. A question asked again with other values
 replaces each value by the same new one throughout; matches in which one value
 turns into several are chance and don't count.
@@ -26,8 +26,8 @@ MIN_PLAIN = 3
 #: Part of an item's windows that a document must hold.
 MIN_COVERAGE = 0.5
 
-#: Any capitalised word. Whether it starts a sentence depends on what an item is quoted in.
-NAME = r"(?<!\p{L})\p{Lu}[\p{L}'-]*"
+#: A capitalised word behind a small letter, so not the start of a sentence nor text in capitals.
+NAME = r"(?<=\p{Ll} )\p{Lu}\p{Ll}[\p{L}'-]*"
 NUMBER = r"[0-9]+(?:[.,:/][0-9]+)*"
 UNIT = (
     r"(?<=<num> ?)(?:%|°C|°F|[kcm]?m|[km]?g|m?l|km/h|mph|miles?|meters?|metres?|feet|inch(?:es)?|pounds?|"
