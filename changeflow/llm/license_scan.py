@@ -82,10 +82,11 @@ def build_index(notices: dict[str, list[str]]) -> Index:
     return Index(vocabulary, [(name, numbers.tolist()) for name, numbers in numbered], dict(postings))
 
 
-def align(notice: list[int], text: list[int], shift: int) -> tuple[int, int, int]:
+def align(notice: list[int], text: list[int], shift: int, free: int = 0) -> tuple[int, int, int]:
     """Words of ``notice`` found in order in ``text``, and the first and last place of the best match.
 
-    Word i of the notice is looked for within BAND words of place ``i + shift``.
+    Word i of the notice is looked for within BAND words of place ``i + shift``,
+    from place ``free`` on.
     A match adds 2; a changed, added or missing word takes 1.
     """
     # best[j]: (score, matched, first place, last place) of an alignment that ends at place j of the text.
@@ -93,7 +94,7 @@ def align(notice: list[int], text: list[int], shift: int) -> tuple[int, int, int
     top = (0, 0, 0, 0)
     for i, word in enumerate(notice):
         row: dict[int, tuple[int, int, int, int]] = {}
-        for j in range(max(0, i + shift - BAND), min(len(text), i + shift + BAND + 1)):
+        for j in range(max(free, i + shift - BAND), min(len(text), i + shift + BAND + 1)):
             score, matched, first, last = best.get(j - 1, (0, 0, j, j))
             if text[j] == word:
                 cell = (score + 2, matched + 1, first if matched else j, j)
@@ -104,26 +105,27 @@ def align(notice: list[int], text: list[int], shift: int) -> tuple[int, int, int
                     cell = (other[0] - 1, *other[1:])
             if cell[0] > 0:
                 row[j] = cell
-                top = max(top, cell)
+                if cell[0] > top[0]:  # of equal matches the first, as the next may be a notice of its own
+                    top = cell
         best = row
     return top[1:]
 
 
 def find_notices(text: str, numbers: np.ndarray, keys: np.ndarray, hits: np.ndarray, index: Index) -> list[dict]:
     """Aligned notices of one text; of those that overlap, the one with most words."""
-    shifts = defaultdict(set)
+    places = defaultdict(list)
     for at in hits.tolist():
         for notice, place in index.postings[int(keys[at])]:
-            shifts[notice].add(at - place)
+            places[notice].append((at, at - place))
     numbers, found = numbers.tolist(), []
-    for notice, places in shifts.items():
+    for notice, at_shifts in places.items():
         name, wanted = index.notices[notice]
-        done = None
-        for shift in sorted(places):
-            if done is None or shift - done > BAND // 2:  # else the last alignment has covered it
-                done = shift
-                matched, first, last = align(wanted, numbers, shift)
+        last, free = -1, 0
+        for at, shift in at_shifts:
+            if at > last:  # else the alignment before covers it
+                matched, first, last = align(wanted, numbers, shift, free)
                 if matched >= MIN_COVERAGE * len(wanted):
+                    free = last + 1
                     found.append((matched, matched / len(wanted), name, first, last))
     if not found:
         return []

@@ -10,6 +10,7 @@ strings, and of equal strings all but the first are removed.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from changeflow.llm.shingles import scrambled
 from changeflow.llm.suffix_order import common_prefixes, suffix_array
-from changeflow.llm.texts import chunks, saved, sized
+from changeflow.llm.texts import chunks, saved, sized, strings
 from changeflow.sources.tables import read_table
 
 #: Bytes of a string that must not occur again.
@@ -27,6 +28,10 @@ LENGTH = 100
 #: Bytes of a gram, a power of two.
 GRAM = 32
 
+#: Low bits of a gram's hash that are dropped before it travels. Grams that then look alike are
+#: told apart when their strings are compared.
+DROPPED = np.uint64(0xFFFF)
+
 #: Low bits of a hash that hold a place while the least hash is looked for.
 PLACE = np.uint64(127)
 
@@ -75,7 +80,7 @@ def segments(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
     last = np.flatnonzero(whole & np.append((edge | ~whole)[1:], True))
     before = np.concatenate([[0], np.cumsum(twice)])
     inner = (before[last + 1] > before[first]) | (last - first > LENGTH - GRAM)
-    return keys[first].view(np.int64), text[first], first, last, inner
+    return (keys[first] & ~DROPPED).view(np.int64), text[first], first, last, inner
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -86,24 +91,24 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def leading_grams(docs: DataFrame) -> DataFrame:
-    """(gram, doc_id, first, last, inner): the segments of each text, ``last`` being the place of their last string."""
+    """(gram, doc_id, first, strings, inner): the segments of each text, with their place and number of strings."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in chunks(batches, 1):
             data, starts = text_bytes(piece.column(1))
             keys, text, first, last, inner = segments(data, starts)
-            places = [pa.array((x - starts[text]).astype(np.int32)) for x in (first, last)]
+            places = [pa.array(x.astype(np.int32)) for x in (first - starts[text], last - first + 1)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(keys), piece.column(0).take(pa.array(text)), *places, pa.array(inner)],
-                names=["gram", "doc_id", "first", "last", "inner"],
+                names=["gram", "doc_id", "first", "strings", "inner"],
             )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"gram long, doc_id {id_type}, first int, last int, inner boolean")
+    return docs.mapInArrow(run, f"gram long, doc_id {id_type}, first int, strings int, inner boolean")
 
 
 def cut_segments(texts: DataFrame) -> DataFrame:
-    """(gram, doc_id, first, inner, segment) for the ``places`` (gram, common, first, last, inner) of each text.
+    """(gram, doc_id, first, inner, segment) for the ``places`` (gram, common, first, strings, inner) of each text.
 
     A segment of a common gram is cut further, by the greatest gram hash of its
     strings; equal strings agree on that too.
@@ -112,21 +117,22 @@ def cut_segments(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in chunks(batches, 1):
             grams, owners, firsts, inner, parts = [], [], [], [], []
-            for i, (text, places) in enumerate(zip(piece.column(1).to_pylist(), piece.column(2).to_pylist())):
+            every, counts = fast_rows(piece.column(2).flatten().flatten()), piece.column(2).value_lengths().to_pylist()
+            for i, (text, n) in enumerate(zip(strings(piece.column(1)), counts)):
                 data = text.encode()
-                for p in places:
-                    first, segment = p["first"], data[p["first"] : p["last"] + LENGTH]
-                    cuts = [(p["gram"], 0, len(segment))]
-                    if p["common"]:
+                for gram, common, first, count, twice in islice(every, n):
+                    segment = data[first : first + count - 1 + LENGTH]
+                    cuts = [(gram, 0, len(segment))]
+                    if common:
                         greatest, _ = leading(~gram_hashes(np.frombuffer(segment, np.uint8)))
                         at = [0, *(np.flatnonzero(greatest[1:] != greatest[:-1]) + 1).tolist(), len(greatest)]
                         second = greatest.view(np.int64)
-                        cuts = [(p["gram"] ^ int(second[a]), a, b - 1 + LENGTH) for a, b in zip(at, at[1:])]
-                    for gram, a, b in cuts:
-                        grams.append(gram)
+                        cuts = [(gram ^ int(second[a]), a, b - 1 + LENGTH) for a, b in zip(at, at[1:])]
+                    for key, a, b in cuts:
+                        grams.append(key)
                         owners.append(i)
                         firsts.append(first + a)
-                        inner.append(p["inner"])
+                        inner.append(twice)
                         parts.append(segment[a:b])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(grams, pa.int64()), piece.column(0).take(pa.array(owners, pa.int64()))]
@@ -138,6 +144,11 @@ def cut_segments(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(run, f"gram long, doc_id {id_type}, first int, inner boolean, segment binary")
 
 
+def fast_rows(columns: list[pa.Array]) -> Iterator[tuple]:
+    """Rows as Python values; much faster than ``to_pylist``."""
+    return zip(*(c.to_numpy(zero_copy_only=False).tolist() for c in columns))
+
+
 def repeated_strings(grams: np.ndarray, parts: list[bytes]) -> list[np.ndarray]:
     """For each segment, which of its strings occur in an earlier one with the same gram, or before in itself.
 
@@ -187,7 +198,7 @@ def repeated_ranges(met: DataFrame) -> DataFrame:
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
         rows, size = [], 0
         for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
+            for row in fast_rows(batch.columns):
                 if size >= BLOCK_BYTES and row[0] != rows[-1][0]:
                     yield rows
                     rows, size = [], 0
@@ -212,7 +223,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, start, stop): byte ranges of each (doc_id, text) that occurred before, overlaps included."""
     sent = leading_grams(docs)
     counts = sent.groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
-    places = F.struct("gram", (F.col("n") > COMMON).alias("common"), "first", "last", "inner")
+    places = F.struct("gram", (F.col("n") > COMMON).alias("common"), "first", "strings", "inner")
     again = sent.join(counts, "gram").where((F.col("n") > 1) | F.col("inner"))
     again = saved(again.groupBy("doc_id").agg(F.collect_list(places).alias("places")))
     texts = docs.join(sized(again.select("doc_id")), "doc_id", "left_semi").join(again, "doc_id")
