@@ -23,6 +23,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from changeflow.operators.decode import decode_records
+from changeflow.plans.lines import analysis_columns
 from changeflow.schema import EVENT_SCHEMA
 from changeflow.sources.feed import FileFeed, KafkaFeed
 from changeflow.sources.lines import read_json_inferred
@@ -57,7 +58,7 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None):
         parser().error("choose at least one job")
     spark = spark or SparkSession.builder.appName("changeflow").getOrCreate()
     if args.test:
-        events = read_json_inferred(spark, args.test)
+        events = analysis_columns(read_json_inferred(spark, args.test))
         results = {}
         for name in jobs:
             spec = feed_jobs.JOBS[name]

@@ -3,8 +3,9 @@
 ``from_json`` is permissive: truncated text, arrays and scalars all decode to a
 struct of NULLs, and text after the first object is ignored. Quarantine and
 line classification need to know whether text holds exactly one complete JSON
-object, so the text is wrapped in brackets and parsed as an array, which fails
-on truncation, on trailing text and on a second value.
+object. The text is therefore parsed once, strictly, as the first element of an
+array that ends in a mark: with a second value, or brackets that close too
+early, the mark is not the second element.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 # JSON white space (RFC 8259): space, tab, line feed, carriage return.
 _JSON_SPACE = "[ \\t\\n\\r]"
 
+_MARK = "end of the one value 6d1f0a"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -32,5 +35,5 @@ def is_json_object(text: Column | str) -> Column:
     """
     t = _col(text)
     starts_with_brace = t.rlike(f"^{_JSON_SPACE}*\\{{")
-    one_value = F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == F.lit(1)
-    return starts_with_brace & F.coalesce(one_value, F.lit(False))
+    marked = F.try_parse_json(F.concat(F.lit("["), t, F.lit(f',"{_MARK}"]')))
+    return starts_with_brace & F.coalesce(F.try_variant_get(marked, "$[1]", "string") == _MARK, F.lit(False))

@@ -17,7 +17,8 @@ DEFAULT_EVENT = "message"
 
 
 def frame_lines(frame: Column) -> Column:
-    return F.split(frame, "\\r\\n|\\r|\\n")
+    # A line end at the very end starts no further line.
+    return F.split(F.regexp_replace(frame, "(\\r\\n|\\r|\\n)\\z", ""), "\\r\\n|\\r|\\n")
 
 
 def _field(line: Column) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # An IPv4 address: four dot-separated decimal numbers from 0 to 255.
 _OCTET = "(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
-IPV4_PATTERN = f"^{_OCTET}(\\.{_OCTET}){{3}}$"
+IPV4_PATTERN = f"^{_OCTET}(\\.{_OCTET}){{3}}\\z"
 
 # An IPv6 address: eight hex groups, or fewer with one '::' shortening.
 _H = "[0-9A-Fa-f]{1,4}"
@@ -22,7 +22,7 @@ IPV6_PATTERN = (
     f"|({_H}:){{1,2}}(:{_H}){{1,5}}"
     f"|{_H}:(:{_H}){{1,6}}"
     f"|:((:{_H}){{1,7}}|:)"
-    ")$"
+    ")\\z"
 )
 
 # Edit summaries that the wiki software writes for reverts and undos.

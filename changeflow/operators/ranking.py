@@ -1,24 +1,9 @@
-"""Exact top-k with ties per group, without sorting a whole group in one task.
+"""The k largest rows of each group, ties included.
 
 ``rank`` is 1 plus the number of rows of the group with a strictly larger
-value, so ties share a rank and may yield more than k rows.
-
-A window function partitioned by the group alone would send every row of a
-busy group (one hour holding millions of pages) to one task. Instead:
-
-1. rows are spread over ``buckets`` sub-groups by a hash of their key, and
-   each sub-group keeps its k largest rows (``row_number``);
-2. the candidates (at most ``k * buckets`` per group) are ranked per group;
-   a candidate value whose rank is at most k has its exact rank, because
-   every row with a larger value is itself a candidate;
-3. the ranked values are joined back to all rows, which restores every tie.
-
-The per-group tables in steps 2 and 3 are bounded by ``k * buckets`` rows,
-whatever the size of the group; Spark pushes the ``row_number`` limit below
-the bucket shuffle, so each map task already sends at most k rows per
-bucket. The input is used twice (candidates, then the join back), so it is
-checkpointed first (``materialize``): the rows it aggregates are scanned
-once and both steps read the saved aggregate.
+value, so ties share a rank and may yield more than k rows. Spark applies the
+limit on the rank within each input partition before the shuffle, so no task
+receives a whole group.
 """
 
 from __future__ import annotations
@@ -28,42 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from changeflow.session import shared_dir
-
 
-def top_k_with_ties(
-    df: DataFrame,
-    group_cols: Sequence[str],
-    key_cols: Sequence[str],
-    value_col: str,
-    k: int,
-    buckets: int = 16,
-    rank_col: str = "rank",
-    materialize: bool = True,
-) -> DataFrame:
+def top_k_with_ties(df: DataFrame, group_cols: Sequence[str], value_col: str, k: int) -> DataFrame:
     """Rows of ``df`` with rank <= k within their group, plus an int ``rank`` column."""
-    if materialize:
-        shared_dir(df.sparkSession)
-        df = df.checkpoint()
-    group_cols = list(group_cols)
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in key_cols]), F.lit(buckets))
-    others = [c for c in df.columns if c not in group_cols and c != value_col]
-    per_bucket = Window.partitionBy(*group_cols, "_bucket").orderBy(F.desc(value_col), *[F.asc(c) for c in others])
-    candidates = (
-        df.withColumn("_bucket", bucket)
-        .withColumn("_rn", F.row_number().over(per_bucket))
-        .where(F.col("_rn") <= k)
-        .select(*group_cols, value_col)
-    )
-    per_group = Window.partitionBy(*group_cols).orderBy(F.desc(value_col))
-    ranked_values = (
-        candidates.withColumn(rank_col, F.rank().over(per_group))
-        .where(F.col(rank_col) <= k)
-        .select(*group_cols, value_col, F.col(rank_col).cast("int").alias(rank_col))
-        .distinct()
-    )
-    a, b = df.alias("_rows"), ranked_values.alias("_ranked")
-    cond = [F.col(f"_rows.{c}").eqNullSafe(F.col(f"_ranked.{c}")) for c in group_cols + [value_col]]
-    return a.join(b, cond, "inner").select(
-        *[F.col(f"_rows.{c}") for c in df.columns], F.col(f"_ranked.{rank_col}")
-    )
+    largest_first = Window.partitionBy(*group_cols).orderBy(F.desc(value_col))
+    return df.withColumn("rank", F.rank().over(largest_first)).where(F.col("rank") <= k)

@@ -24,26 +24,20 @@ from changeflow.streaming.stateful import DEDUP_SCHEMA, dedup_deliveries, first_
 COMPACTED_SCHEMA = T.StructType(list(EVENT_SCHEMA.fields) + [T.StructField("event_hour", T.TimestampType())])
 
 
-def compact_archive(spark: SparkSession, events: DataFrame, path: str, salt_buckets: int = 8) -> DataFrame:
+def compact_archive(spark: SparkSession, events: DataFrame, path: str) -> DataFrame:
     """Rewrite events as Parquet partitioned by event hour and wiki, exact repeats removed.
 
-    Rows equal in all event columns are kept once (NULL equals NULL). Rows are
-    shuffled once, by (event_hour, wiki, a hash of the whole row modulo
-    ``salt_buckets``): copies of a row meet in one task, where they are
-    removed, and the same layout serves the partitioned write, so a busy
-    (hour, wiki) is spread over up to ``salt_buckets`` tasks and files. The
-    table is overwritten as a whole, so a rerun gives the same table.
+    Rows equal in all event columns are kept once (NULL equals NULL); copies are
+    removed within each input partition before the shuffle. The folders carry
+    the hour in epoch seconds and the wiki behind a mark, which keeps an empty
+    name apart from a missing one and does not depend on a time zone; the files
+    hold all columns themselves. The number of files follows the data: large
+    folders are split over several tasks, small ones share a task.
     """
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in EVENT_COLUMNS]), F.lit(salt_buckets))
-    rows = events.select(*EVENT_COLUMNS).withColumns(
-        {"event_hour": as_timestamp(bucket_start("timestamp", 3600)), "_salt": salt}
-    )
-    distinct = (
-        rows.repartition("event_hour", "wiki", "_salt")
-        .dropDuplicates([*EVENT_COLUMNS, "event_hour", "_salt"])
-        .drop("_salt")
-    )
-    distinct.write.mode("overwrite").partitionBy("event_hour", "wiki").parquet(path)
+    hour = bucket_start("timestamp", 3600)
+    distinct = events.select(*EVENT_COLUMNS).distinct().withColumn("event_hour", as_timestamp(hour))
+    placed = distinct.withColumns({"hour_part": hour, "wiki_part": F.concat(F.lit("w-"), F.col("wiki"))})
+    placed.hint("rebalance", "hour_part", "wiki_part").write.mode("overwrite").partitionBy("hour_part", "wiki_part").parquet(path)
     return spark.read.schema(COMPACTED_SCHEMA).parquet(path).select(*[f.name for f in COMPACTED_SCHEMA.fields])
 
 
@@ -57,7 +51,6 @@ def capture_with_restart(
     feed: FileFeed,
     output_root: str,
     stop_after_batches: int = 2,
-    timeout: float = 600.0,
 ) -> DataFrame:
     """Run the capture, stop it after some micro-batches, resume it from its checkpoint to the end.
 
@@ -65,16 +58,13 @@ def capture_with_restart(
     log lists only files of committed batches.
     """
     first = feed_jobs.start_job(decode_records(feed.read_stream(spark)), "archive", output_root, Trigger())
-    deadline = time.monotonic() + timeout
-    while first.isActive and len(first.recentProgress) < stop_after_batches:
-        if time.monotonic() > deadline:
-            break
+    while first.isActive and (first.lastProgress is None or first.lastProgress["batchId"] + 1 < stop_after_batches):
         time.sleep(0.2)
     first.stop()
     if first.exception() is not None:
         raise first.exception()
     second = feed_jobs.start_job(decode_records(feed.read_stream(spark)), "archive", output_root, AVAILABLE_NOW)
-    runner.run_to_end(second, AVAILABLE_NOW, timeout)
+    runner.run_to_end(second)
     return feed_jobs.read_result(spark, "archive", output_root)
 
 
@@ -82,7 +72,7 @@ def archive_resume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     spark = replay_session(spark)
     root = run_dir(spark, "archive_resume")
     records = FileFeed(table_path(tables_dir, "feed_records")).read(spark)
-    replay = write_replay(records, f"{root}/replay", files=6)
+    replay = write_replay(records, f"{root}/replay")
     return capture_with_restart(spark, FileFeed(replay, max_files_per_trigger=1), root)
 
 
@@ -106,7 +96,7 @@ def first_seen_users_stream_job(spark: SparkSession, tables_dir: str) -> DataFra
         "parquet",
         AVAILABLE_NOW,
     )
-    runner.run_to_end(q, AVAILABLE_NOW)
+    runner.run_to_end(q)
     return spark.read.schema(FIRST_SEEN_OUT).parquet(f"{root}/first_seen")
 
 
@@ -128,7 +118,7 @@ def feed_dedup_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "parquet",
         AVAILABLE_NOW,
     )
-    runner.run_to_end(q, AVAILABLE_NOW)
+    runner.run_to_end(q)
     return spark.read.schema(DEDUP_SCHEMA).parquet(f"{root}/events")
 
 

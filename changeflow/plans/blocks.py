@@ -175,7 +175,7 @@ def json_stream_sink_job(spark: SparkSession, tables_dir: str) -> DataFrame:
         "json",
         AVAILABLE_NOW,
     )
-    runner.run_to_end(q, AVAILABLE_NOW)
+    runner.run_to_end(q)
     return spark.read.schema(EVENT_SCHEMA).json(f"{root}/events")
 
 

@@ -186,7 +186,7 @@ def log_actions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = runner.start_foreach_batch(
         log_actions(events), snapshot_writer(f"{root}/snapshot"), f"{root}/_checkpoint", "complete", AVAILABLE_NOW
     )
-    runner.run_to_end(q, AVAILABLE_NOW)
+    runner.run_to_end(q)
     return read_snapshot(spark, f"{root}/snapshot", LOG_ACTIONS_SCHEMA)
 
 

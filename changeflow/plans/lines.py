@@ -88,12 +88,8 @@ _ANALYSIS_COLUMNS = {
 }
 
 
-def window_analyses(events: DataFrame) -> DataFrame:
-    """The per-minute, per-type, per-user and sliding-window analyses as one long table.
-
-    Columns: analysis, window_start, window_end, key, value. The per-type
-    count has no window; the per-user count keys by user name.
-    """
+def analysis_columns(events: DataFrame) -> DataFrame:
+    """Inferred events with the columns that the analyses use in the types they expect; what doesn't convert is NULL."""
     df = events
     for name, dtype in _ANALYSIS_COLUMNS.items():
         df = _coerce(df, name, dtype)
@@ -110,6 +106,16 @@ def window_analyses(events: DataFrame) -> DataFrame:
         )
     else:
         df = df.withColumn("length", F.lit(None).cast("struct<old:int,new:int>"))
+    return df
+
+
+def window_analyses(events: DataFrame) -> DataFrame:
+    """The per-minute, per-type, per-user and sliding-window analyses as one long table.
+
+    Columns: analysis, window_start, window_end, key, value. The per-type
+    count has no window; the per-user count keys by user name.
+    """
+    df = analysis_columns(events)
     per_minute = analyses.changes_per_minute(df).select(
         F.lit("changes_per_minute").alias("analysis"),
         F.col("minute_start").alias("window_start"),

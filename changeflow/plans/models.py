@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from changeflow.functions.text import is_ip_address
 from changeflow.operators.filters import is_bot, of_type, size_delta
 from changeflow.plans.common import as_timestamp, bucket_start, count_where, events_table
-from changeflow.plans.quality import timestamp_issues
+from changeflow.plans.quality import timestamp_issue
 
 # Account names that announce automation: a word "bot" anywhere, ASCII case ignored.
 BOT_NAME_PATTERN = "(?i)bot(\\b|_|$)|(^|[ _-])bot"
@@ -110,30 +110,22 @@ def bot_classifier(events: DataFrame, folds: int = 3, seed: int = 11) -> DataFra
     """Score each labelled account by how bot-like its activity is.
 
     Accounts are split into ``folds`` groups by a hash of the name; each
-    group is scored by a logistic regression fitted on the other groups
+    group is scored by a model fitted on the other groups
     (cross-fitting), so no account's own flags reach its score. The model
     is a weighted random forest: trees do not extrapolate, so an account far
     more active than any in its training folds (a bot making a tenth of all
     changes) is judged by the same splits as the rest. Classes are weighted
-    to equal total weight.
+    to equal total weight in each training set.
     """
-    # One row per account: kept in memory across the folds, one partition per core.
-    cores = events.sparkSession.sparkContext.defaultParallelism
+    # One row per account, kept in memory across the folds.
     labelled = (
         bot_labels(events)
         .join(account_features(events), "user")
         .na.fill(0.0, CLASSIFIER_FEATURES)
         .withColumn("_fold", F.pmod(F.xxhash64("user"), F.lit(folds)))
         .withColumn("_y", F.col("label").cast("double"))
-        .repartition(cores)
         .cache()
     )
-    counts = {r["_y"]: r["n"] for r in labelled.groupBy("_y").agg(F.count(F.lit(1)).alias("n")).collect()}
-    total = sum(counts.values())
-    weight = F.lit(1.0)
-    for y, c in counts.items():
-        weight = F.when(F.col("_y") == y, F.lit(total / (2.0 * c))).otherwise(weight)
-    labelled = labelled.withColumn("_w", weight)
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=CLASSIFIER_FEATURES, outputCol="_features"),
@@ -151,7 +143,12 @@ def bot_classifier(events: DataFrame, folds: int = 3, seed: int = 11) -> DataFra
     )
     scored = []
     for f in range(folds):
-        model = pipeline.fit(labelled.where(F.col("_fold") != f))
+        training = labelled.where(F.col("_fold") != f)
+        counts = {r["_y"]: r["n"] for r in training.groupBy("_y").agg(F.count(F.lit(1)).alias("n")).collect()}
+        weight = F.lit(1.0)
+        for y, n in counts.items():
+            weight = F.when(F.col("_y") == y, F.lit(sum(counts.values()) / (2.0 * n))).otherwise(weight)
+        model = pipeline.fit(training.withColumn("_w", weight))
         scored.append(model.transform(labelled.where(F.col("_fold") == f)))
     out = scored[0]
     for s in scored[1:]:
@@ -189,12 +186,10 @@ def editor_clusters(events: DataFrame, k: int = 6, min_changes: int = 5, seed: i
     Profiles cover servers, change types, time of day and size changes, each
     standardised. Output: user, cluster, changes and the profile columns.
     """
-    cores = events.sparkSession.sparkContext.defaultParallelism
     feats = (
         account_features(events)
         .where(F.col("changes") >= min_changes)
         .na.fill(0.0, CLUSTER_FEATURES)
-        .repartition(cores)
         .cache()
     )
     pipeline = Pipeline(
@@ -230,10 +225,7 @@ def edit_volume_forecast(
     contributes at most ``history_minutes`` counts, so the per-server arrays
     stay small.
     """
-    flagged = timestamp_issues(events).select("meta_id").distinct()
-    plausible = events.where(F.col("timestamp").isNotNull() & F.col("server_name").isNotNull()).join(
-        flagged, F.col("meta.id") == F.col("meta_id"), "left_anti"
-    )
+    plausible = events.where(timestamp_issue().isNull() & F.col("server_name").isNotNull())
     per_minute = plausible.groupBy("server_name", bucket_start("timestamp", 60).alias("_m")).agg(
         F.count(F.lit(1)).alias("y")
     )

@@ -25,7 +25,7 @@ def top_pages_per_hour(events: DataFrame, k: int = 10) -> DataFrame:
     counts = rows.groupBy(bucket_start("timestamp", 3600).alias("_h"), "server_name", "title").agg(
         F.count(F.lit(1)).alias("changes"), F.countDistinct("user").alias("editors")
     )
-    top = top_k_with_ties(counts, ["_h"], ["server_name", "title"], "changes", k)
+    top = top_k_with_ties(counts, ["_h"], "changes", k)
     return top.select(as_timestamp("_h").alias("hour_start"), "server_name", "title", "changes", "editors", "rank")
 
 

@@ -7,7 +7,7 @@ parsed with its zone, so nothing depends on the session time zone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.functions.time import instant_seconds, parse_iso_instant
@@ -17,8 +17,8 @@ from changeflow.session import run_dir
 DAY_SECONDS = 86_400
 
 
-def timestamp_issues(events: DataFrame, tolerance_seconds: int = DAY_SECONDS) -> DataFrame:
-    """Rows whose event time is missing or implausible against ``meta.dt``, with the first issue found.
+def timestamp_issue(tolerance_seconds: int = DAY_SECONDS) -> Column:
+    """What is wrong with a row's event time against ``meta.dt``; NULL if nothing is.
 
     Issues, in order: ``missing`` (NULL timestamp), ``no_dt`` (NULL or
     unreadable ``meta.dt``), ``future`` (more than the tolerance after dt,
@@ -26,19 +26,23 @@ def timestamp_issues(events: DataFrame, tolerance_seconds: int = DAY_SECONDS) ->
     """
     dt_seconds = instant_seconds(parse_iso_instant(F.col("meta.dt")))
     ts = F.col("timestamp")
-    issue = (
+    return (
         F.when(ts.isNull(), "missing")
         .when(dt_seconds.isNull(), "no_dt")
         .when(ts - dt_seconds > tolerance_seconds, "future")
         .when(dt_seconds - ts > tolerance_seconds, "past")
     )
+
+
+def timestamp_issues(events: DataFrame, tolerance_seconds: int = DAY_SECONDS) -> DataFrame:
+    """Rows whose event time is missing or implausible, with the first issue found."""
     flagged = events.select(
         F.col("meta.id").alias("meta_id"),
         "id",
         "server_name",
         "timestamp",
         F.col("meta.dt").alias("dt"),
-        issue.alias("issue"),
+        timestamp_issue(tolerance_seconds).alias("issue"),
     )
     return flagged.where(F.col("issue").isNotNull())
 

@@ -70,7 +70,7 @@ def top_servers_per_hour(events: DataFrame, k: int = 5) -> DataFrame:
         .groupBy(bucket_start("timestamp", 3600).alias("_h"), "server_name")
         .agg(F.count(F.lit(1)).alias("changes"))
     )
-    top = top_k_with_ties(hourly, ["_h"], ["server_name"], "changes", k)
+    top = top_k_with_ties(hourly, ["_h"], "changes", k)
     return top.select(as_timestamp("_h").alias("hour_start"), "server_name", "changes", "rank")
 
 
@@ -309,7 +309,7 @@ SELECT server_name, count(*) FILTER (WHERE NOT anon) AS named_changes,
        count(*) FILTER (WHERE anon) AS anonymous_changes,
        (count(*) FILTER (WHERE anon))::DOUBLE / count(*) AS anonymous_share
 FROM u GROUP BY server_name
-""".format(ipv4=IPV4_PATTERN[1:-1], ipv6=IPV6_PATTERN[1:-1])
+""".format(ipv4=IPV4_PATTERN[1:-2], ipv6=IPV6_PATTERN[1:-2])
 
 EDIT_FLAGS_BY_SERVER_SQL = """
 SELECT server_name, count(*) AS edits,

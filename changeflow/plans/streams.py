@@ -36,36 +36,25 @@ def decoded_feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decode_records(feed_source(tables_dir).read_stream(spark))
 
 
-def _run(spark: SparkSession, events: DataFrame, job: str, label: str, input_rows: int) -> DataFrame:
+def _run(spark: SparkSession, events: DataFrame, job: str, label: str) -> DataFrame:
     """Run a job over a bounded input with the job's own trigger, then read its result.
 
-    Jobs without a trigger of their own process what is available and stop;
-    a job with a processing-time trigger (the per-minute count runs every 30
-    seconds) is stopped once its committed micro-batches have read all
-    ``input_rows``, without waiting for another interval.
+    Jobs without a trigger of their own process what is available and stop.
     """
     root = run_dir(spark, label)
     spec = feed_jobs.JOBS[job]
-    trigger = spec.trigger if spec.trigger.processing_time else AVAILABLE_NOW
-    q = feed_jobs.start_job(events, spec, root, trigger)
-    runner.run_to_end(q, trigger, expected_rows=input_rows)
+    runner.replay(lambda trigger: feed_jobs.start_job(events, spec, root, trigger), spec.trigger)
     return feed_jobs.read_result(spark, spec, root)
 
 
-def _table_rows(spark: SparkSession, tables_dir: str, name: str) -> int:
-    return spark.read.parquet(table_path(tables_dir, name)).count()
-
-
 def _over_table(spark: SparkSession, tables_dir: str, job: str, label: str) -> DataFrame:
     spark = replay_session(spark)
-    rows = _table_rows(spark, tables_dir, "recent_changes")
-    return _run(spark, event_stream(spark, tables_dir), job, label, rows)
+    return _run(spark, event_stream(spark, tables_dir), job, label)
 
 
 def _over_feed(spark: SparkSession, tables_dir: str, job: str, label: str) -> DataFrame:
     spark = replay_session(spark)
-    rows = _table_rows(spark, tables_dir, "feed_records")
-    return _run(spark, decoded_feed_stream(spark, tables_dir), job, label, rows)
+    return _run(spark, decoded_feed_stream(spark, tables_dir), job, label)
 
 
 # Over the decoded table.
@@ -123,8 +112,8 @@ def changelog_latest_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     spark = replay_session(spark)
     root = run_dir(spark, "changelog_latest")
     spec = feed_jobs.JOBS["edits_per_minute"]
-    q = feed_jobs.start_job(decoded_feed_stream(spark, tables_dir), spec, root, spec.trigger)
-    runner.run_to_end(q, spec.trigger, expected_rows=_table_rows(spark, tables_dir, "feed_records"))
+    events = decoded_feed_stream(spark, tables_dir)
+    runner.replay(lambda trigger: feed_jobs.start_job(events, spec, root, trigger), spec.trigger)
     return read_changelog_latest(spark, feed_jobs.output_path(root, spec.name), spec.schema, list(spec.keys))
 
 
@@ -163,7 +152,7 @@ def approx_users_per_minute_stream_job(spark: SparkSession, tables_dir: str) ->
     q = runner.start_foreach_batch(
         approx_users_per_minute(event_stream(spark, tables_dir)), changelog_writer(out), ckpt, "update", AVAILABLE_NOW
     )
-    runner.run_to_end(q, AVAILABLE_NOW)
+    runner.run_to_end(q)
     return read_changelog_latest(spark, out, APPROX_USERS_SCHEMA, ["minute_start"])
 
 

@@ -154,7 +154,7 @@ def _run_upsert(spark: SparkSession, tables_dir: str, label: str, merge) -> Data
         "append",
         AVAILABLE_NOW,
     )
-    runner.run_to_end(q, AVAILABLE_NOW)
+    runner.run_to_end(q)
     return table.read(spark, "facts")
 
 

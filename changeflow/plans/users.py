@@ -26,7 +26,7 @@ def top_users_per_window(events: DataFrame, window_seconds: int = 600, k: int =
         .groupBy(bucket_start("timestamp", window_seconds).alias("_w"), "user")
         .agg(F.count(F.lit(1)).alias("changes"))
     )
-    top = top_k_with_ties(counts, ["_w"], ["user"], "changes", k)
+    top = top_k_with_ties(counts, ["_w"], "changes", k)
     return top.select(as_timestamp("_w").alias("window_start"), "user", "changes", "rank")
 
 

@@ -13,6 +13,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "changeflow") -> SparkSession:
     """A local session for tests and single-machine runs (UI off, AQE on)."""
@@ -53,13 +55,14 @@ def replay_session(spark: SparkSession) -> SparkSession:
     """A child session for replaying a bounded input as a stream.
 
     Stateful streams fix their state partitions to the shuffle partition count
-    when they first start. A replay gets at most one partition per core of the
-    cluster, so a small replay does not pay for hundreds of state stores,
-    while a large cluster still gets one per core. The child shares the
-    SparkContext and leaves the caller's settings untouched.
+    when they first start. Where nobody has set that count, a replay gets one
+    partition per core of the cluster instead of Spark's default. The child has
+    all other settings of the caller's session, which stays untouched.
     """
     child = spark.newSession()
-    cores = spark.sparkContext.defaultParallelism
-    current = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    child.conf.set("spark.sql.shuffle.partitions", str(max(1, min(current, cores))))
+    for name, value in spark.conf.getAll.items():
+        if child.conf.get(name, None) != value and spark.conf.isModifiable(name):
+            child.conf.set(name, value)
+    if spark.conf.get(PARTITIONS) == "200" and not spark.sparkContext.getConf().contains(PARTITIONS):
+        child.conf.set(PARTITIONS, str(spark.sparkContext.defaultParallelism))
     return child

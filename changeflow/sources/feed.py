@@ -91,14 +91,15 @@ def publish_to_kafka(records: DataFrame, servers: str, topic: str = FEED_TOPIC)
     records.select("key", "value").write.format("kafka").options(**kafka_sink_options(servers, topic)).save()
 
 
-def write_replay(records: DataFrame, folder: str, files: int) -> str:
-    """Lay a topic export out as ``files`` Parquet files for a file-stream replay.
+def write_replay(records: DataFrame, folder: str) -> str:
+    """Lay a topic export out as Parquet files for a file-stream replay, a few at least.
 
     Each file becomes one micro-batch under ``maxFilesPerTrigger=1``, which
     lets a replay exercise multi-batch behaviour (restarts, state across
-    batches) on a bounded export. Rows are unchanged.
+    batches) on a bounded export. Rows are unchanged; topic partitions and
+    ranges of their offsets stay together.
     """
-    records.repartition(files).write.mode("overwrite").parquet(folder)
+    records.repartitionByRange("partition", "offset").write.parquet(folder)
     return folder
 
 

@@ -9,9 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from changeflow.functions.json import is_json_object, strip_bom
 from changeflow.sources.tables import read_table, spread
 
+CORRUPT = "_corrupt_record"
+
 
 def read_lines_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "event_lines"))
@@ -31,8 +35,16 @@ def write_lines(lines: DataFrame, path: str, text_col: str = "line") -> str:
 def read_json_inferred(spark: SparkSession, path: str, sampling_ratio: float = 1.0) -> DataFrame:
     """Read JSON lines, inferring the schema from the data.
 
-    Lines that are not one JSON object become rows whose fields are all NULL
-    (the raw text is kept in ``_corrupt_record``); blank lines give no row.
-    On very large inputs, ``sampling_ratio`` below 1 bounds the inference pass.
+    Lines that are not one complete JSON object become rows whose fields are
+    all NULL, but for their text in ``_corrupt_record``; blank lines give no row. On very large inputs, ``sampling_ratio``
+    below 1 bounds the inference pass.
     """
-    return spark.read.option("mode", "PERMISSIVE").option("samplingRatio", sampling_ratio).json(path)
+    inferred = spark.read.option("samplingRatio", sampling_ratio).json(path).schema
+    schema = StructType([f for f in inferred.fields if f.name != CORRUPT])
+    lines = spark.read.text(path).where(~is_blank("value"))
+    text = strip_bom("value")
+    event = F.when(is_json_object(text), F.from_json(text, schema))
+    # A generator of its own keeps the parse from being copied into every column.
+    parsed = lines.select("value", F.inline(F.array(F.struct(event.alias("event")))))
+    fields = [F.col("event").getField(f.name).alias(f.name) for f in schema.fields]
+    return parsed.select(*fields, F.when(F.col("event").isNull(), F.col("value")).alias(CORRUPT))

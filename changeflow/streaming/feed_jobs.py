@@ -203,9 +203,7 @@ def run_job_to_end(
 ) -> DataFrame:
     """Run one job over all available input, then read its result back."""
     spec = JOBS[job]
-    trig = trigger or spec.trigger
-    q = start_job(events, spec, output_root, trig)
-    runner.run_to_end(q, trig)
+    runner.replay(lambda trig: start_job(events, spec, output_root, trig), trigger or spec.trigger)
     return read_result(spark, spec, output_root)
 
 

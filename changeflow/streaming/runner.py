@@ -2,8 +2,7 @@
 
 A live job runs until stopped or for a given number of seconds. A replay of a
 bounded input runs to the end of what is available: with an ``availableNow``
-trigger the query stops by itself; with a processing-time trigger the runner
-waits until all available input is processed and then stops the query.
+trigger the query stops by itself, and no time limit is set.
 Failures are raised, never swallowed: when one of several queries fails, the
 others are stopped and the first error is raised.
 """
@@ -11,7 +10,7 @@ others are stopped and the first error is raised.
 from __future__ import annotations
 
 import time
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -80,81 +79,29 @@ def start_files(
     return w.start()
 
 
-def _field(obj, name):
-    # Progress objects expose typed attributes; plain dicts (older clients) keys.
-    return getattr(obj, name) if hasattr(obj, name) else obj.get(name)
+def run_to_end(query: StreamingQuery) -> None:
+    """Block until a query started with ``availableNow`` has processed its input; raise its error, if any."""
+    query.awaitTermination()
+    if (error := query.exception()) is not None:
+        raise error
 
 
-def caught_up(query: StreamingQuery) -> bool | None:
-    """Whether a committed micro-batch reached the latest offset of every source.
+def replay(start: Callable[[Trigger], StreamingQuery], trigger: Trigger = AVAILABLE_NOW, poll: float = 0.2) -> None:
+    """Run a job over a bounded input from its beginning to its end, however long that takes.
 
-    None when a source does not report its latest offset (the file source).
+    ``start`` starts the job with a given trigger, always from the same
+    checkpoint. A job with a processing-time trigger runs under it until its
+    first micro-batch is committed; the rest follows at once instead of one
+    batch an interval.
     """
-    progress = query.recentProgress
-    if not progress:
-        return False
-    sources = _field(progress[-1], "sources")
-    latest = [_field(src, "latestOffset") for src in sources]
-    if any(x is None for x in latest):
-        return None
-    return all(str(_field(src, "endOffset")) == str(x) for src, x in zip(sources, latest))
-
-
-def rows_processed(query: StreamingQuery) -> int:
-    """Input rows of all micro-batches the query has committed so far."""
-    return sum(int(_field(p, "numInputRows") or 0) for p in query.recentProgress)
-
-
-def run_to_end(
-    query: StreamingQuery,
-    trigger: Trigger = DEFAULT,
-    timeout: float = 1800.0,
-    poll: float = 0.2,
-    expected_rows: int | None = None,
-) -> None:
-    """Block until the query has processed all available input, then stop it.
-
-    For a bounded replay, ``expected_rows`` (the input's row count) lets a
-    query with a processing-time trigger stop as soon as its committed
-    micro-batches have read every row.
-
-    With a processing-time trigger the query is stopped as soon as a committed
-    micro-batch has caught up with every source that reports its latest offset
-    (Kafka does); otherwise the runner waits for a trigger that finds no new
-    data.
-    """
-    deadline = time.monotonic() + timeout
-    if trigger.available_now:
-        finished = query.awaitTermination(timeout)
-        if not finished:
-            query.stop()
-            raise TimeoutError(f"stream {query.name or query.id} did not finish in {timeout} s")
-    else:
-        while query.isActive:
-            if expected_rows is not None:
-                if rows_processed(query) >= expected_rows:
-                    break
-                if time.monotonic() > deadline:
-                    query.stop()
-                    name = query.name or query.id
-                    raise TimeoutError(f"stream {name} did not read {expected_rows} rows in {timeout} s")
-                time.sleep(poll)
-                continue
-            state = caught_up(query)
-            if state is None:
-                # The source cannot tell; wait for a trigger that finds no new data.
-                query.processAllAvailable()
-                break
-            if state:
-                break
-            if time.monotonic() > deadline:
-                query.stop()
-                raise TimeoutError(f"stream {query.name or query.id} did not catch up in {timeout} s")
+    if trigger.processing_time:
+        first = start(trigger)
+        while first.isActive and first.lastProgress is None:
             time.sleep(poll)
-        query.stop()
-    err = query.exception()
-    if err is not None:
-        raise err
+        first.stop()
+        if (error := first.exception()) is not None:
+            raise error
+    run_to_end(start(AVAILABLE_NOW))
 
 
 def await_all(queries: Mapping[str, StreamingQuery], seconds: float | None = None, poll: float = 1.0) -> None:

@@ -109,10 +109,10 @@ def _make_dedup(bound_ms: int):
             for _ in pdfs:
                 pass
             return
-        best = _smallest(pdfs, ["record_time", "partition", "offset"])
+        best = _smallest(pdfs, ["record_us", "partition", "offset"])
         if best is None:
             return
-        first_ms = int(pd.Timestamp(best["record_time"].iloc[0]).value // 1_000_000)
+        first_ms = int(best["record_ms"].iloc[0])
         state.update((True,))
         state.setTimeoutTimestamp(max(first_ms + bound_ms, state.getCurrentWatermarkMs() + 1))
 
@@ -148,6 +148,9 @@ def dedup_deliveries(decoded: DataFrame, bound: str = "10 minutes", bound_ms: in
         .select(
             F.col("meta.id").alias("meta_id"),
             "record_time",
+            # Numbers, as pandas would shift the time into the session's zone.
+            F.unix_micros("record_time").alias("record_us"),
+            F.unix_millis("record_time").alias("record_ms"),
             "partition",
             "offset",
             "id",

@@ -1,10 +1,10 @@
 """Keyed tables merged from each micro-batch, safe to replay.
 
-The table lives in versions ``<path>/v=<batch_id>``; a small pointer file
-names the committed version. Each micro-batch reads the committed version,
-merges its rows in and writes the next version, then moves the pointer, so a
-reader never sees a half-written table and a failed batch leaves the previous
-version in place. A retried batch id that is already committed is skipped.
+The table lives in versions ``<path>/v=<batch_id>``. Each micro-batch reads the
+committed version, merges its rows in and writes the next one, then adds a
+small file that commits it; the highest committed version counts. Nothing is
+overwritten, so a reader never sees a half-written table and a batch that
+stops at any point leaves the previous version in place. A retried batch id that is already committed is skipped.
 
 The merges given here are idempotent (set unions, minimums, maximums), so
 applying the same rows twice, in one batch or in a replay, changes nothing.
@@ -16,6 +16,7 @@ from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 Merge = Callable[[dict[str, DataFrame] | None, DataFrame], dict[str, DataFrame]]
@@ -30,15 +31,17 @@ class VersionedTables:
         self.path = path.rstrip("/")
         self.names = list(names)
 
-    def _pointer(self) -> str:
-        return f"{self.path}/_committed"
+    def _commits(self) -> str:
+        return f"{self.path}/commits"
 
     def committed_version(self, spark: SparkSession) -> int | None:
         try:
-            row = spark.read.schema(_POINTER_SCHEMA).json(self._pointer()).first()
-        except AnalysisException:
-            return None
-        return None if row is None else row.version
+            commits = spark.read.schema(_POINTER_SCHEMA).option("recursiveFileLookup", True).json(self._commits())
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+        return commits.agg(F.max("version")).first()[0]
 
     def read(self, spark: SparkSession, name: str | None = None) -> dict[str, DataFrame] | DataFrame | None:
         version = self.committed_version(spark)
@@ -56,7 +59,8 @@ class VersionedTables:
         merged = merge(current, batch)
         for name in self.names:
             merged[name].write.mode("overwrite").parquet(f"{self.path}/v={version}/{name}")
-        spark.createDataFrame([(version,)], _POINTER_SCHEMA).coalesce(1).write.mode("overwrite").json(self._pointer())
+        commit = spark.createDataFrame([(version,)], _POINTER_SCHEMA).coalesce(1)
+        commit.write.mode("overwrite").json(f"{self._commits()}/{version}")
 
     def writer(self, merge: Merge) -> Callable[[DataFrame, int], None]:
         """A ``foreachBatch`` function merging each micro-batch."""

@@ -124,7 +124,7 @@ def test_late_data_replay(spark, tmp_path):
     stream = folder_stream(spark, str(src), EVENT_SCHEMA, max_files_per_trigger=1)
     out = str(tmp_path / "out")
     q = feed_jobs.start_job(stream, "edits_per_minute", out, AVAILABLE_NOW)
-    runner.run_to_end(q, AVAILABLE_NOW)
+    runner.run_to_end(q)
     latest = feed_jobs.read_result(spark, "edits_per_minute", out)
     assert _by_start(latest, "minute_start", "edits_per_minute") == {0: 2, 60: 1, 240: 2, 360: 1, 660: 1}
     versions = read_changelog(spark, feed_jobs.output_path(out, "edits_per_minute"), feed_jobs.JOBS["edits_per_minute"].schema)
@@ -219,7 +219,7 @@ def test_written_user_batches_are_sorted_across_part_files(spark, tables_dir, tm
     out = str(tmp_path / "out")
     events = ST.event_stream(spark, tables_dir)
     q = feed_jobs.start_job(events, "user_counts", out, AVAILABLE_NOW)
-    runner.run_to_end(q, AVAILABLE_NOW)
+    runner.run_to_end(q)
     batches = sorted(glob.glob(f"{feed_jobs.output_path(out, 'user_counts')}/batch_id=*"))
     assert batches
     for folder in batches:
