@@ -25,10 +25,12 @@ from pyspark.sql import SparkSession
 from changeflow.operators.decode import decode_records
 from changeflow.plans.lines import analysis_columns
 from changeflow.schema import EVENT_SCHEMA
-from changeflow.sources.feed import FileFeed, KafkaFeed
+from changeflow.plans.sse import capture_records
+from changeflow.sources.feed import FileFeed, KafkaFeed, publish_stream_to_kafka, read_captures
 from changeflow.sources.lines import read_json_inferred
 from changeflow.sources.tables import folder_stream
 from changeflow.streaming import feed_jobs
+from changeflow.streaming.runner import await_all
 
 
 def parser() -> argparse.ArgumentParser:
@@ -38,6 +40,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--output", default="output", help="root folder of sinks and checkpoints")
     p.add_argument("--kafka-servers", default=os.environ.get("KAFKA_SERVERS", "localhost:9092"))
     p.add_argument("--topic", default="sse-topic")
+    p.add_argument("--publish", metavar="FOLDER", help="publish the captured feed text of a folder to the topic")
     p.add_argument("--feed-path", help="read feed records from files instead of Kafka")
     p.add_argument("--from-archive", help="read decoded events from the capture's archive folder")
     p.add_argument("--max-offsets-per-trigger", type=int)
@@ -54,9 +57,13 @@ def selected(args: argparse.Namespace) -> list[str]:
 def run(argv: list[str] | None = None, spark: SparkSession | None = None):
     args = parser().parse_args(argv)
     jobs = selected(args)
-    if not jobs:
+    if not jobs and not args.publish:
         parser().error("choose at least one job")
     spark = spark or SparkSession.builder.appName("changeflow").getOrCreate()
+    if args.publish:
+        records = capture_records(read_captures(spark, args.publish, stream=True), args.topic)
+        checkpoint = f"{args.output}/_checkpoints/publish"
+        return await_all({"publish": publish_stream_to_kafka(records, args.kafka_servers, checkpoint, args.topic)}, args.limit)
     if args.test:
         events = analysis_columns(read_json_inferred(spark, args.test))
         results = {}

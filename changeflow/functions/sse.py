@@ -16,6 +16,11 @@ from pyspark.sql import functions as F
 DEFAULT_EVENT = "message"
 
 
+def split_frames(text: Column) -> Column:
+    """The frames of a captured text: blank lines end them. Line ends are LF, CRLF or CR, mixed freely."""
+    return F.split(text, "(?:\\r\\n|\\r(?!\\n)|\\n){2,}")
+
+
 def frame_lines(frame: Column) -> Column:
     # A line end at the very end starts no further line.
     return F.split(F.regexp_replace(frame, "(\\r\\n|\\r|\\n)\\z", ""), "\\r\\n|\\r|\\n")

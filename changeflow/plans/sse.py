@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.functions.sse import envelope_json, frame_data, frame_event, is_comment_frame
+from changeflow.functions.sse import envelope_json, frame_data, frame_event, is_comment_frame, split_frames
 from changeflow.schema import FEED_TOPIC
 from changeflow.sources.tables import read_table, spread
 
@@ -21,11 +21,11 @@ def parse_frames(frames: DataFrame) -> DataFrame:
     return frames.select("*", frame_data(F.col("frame")).alias("data"), frame_event(F.col("frame")).alias("event_type"))
 
 
-def sse_ingest(frames: DataFrame, topic: str = FEED_TOPIC) -> DataFrame:
-    """Keyless feed records, one per frame with non-empty data, ready to publish to ``topic``."""
+def feed_messages(frames: DataFrame, keep: str, topic: str = FEED_TOPIC) -> DataFrame:
+    """Keyless feed records, one per frame with non-empty data, ready to publish to ``topic``; ``keep`` is carried along."""
     parsed = parse_frames(frames).where(F.length("data") > 0)
     return parsed.select(
-        "frame_id",
+        keep,
         "data",
         "event_type",
         F.lit(None).cast("binary").alias("key"),
@@ -34,6 +34,17 @@ def sse_ingest(frames: DataFrame, topic: str = FEED_TOPIC) -> DataFrame:
     )
 
 
+def sse_ingest(frames: DataFrame, topic: str = FEED_TOPIC) -> DataFrame:
+    """The feed records of captured frames, with their ``frame_id``."""
+    return feed_messages(frames, "frame_id", topic)
+
+
+def capture_records(captures: DataFrame, topic: str = FEED_TOPIC) -> DataFrame:
+    """The feed records of captured feed texts (``connection_id``, ``value``), read as a table or as a stream."""
+    frames = captures.select("connection_id", F.explode(split_frames(F.col("value"))).alias("frame"))
+    return feed_messages(frames, "connection_id", topic)
+
+
 def sse_connection_summary(frames: DataFrame) -> DataFrame:
     """Per connection: frames, events, comment frames, time covered and whether CR line ends occur."""
     parsed = parse_frames(frames)

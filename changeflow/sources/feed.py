@@ -112,3 +112,12 @@ def publish_stream_to_kafka(records, servers: str, checkpoint: str, topic: str =
         .option("checkpointLocation", checkpoint)
         .start()
     )
+
+
+def read_captures(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
+    """Captured feed text: one file a connection, in folders ``connection_id=N``, as a table or as a stream.
+
+    Columns: value (the whole text), connection_id.
+    """
+    reader = spark.readStream if stream else spark.read
+    return reader.schema("value string, connection_id long").option("wholetext", True).format("text").load(path)
