@@ -29,6 +29,9 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 
 IDS = pa.list_(pa.int32())
 
+#: Texts decoded at once.
+DECODED_ROWS = 500
+
 #: Byte b is written as the character with number 256 + b: one letter each, no white space.
 _BYTE_CHARS = {b: 256 + b for b in range(256)}
 
@@ -116,7 +119,7 @@ def decode(encoded: DataFrame, vocabulary: list[bytes]) -> DataFrame:
 
     def run(batches):
         pieces = pa.array(vocabulary, pa.binary())
-        for batch in batches:
+        for batch in (b.slice(i, DECODED_ROWS) for b in batches for i in range(0, b.num_rows, DECODED_ROWS)):
             ids = batch.column(position)
             flat = pieces.take(ids.flatten())
             counts = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from changeflow.session import shared_dir
 
 #: Text handled at once inside a task. One longer text forms a piece of its own.
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 
 
 #: Rows of a few numbers that every executor can hold besides its work.
@@ -32,6 +32,8 @@ def chunks(batches: Iterable[pa.RecordBatch], column: int, size: int = CHUNK_BYT
             stop = max(start + 1, int(np.searchsorted(ends, before + size, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
+        # Workers wait for their next task beside other work; what they hold is lost to it.
+        pa.default_memory_pool().release_unused()
 
 
 def map_texts(
