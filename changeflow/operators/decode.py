@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.functions.json import is_json_object, strip_bom
-from changeflow.schema import ENVELOPE_SCHEMA, EVENT_JSON_SCHEMA, EVENT_SCHEMA
+from changeflow.schema import ENVELOPE_SCHEMA, EVENT_JSON_SCHEMA
 
 POSITION_COLUMNS = ["partition", "offset"]
 
@@ -88,8 +88,3 @@ def decode_lines(lines: DataFrame, text_col: str = "line", keep: list[str] | Non
     text = strip_bom(F.col(text_col))
     parsed = lines.select(*keep, F.inline(F.array(F.struct(event(text).alias("ev")))))
     return parsed.select(*[F.col(c) for c in keep], *event_columns(F.col("ev")))
-
-
-def to_event_table(events: DataFrame) -> DataFrame:
-    """Order and type columns exactly as the decoded change-event table."""
-    return events.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in EVENT_SCHEMA.fields])

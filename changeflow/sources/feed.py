@@ -86,11 +86,6 @@ def kafka_sink_options(servers: str, topic: str = FEED_TOPIC) -> dict[str, str]:
     return {"kafka.bootstrap.servers": servers, "topic": topic}
 
 
-def publish_to_kafka(records: DataFrame, servers: str, topic: str = FEED_TOPIC) -> None:
-    """Publish keyless records (``key`` NULL, ``value`` bytes) to a Kafka topic."""
-    records.select("key", "value").write.format("kafka").options(**kafka_sink_options(servers, topic)).save()
-
-
 def write_replay(records: DataFrame, folder: str) -> str:
     """Lay a topic export out as Parquet files for a file-stream replay, a few at least.
 
