@@ -108,7 +108,7 @@ def leading_grams(docs: DataFrame) -> DataFrame:
 
 
 def cut_segments(texts: DataFrame) -> DataFrame:
-    """(gram, doc_id, first, inner, segment) for the ``places`` (gram, common, first, strings, inner) of each text.
+    """(gram, doc_id, first, inner, segment) for the ``grams`` and ``spots`` of each text's segments.
 
     A segment of a common gram is cut further, by the greatest gram hash of its
     strings; equal strings agree on that too.
@@ -117,10 +117,11 @@ def cut_segments(texts: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in chunks(batches, 1):
             grams, owners, firsts, inner, parts = [], [], [], [], []
-            every, counts = fast_rows(piece.column(2).flatten().flatten()), piece.column(2).value_lengths().to_pylist()
+            every, counts = fast_rows([piece.column(i).flatten() for i in (2, 3)]), piece.column(2).value_lengths().to_pylist()
             for i, (text, n) in enumerate(zip(strings(piece.column(1)), counts)):
                 data = text.encode()
-                for gram, common, first, count, twice in islice(every, n):
+                for gram, spot in islice(every, n):
+                    first, count, common, twice = spot >> 32, (spot >> 2) & 0x3FFFFFFF, spot & 2, bool(spot & 1)
                     segment = data[first : first + count - 1 + LENGTH]
                     cuts = [(gram, 0, len(segment))]
                     if common:
@@ -223,11 +224,14 @@ def find_repeats(docs: DataFrame) -> DataFrame:
     """(doc_id, start, stop): byte ranges of each (doc_id, text) that occurred before, overlaps included."""
     sent = leading_grams(docs)
     counts = sent.groupBy("gram").agg(F.count(F.lit(1)).alias("n"))
-    places = F.struct("gram", (F.col("n") > COMMON).alias("common"), "first", "strings", "inner")
+    # Place, number of strings and both flags in one number: these lists are written as they are.
+    flags = F.when(F.col("n") > COMMON, 2).otherwise(0) + F.col("inner").cast("int")
+    spot = F.col("first").cast("long") * (1 << 32) + F.col("strings") * F.lit(4).cast("long") + flags
     again = sent.join(counts, "gram").where((F.col("n") > 1) | F.col("inner"))
-    again = saved(again.groupBy("doc_id").agg(F.collect_list(places).alias("places")))
+    again = again.groupBy("doc_id").agg(F.collect_list(F.struct("gram", spot.alias("spot"))).alias("places"))
+    again = saved(again.select("doc_id", F.col("places.gram").alias("grams"), F.col("places.spot").alias("spots")))
     texts = docs.join(sized(again.select("doc_id")), "doc_id", "left_semi").join(again, "doc_id")
-    met = cut_segments(texts.select("doc_id", "text", "places")).repartition("gram")
+    met = cut_segments(texts.select("doc_id", "text", "grams", "spots")).repartition("gram")
     return repeated_ranges(met.sortWithinPartitions("gram", "doc_id", "first"))
 
 
