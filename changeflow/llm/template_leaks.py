@@ -3,8 +3,9 @@
 Texts become templates: numbers, units and names inside sentences are replaced
 by placeholders of their type. Windows of a few template words are matched by a
 hash join and compared word by word. A question asked again with other values
-replaces each value by the same new one throughout; matches in which one value
-turns into several are chance and don't count.
+mostly replaces each value by the same new one. Windows that go against a value's
+commonest replacement don't count. A name stands for one person throughout: where
+one turns into several, only windows without placeholders count.
 
 Only DataFrame functions run here.
 """
@@ -60,6 +61,30 @@ def with_words(texts: DataFrame) -> DataFrame:
     return texts.select("id", tokens(template(F.col("text"))).alias("words"), tokens(F.col("text")).alias("values"))
 
 
+def consistent(compared: DataFrame) -> DataFrame:
+    """``compared`` with only those ``places`` whose values are replaced as elsewhere in the match."""
+    slot = "struct(p AS place, item_words[p] = '<name>' AS named, lower(item_values[p]) AS old, lower(values[p + shift]) AS new)"
+    unsteady = "size(array_distinct({0}.old)) < size(array_distinct(transform({0}, s -> struct(s.old, s.new))))"
+    # Of equally common replacements, the unchanged value comes first.
+    counted = """transform(array_distinct(transform(slots, s -> struct(s.old, s.new))), c -> struct(
+        size(filter(slots, s -> s.old = c.old AND s.new = c.new)) AS n, c.old = c.new AS kept, c.old AS old, c.new AS new))"""
+    against = "filter(slots, s -> exists(counted, c -> c.old = s.old AND c.new = s.new AND exists(counted, d -> d.old = c.old AND d > c)))"
+    return (
+        compared.withColumn("covered", F.expr(f"array_distinct(flatten(transform(places, p -> sequence(p, p + {WINDOW - 1}))))"))
+        .withColumn("slots", F.expr(f"transform(filter(covered, p -> contains(item_words[p], '<')), p -> {slot})"))
+        .withColumn("names", F.expr("filter(slots, s -> s.named)"))
+        .withColumn("counted", F.expr(f"CASE WHEN {unsteady.format('slots')} THEN {counted} END"))
+        .withColumn(
+            "wrong",
+            F.expr(f"CASE WHEN {unsteady.format('names')} THEN slots WHEN counted IS NOT NULL THEN {against} END.place"),
+        )
+        .withColumn(
+            "places",
+            F.expr(f"if(wrong IS NULL, places, filter(places, p -> NOT exists(wrong, w -> w BETWEEN p AND p + {WINDOW - 1})))"),
+        )
+    )
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -70,7 +95,7 @@ def find_leaks(
 ) -> DataFrame:
     """(doc_id, item_id, coverage) for each document that holds at least MIN_COVERAGE of an item's windows.
 
-    Coverage counts the windows of copies whose values are replaced consistently.
+    Coverage counts the windows whose values are replaced consistently.
     NULL and empty texts on either side match nothing.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id IS NOT NULL")
@@ -98,12 +123,8 @@ def find_leaks(
             "places",
             F.expr(f"filter(places, p -> slice(words, p + shift + 1, {WINDOW}) = slice(item_words, p + 1, {WINDOW}))"),
         )
-        .withColumn("covered", F.expr(f"array_distinct(flatten(transform(places, p -> sequence(p, p + {WINDOW - 1}))))"))
-        .withColumn("slots", F.expr("filter(covered, p -> contains(item_words[p], '<'))"))
-        .withColumn("old", F.expr("array_distinct(transform(slots, p -> item_values[p]))"))
-        .withColumn("pairs", F.expr("array_distinct(transform(slots, p -> struct(item_values[p], values[p + shift])))"))
-        .where(F.size("old") == F.size("pairs"))
     )
+    compared = consistent(compared)
     sizes = item_windows.groupBy("item_id").agg(F.countDistinct("item_place").alias("n_windows"))
     return (
         compared.select("id", "item_id", F.explode("places").alias("place"))

@@ -84,3 +84,14 @@ def test_leaks_also_with_other_values(spark, documents):
     found = template_leaks.find_leaks(documents(texts), benchmark).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == [(2, 1), (3, 1), (6, 4)]
     assert template_leaks.find_leaks(documents(texts), benchmark.limit(0)).count() == 0
+
+
+def test_leaks_with_a_number_in_two_roles(spark, documents):
+    item = (
+        "A baker puts 12 loaves on the upper shelf and 12 rolls on the lower one before the shop opens, "
+        "and by noon half of all that was on both shelves is sold. How much is left for the afternoon?"
+    )
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    found = template_leaks.find_leaks(documents([item, item.replace("12 rolls", "20 rolls")]), benchmark).collect()
+    coverage = {r.doc_id: r.coverage for r in found}
+    assert coverage[0] == 1 and 0.8 < coverage[1] < 1
