@@ -1,8 +1,9 @@
 """Benchmark questions found in documents, also with other numbers, names and units.
 
-Texts become templates: numbers, units and names inside sentences are replaced
-by placeholders of their type. Windows of a few template words are matched by a
-hash join and compared word by word. A question asked again with other values
+Texts become templates: numbers, units and names are replaced by placeholders of
+their type. At the start of a sentence a name can't be told from another word, so
+every word there may be one. Windows of a few template words are matched by a hash
+join, and the texts around them compared word by word. A question asked again with other values
 mostly replaces each value by the same new one. Windows that go against a value's
 commonest replacement don't count. A name stands for one person throughout: where
 one turns into several, only windows without placeholders count.
@@ -29,6 +30,11 @@ MIN_COVERAGE = 0.5
 
 #: A capitalised word behind a small letter, so not the start of a sentence nor text in capitals.
 NAME = r"(?<=\p{Ll} )\p{Lu}\p{Ll}[\p{L}'-]*"
+#: Any capitalised word, names at the start of a sentence included.
+CAPITALISED = r"(?<!\p{L}['-]?)\p{Lu}\p{Ll}[\p{L}'-]*"
+
+#: The same, and the first word of a sentence in small letters or capitals.
+MAYBE_NAME = rf"{CAPITALISED}|(?<=(?:^|[.!?:][\"')]?\s{{1,3}})[\"'(]?)\p{{L}}[\p{{L}}'-]*"
 NUMBER = r"[0-9]+(?:[.,:/][0-9]+)*"
 UNIT = (
     r"(?<=<num> ?)(?:%|°C|°F|[kcm]?m|[km]?g|m?l|km/h|mph|miles?|meters?|metres?|feet|inch(?:es)?|pounds?|"
@@ -42,9 +48,9 @@ def tokens(text: Column) -> Column:
     return F.split(F.translate(text, PUNCTUATION, ""), r"[\x20\x09-\x0D]+")
 
 
-def template(text: Column) -> Column:
-    """``text`` in small letters with placeholders. The number of words stays the same."""
-    numbered = F.regexp_replace(F.regexp_replace(text, NAME, "<name>"), NUMBER, "<num>")
+def template(text: Column, names: str) -> Column:
+    """``text`` in small letters with placeholders, also for ``names``. The number of words stays the same."""
+    numbered = F.regexp_replace(F.regexp_replace(text, names, "<name>"), NUMBER, "<num>")
     spaced = F.regexp_replace(numbered, UNIT, "<unit>")
     return F.lower(spaced)
 
@@ -57,8 +63,20 @@ def windows(texts: DataFrame) -> DataFrame:
 
 
 def with_words(texts: DataFrame) -> DataFrame:
-    """(id, words, values): the template's words and, at the same places, the text's own."""
-    return texts.select("id", tokens(template(F.col("text"))).alias("words"), tokens(F.col("text")).alias("values"))
+    """(id, words, open, capitalised, values): the words of three templates and, at the same places, the text's own.
+
+    In ``words`` only sure names are replaced, in ``open`` all that may be one.
+    """
+    forms = {"words": NAME, "open": MAYBE_NAME, "capitalised": CAPITALISED}
+    text = F.col("text")
+    return texts.select("id", *(tokens(template(text, x)).alias(k) for k, x in forms.items()), tokens(text).alias("values"))
+
+
+def plain_enough(texts: DataFrame) -> DataFrame:
+    """(item_id, item_place, key): the windows in (id, words) rows that have at least MIN_PLAIN plain words."""
+    plain = F.filter(F.slice("words", F.col("place") + 1, WINDOW), lambda w: ~F.startswith(w, F.lit("<")))
+    found = windows(texts).join(texts, "id").where(F.size(plain) >= MIN_PLAIN)
+    return found.select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "key").distinct()
 
 
 def consistent(compared: DataFrame) -> DataFrame:
@@ -71,12 +89,12 @@ def consistent(compared: DataFrame) -> DataFrame:
     against = "filter(slots, s -> exists(counted, c -> c.old = s.old AND c.new = s.new AND exists(counted, d -> d.old = c.old AND d > c)))"
     return (
         compared.withColumn("covered", F.expr(f"array_distinct(flatten(transform(places, p -> sequence(p, p + {WINDOW - 1}))))"))
-        .withColumn("slots", F.expr(f"transform(filter(covered, p -> contains(item_words[p], '<')), p -> {slot})"))
+        .withColumn("slots", F.expr(f"transform(filter(covered, p -> contains(item_open[p], '<')), p -> {slot})"))
         .withColumn("names", F.expr("filter(slots, s -> s.named)"))
         .withColumn("counted", F.expr(f"CASE WHEN {unsteady.format('slots')} THEN {counted} END"))
         .withColumn(
             "wrong",
-            F.expr(f"CASE WHEN {unsteady.format('names')} THEN slots WHEN counted IS NOT NULL THEN {against} END.place"),
+            F.expr(f"CASE WHEN {unsteady.format('names')} THEN filter(slots, s -> contains(item_words[s.place], '<')) WHEN counted IS NOT NULL THEN {against} END.place"),
         )
         .withColumn(
             "places",
@@ -102,29 +120,30 @@ def find_leaks(
     items = benchmark.select(F.col(item_col).alias("id"), F.col(item_text_col).alias("text"))
     items = saved(with_words(items.where("id IS NOT NULL").distinct()))
 
-    plain = F.filter(F.slice("words", F.col("place") + 1, WINDOW), lambda w: ~F.startswith(w, F.lit("<")))
-    item_windows = windows(items).join(items.select("id", "words"), "id").where(F.size(plain) >= MIN_PLAIN)
-    item_windows = item_windows.select(F.col("id").alias("item_id"), F.col("place").alias("item_place"), "key").distinct()
+    item_windows = saved(plain_enough(items.select("id", "words")))
+    sought = item_windows
+    for form in ("open", "capitalised"):
+        sought = sought.union(plain_enough(items.select("id", F.col(form).alias("words"))))
 
     # Windows of a text copied with its order kept have the same distance to those of the item.
-    hits = windows(docs.select("id", tokens(template(F.col("text"))).alias("words"))).join(sized(item_windows), "key")
-    copies = saved(
-        hits.groupBy("id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-        .agg(F.collect_set("item_place").alias("places"))
-    )
+    hits = windows(docs.select("id", tokens(template(F.col("text"), CAPITALISED)).alias("words")))
+    hits = hits.join(sized(saved(sought.distinct())), "key")
+    copies = saved(hits.select("id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).distinct())
 
     # Saved, so that the words are not split anew for each place compared below.
-    held = saved(with_words(docs.join(sized(copies.select("id").distinct()), "id", "left_semi")))
-    known = items.select(F.col("id").alias("item_id"), F.col("words").alias("item_words"), F.col("values").alias("item_values"))
+    held = docs.join(sized(copies.select("id").distinct()), "id", "left_semi")
+    held = saved(with_words(held).drop("capitalised"))
+    places = item_windows.groupBy("item_id").agg(F.collect_set("item_place").alias("places"))
+    known = items.select(F.col("id").alias("item_id"), *(F.col(c).alias(f"item_{c}") for c in ("words", "open", "values")))
+    same = "get(words, p + shift) = item_words[p] OR get(open, p + shift) = item_open[p]"
+    all_same = " AND ".join(f"same[p + {i}]" for i in range(WINDOW))
     compared = (
         copies.join(held, "id")
-        .join(known, "item_id")
-        .withColumn(
-            "places",
-            F.expr(f"filter(places, p -> slice(words, p + shift + 1, {WINDOW}) = slice(item_words, p + 1, {WINDOW}))"),
-        )
+        .join(known.join(places, "item_id"), "item_id")
+        .withColumn("same", F.expr(f"transform(sequence(0, size(item_words) - 1), p -> coalesce({same}, false))"))
+        .withColumn("places", F.expr(f"filter(places, p -> {all_same})"))
     )
-    compared = consistent(compared)
+    compared = consistent(compared.where(F.size("places") > 0))
     sizes = item_windows.groupBy("item_id").agg(F.countDistinct("item_place").alias("n_windows"))
     return (
         compared.select("id", "item_id", F.explode("places").alias("place"))

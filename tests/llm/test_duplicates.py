@@ -95,3 +95,17 @@ def test_leaks_with_a_number_in_two_roles(spark, documents):
     found = template_leaks.find_leaks(documents([item, item.replace("12 rolls", "20 rolls")]), benchmark).collect()
     coverage = {r.doc_id: r.coverage for r in found}
     assert coverage[0] == 1 and 0.8 < coverage[1] < 1
+
+
+def test_leaks_with_other_names_at_sentence_starts(spark, documents):
+    item = (
+        "Anna has 5 red apples. Ben has 7 green apples. Anna gives Ben 2 apples. Ben eats 3 of them at once. "
+        "How many apples does Ben have left in the end?"
+    )
+    short = "Anna has 5 red apples. Ben has 7 green apples. Anna sold 2 small apples. Ben ate 3 green apples."
+    texts = [x.replace("Anna", "Clara").replace("Ben", "David") for x in (item, short)]
+    texts += [item.lower(), item.upper(), "How many people live in the town? Nobody has counted them since the last war."]
+    rows = [(1, item), (2, short), (3, "anna has 5 red apples. ben has 7 green apples.")]
+    found = template_leaks.find_leaks(documents(texts), spark.createDataFrame(rows, "item_id long, text string")).collect()
+    assert {(0, 1), (1, 2), (2, 1), (3, 1), (0, 3)} <= {(r.doc_id, r.item_id) for r in found}
+    assert all(r.doc_id != 4 for r in found)
