@@ -2,8 +2,9 @@
 
 A scan finds candidates by their form. All candidates of the corpus are then
 counted by the distinct repositories and owners that hold the same value: a
-value copied by many owners is a documentation example, one that a single owner
-has and that looks random is likely in use. Values are compared by digest; no
+value that several owners wrote into texts of their own is a documentation example,
+one that a single owner has and that looks random is likely in use. A text copied
+with its credential, changed a little or not, counts for its first owner only. Values are compared by digest; no
 credential leaves the scan.
 """
 
@@ -19,7 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm.texts import map_texts, saved, strings
+from changeflow.llm.jaccard_join import similar_documents
+from changeflow.llm.texts import map_texts, saved, sized, strings
 from changeflow.sources.tables import read_table
 
 #: Forms of candidates: pattern, group that holds the value, least length of the value.
@@ -119,6 +121,24 @@ def ownership(found: DataFrame) -> DataFrame:
     return by_owner.groupBy("value").agg(F.sum("repos").alias("n_repos"), F.count(F.lit(1)).alias("n_owners"))
 
 
+def copied_values(each: DataFrame, docs: DataFrame) -> DataFrame:
+    """(value) of the candidates that more than MAX_OWNERS owners have in texts that aren't copies of each other.
+
+    ``each`` has a row per candidate, ``docs`` the (doc_id, text) of all documents.
+    Texts of a few words can't be told to be copies, so each counts by itself.
+    """
+    shared = saved(ownership(each).where(F.col("n_owners") > MAX_OWNERS).select("value"))
+    held = saved(each.join(sized(shared), "value").select("value", "row", "doc_id", "owner").distinct())
+    texts = docs.join(sized(held.select("doc_id").distinct()), "doc_id", "left_semi")
+    # Up to five words are a single shingle.
+    groups = similar_documents(texts).where("n_shingles > 1").select("doc_id", "component_id")
+    text = F.struct("component_id", F.when(F.col("component_id").isNull(), F.col("row")).alias("row"))
+    first = F.min(F.struct("doc_id", "row", "owner")).getField("owner")
+    owners = held.join(groups, "doc_id", "left").groupBy("value", text.alias("text")).agg(F.struct(first.alias("owner")).alias("owner"))
+    counted = owners.groupBy("value").agg(F.countDistinct("owner").alias("n_owners"))
+    return counted.where(F.col("n_owners") > MAX_OWNERS).select("value")
+
+
 def joined(spans: str) -> Column:
     return F.expr(f"concat_ws(',', transform({spans}, x -> concat_ws(':', x.kind, x.start, x.end)))")
 
@@ -133,12 +153,15 @@ def find_credentials(
     """One row per document: ``found`` spans by start, and how many of them look live or are copied.
 
     Labelled candidates always stay in ``found``; unlabelled ones stay while at
-    most MAX_OWNERS owners have the value.
+    most MAX_OWNERS owners have the value in texts of their own.
     """
     scanned = scan(docs, id_col, text_col, {"repo": repo_col, "owner": owner_col})
     scanned = saved(scanned.withColumn("row", F.monotonically_increasing_id()))
-    each = scanned.select("row", "repo", "owner", F.explode("found").alias("x")).select("row", "repo", "owner", "x.*")
-    judged = each.join(ownership(each), "value").withColumn("copied", F.col("n_owners") > MAX_OWNERS)
+    each = scanned.select("row", "doc_id", "repo", "owner", F.explode("found").alias("x"))
+    each = each.select("row", "doc_id", "repo", "owner", "x.*")
+    texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+    copied = saved(copied_values(each, texts)).withColumn("copied", F.lit(True))
+    judged = each.join(sized(copied), "value", "left").withColumn("copied", F.coalesce("copied", F.lit(False)))
     by_row = (
         judged.where((F.col("rank") < len(KINDS)) | ~F.col("copied"))
         .groupBy("row")

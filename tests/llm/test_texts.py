@@ -47,6 +47,21 @@ def test_credentials_told_apart_by_owner(spark):
     }
 
 
+def test_credentials_in_copied_documents_stay(spark):
+    # Values made up for the test.
+    own, example = "Zk3vQ9xT7mLp2RwY8sBd4NfH", "Qp7LmX2vTz9RkWc4YhJd8NsG"
+    rows = [
+        (0, f"{PROSE} {own} token = k9Q2mZx7Lw4T", "r0", "o0"),
+        (1, f"{PROSE} {own} token = k9Q2mZx7Lw4T", "r1", "o1"),
+        (2, f"{PROSE} {own} token = k9Q2mZx7Lw4T indeed", "r2", "o2"),
+        (3, f"the manual of our first tool shows {example} as a key", "r0", "o0"),
+        (4, f"somebody else writes about keys in general and takes {example} too", "r1", "o1"),
+    ]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, repo string, owner string")
+    found = {r.doc_id: ([x.kind for x in r.found], r.n_live, r.n_copied) for r in credentials.find_credentials(docs).collect()}
+    assert found == {i: (["opaque", "assign"], 2, 0) if i < 3 else ([], 0, 0) for i in range(5)}
+
+
 def test_pseudonyms_keep_format_and_links(documents):
     card = "4539 1488 0343 6467"
     texts = [None, "", f"card {card}, born 1980-02-29, mail ann.b7@mail.example.org.", f"again {card}", "number 4539148803436468"]
