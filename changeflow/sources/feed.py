@@ -110,9 +110,10 @@ def publish_stream_to_kafka(records, servers: str, checkpoint: str, topic: str =
 
 
 def read_captures(spark: SparkSession, path: str, stream: bool = False) -> DataFrame:
-    """Captured feed text: one file a connection, in folders ``connection_id=N``, as a table or as a stream.
+    """Captured feed text: files of whole frames, in folders ``connection_id=N``, as a table or as a stream.
 
-    Columns: value (the whole text), connection_id.
+    Columns: value (the whole text of a file), connection_id. A long connection
+    is best kept in several files, as each is read as one value.
     """
     reader = spark.readStream if stream else spark.read
     return reader.schema("value string, connection_id long").option("wholetext", True).format("text").load(path)
