@@ -29,7 +29,7 @@ RANK_FILE = "byte_bpe_50k.tiktoken"
 
 IDS = pa.list_(pa.int32())
 
-#: Texts decoded at once.
+#: Rows decoded at once.
 DECODED_ROWS = 500
 
 #: Byte b is written as the character with number 256 + b: one letter each, no white space.
@@ -80,9 +80,14 @@ def encode(
     id_col: str = "doc_id",
     text_col: str = "text",
     keep: dict[str, str] | None = None,
+    decoded: bool = False,
+    exact: bool = False,
 ) -> DataFrame:
     """(doc_id, kept columns, ids): the identifiers of each whole text; NULL and empty texts give an empty array.
 
+    With ``decoded``, a binary column of that name has the bytes that the
+    identifiers stand for. With ``exact``, the job fails if they are not the text's.
+
     The model (under 1 MB for 50,000 entries) travels with the task. A pre-token
     never goes on from a visible character to a space, so texts are cut there
     and each distinct word of a piece of the input is encoded once.
@@ -94,6 +99,7 @@ def encode(
 
         encoder = SentencePieceProcessor(model_proto=model)
         split = regex.compile(SPLIT_PATTERN).findall
+        pieces = pa.array(vocabulary if decoded or exact else [], pa.binary())
 
         def compute(texts: pa.Array) -> list:
             parts, starts = spaced_words(texts)
@@ -105,11 +111,25 @@ def encode(
                 ends.append(len(pre_tokens))
             ids = pa.array(encoder.encode([byte_text(x.encode()) for x in pre_tokens], num_threads=1), IDS)
             by_word = pa.ListArray.from_arrays(ids.offsets.take(pa.array(ends)), ids.values).take(seen.indices)
-            return [pa.ListArray.from_arrays(by_word.offsets.take(pa.array(starts)), by_word.values)]
+            found = [pa.ListArray.from_arrays(by_word.offsets.take(pa.array(starts)), by_word.values)]
+            if decoded or exact:
+                data = decoded_bytes(found[0], pieces)
+                if exact and not data.equals(texts.cast(pa.binary())):
+                    raise ValueError("decoding does not give the text")
+                found += [data] * decoded
+            return found
 
         return compute
 
-    return map_texts(docs, setup, "ids array<int>", id_col, text_col, keep)
+    return map_texts(docs, setup, "ids array<int>" + ", decoded binary" * decoded, id_col, text_col, keep)
+
+
+def decoded_bytes(ids: pa.ListArray, pieces: pa.Array) -> pa.Array:
+    """The bytes that each list of identifiers stands for."""
+    flat = pieces.take(ids.flatten())
+    counts = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
+    ends = np.frombuffer(flat.buffers()[1], np.int32, len(flat) + 1)[counts.astype(np.int64)]
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(np.ascontiguousarray(ends)), flat.buffers()[2]])
 
 
 def decode(encoded: DataFrame, vocabulary: list[bytes]) -> DataFrame:
@@ -120,14 +140,7 @@ def decode(encoded: DataFrame, vocabulary: list[bytes]) -> DataFrame:
     def run(batches):
         pieces = pa.array(vocabulary, pa.binary())
         for batch in (b.slice(i, DECODED_ROWS) for b in batches for i in range(0, b.num_rows, DECODED_ROWS)):
-            ids = batch.column(position)
-            flat = pieces.take(ids.flatten())
-            counts = np.concatenate([[0], np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
-            byte_ends = np.frombuffer(flat.buffers()[1], np.int32, len(flat) + 1)[counts.astype(np.int64)]
-            decoded = pa.Array.from_buffers(
-                pa.binary(), len(ids), [None, pa.py_buffer(np.ascontiguousarray(byte_ends)), flat.buffers()[2]]
-            )
-            yield pa.RecordBatch.from_arrays([*batch.columns, decoded], names=schema.names)
+            yield pa.RecordBatch.from_arrays([*batch.columns, decoded_bytes(batch.column(position), pieces)], names=schema.names)
 
     return encoded.mapInArrow(run, schema)
 
@@ -135,7 +148,7 @@ def decode(encoded: DataFrame, vocabulary: list[bytes]) -> DataFrame:
 def encoded_documents_job(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document, decode it again, and return lengths and digests of both."""
     vocabulary = read_ranks(rank_file(tokenizer_dir))
-    coded = decode(encode(read_table(spark, tables_dir, "documents"), vocabulary), vocabulary)
+    coded = encode(read_table(spark, tables_dir, "documents"), vocabulary, decoded=True)
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

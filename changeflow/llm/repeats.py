@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from changeflow.llm.shingles import scrambled
 from changeflow.llm.suffix_order import common_prefixes, suffix_array
-from changeflow.llm.texts import chunks, saved, sized, strings
+from changeflow.llm.texts import chunks, saved, sized, strings, text_bytes
 from changeflow.sources.tables import read_table
 
 #: Bytes of a string that must not occur again.
@@ -83,13 +83,6 @@ def segments(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
     return (keys[first] & ~DROPPED).view(np.int64), text[first], first, last, inner
 
 
-def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of all texts, and where each begins."""
-    starts = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
-    return data[starts[0] : starts[-1]], starts - starts[0]
-
-
 def leading_grams(docs: DataFrame) -> DataFrame:
     """(gram, doc_id, first, strings, inner): the segments of each text, with their place and number of strings."""
 

@@ -23,11 +23,11 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def shingle_sets(texts: pa.Array, words_each: int = SIZE) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each text in rising order, one text after the other, and where each text starts.
 
-    Letters A-Z count as small. A text of fewer than SIZE words has one shingle
-    of all its words, one without words has none.
+    Letters A-Z count as small. A shingle has ``words_each`` words, SIZE at most.
+    A text of fewer words has one shingle of all of them, one without words has none.
     """
     flat, starts = words(pc.ascii_lower(texts))
     coded = flat.dictionary_encode()
@@ -36,15 +36,15 @@ def shingle_sets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     numbers = np.append(hashes[coded.indices.to_numpy(zero_copy_only=False)], np.zeros(SIZE, np.uint64))
     counts = np.diff(starts)
     keys = np.zeros(len(flat), np.uint64)
-    for i in range(SIZE):
+    for i in range(words_each):
         keys += numbers[i : i + len(flat)] * FACTORS[i]
-    for t in np.flatnonzero((counts > 0) & (counts < SIZE)).tolist():
+    for t in np.flatnonzero((counts > 0) & (counts < words_each)).tolist():
         own = numbers[starts[t] : starts[t + 1]]
         keys[starts[t]] = (own * FACTORS[: len(own)]).sum(dtype=np.uint64) + np.uint64(len(own))
     keys = scrambled(keys)
     text = np.repeat(np.arange(len(counts)), counts)
     place = np.arange(len(flat)) - starts[text]
-    inside = place < np.maximum(counts[text] - SIZE + 1, 1)
+    inside = place < np.maximum(counts[text] - words_each + 1, 1)
     keys, text = keys[inside], text[inside]
     order = np.lexsort((keys, text))
     keys, text = keys[order], text[order]

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +21,16 @@ CHUNK_BYTES = 2 << 20
 BROADCAST_ROWS = 1_000_000
 
 
+#: Bytes of rows that Spark hands to a Python worker at once, held on both sides: its own default, and what is set here.
+BATCH_SETTING, DEFAULT_BATCH, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "67108864b", str(4 << 20)
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Let this session hand whole texts to Python workers in small batches, unless the caller has chosen a size."""
+    if spark.conf.get(BATCH_SETTING) == DEFAULT_BATCH:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+
+
 def chunks(batches: Iterable[pa.RecordBatch], column: int, size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each piece holds about ``size`` bytes of the given column."""
     for batch in batches:
@@ -51,6 +61,7 @@ def map_texts(
     ``columns`` (a schema string). ``keep`` names further columns to pass on,
     as {new name: column}. Other columns are not read, so their names cannot clash.
     """
+    small_batches(docs.sparkSession)
     kept = [F.col(id_col).alias("doc_id"), *(F.col(old).alias(new) for new, old in (keep or {}).items())]
     source = docs.select(*kept, F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     schema = StructType([*source.schema.fields[:-1], *StructType.fromDDL(columns).fields])
@@ -78,6 +89,13 @@ def words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return flat.filter(filled), kept[offsets - offsets[0]]
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The UTF-8 bytes of all texts, and where each begins, and the end of the last."""
+    starts = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
+    return data[starts[0] : starts[-1]], starts - starts[0]
+
+
 def spaced_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Words with the space before them, and the position at which each text's words start.
 

@@ -24,6 +24,9 @@ def test_byte_bpe_equals_tiktoken_and_decodes_exactly(documents, tokenizer_dir):
     texts = some_texts()
     rows = byte_bpe.decode(byte_bpe.encode(documents(texts), vocabulary), vocabulary).collect()
     assert len(rows) == len(texts)
+    assert {r.doc_id: r.decoded for r in rows} == {
+        r.doc_id: r.decoded for r in byte_bpe.encode(documents(texts), vocabulary, decoded=True, exact=True).collect()
+    }
     for row in rows:
         text = texts[row.doc_id] or ""
         assert row.ids == library.encode_ordinary(text)
