@@ -49,12 +49,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 def encode(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """(doc_id, lang, source, n_tokens, ids): the documents as tokens, checked by decoding them."""
     vocabulary = byte_bpe.read_ranks(byte_bpe.rank_file())
-    coded = byte_bpe.encode(docs, vocabulary, keep={"lang": "lang", "source": "source", "given": "text"})
-    exact = F.col("decoded") == F.coalesce("given", F.lit("")).cast("binary")
-    checked = byte_bpe.decode(coded, vocabulary).withColumn(
-        "ids", F.when(exact, F.col("ids")).otherwise(F.raise_error(F.lit("decoding does not give the text")))
-    )
-    return checked.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids")
+    coded = byte_bpe.encode(docs, vocabulary, keep={"lang": "lang", "source": "source"}, exact=True)
+    return coded.select("doc_id", "lang", "source", F.size("ids").cast("long").alias("n_tokens"), "ids")
 
 
 STAGES = [
