@@ -46,8 +46,8 @@ PLACEHOLDER = re.compile(r"example|sample|dummy|changeme|placeholder|your|xxxx|1
 #: Bits for each character that random keys exceed and words or numbers rarely do.
 LIVE_BITS = 3.0
 
-#: A value that more owners than this have is a copied example.
-MAX_OWNERS = 1
+#: A value that more owners than this have in texts of their own is a copied example.
+MAX_OWNERS = 4
 
 FOUND = pa.list_(
     pa.struct(
@@ -121,13 +121,13 @@ def ownership(found: DataFrame) -> DataFrame:
     return by_owner.groupBy("value").agg(F.sum("repos").alias("n_repos"), F.count(F.lit(1)).alias("n_owners"))
 
 
-def copied_values(each: DataFrame, docs: DataFrame) -> DataFrame:
-    """(value) of the candidates that more than MAX_OWNERS owners have in texts that aren't copies of each other.
+def copied_values(each: DataFrame, docs: DataFrame, max_owners: int) -> DataFrame:
+    """(value) of the candidates that more than ``max_owners`` have in texts that aren't copies of each other.
 
     ``each`` has a row per candidate, ``docs`` the (doc_id, text) of all documents.
     Texts of a few words can't be told to be copies, so each counts by itself.
     """
-    shared = saved(ownership(each).where(F.col("n_owners") > MAX_OWNERS).select("value"))
+    shared = saved(ownership(each).where(F.col("n_owners") > max_owners).select("value"))
     held = saved(each.join(sized(shared), "value").select("value", "row", "doc_id", "owner").distinct())
     texts = docs.join(sized(held.select("doc_id").distinct()), "doc_id", "left_semi")
     # Up to five words are a single shingle.
@@ -136,7 +136,7 @@ def copied_values(each: DataFrame, docs: DataFrame) -> DataFrame:
     first = F.min(F.struct("doc_id", "row", "owner")).getField("owner")
     owners = held.join(groups, "doc_id", "left").groupBy("value", text.alias("text")).agg(F.struct(first.alias("owner")).alias("owner"))
     counted = owners.groupBy("value").agg(F.countDistinct("owner").alias("n_owners"))
-    return counted.where(F.col("n_owners") > MAX_OWNERS).select("value")
+    return counted.where(F.col("n_owners") > max_owners).select("value")
 
 
 def joined(spans: str) -> Column:
@@ -149,18 +149,19 @@ def find_credentials(
     text_col: str = "text",
     repo_col: str = "repo",
     owner_col: str = "owner",
+    max_owners: int = MAX_OWNERS,
 ) -> DataFrame:
     """One row per document: ``found`` spans by start, and how many of them look live or are copied.
 
     Labelled candidates always stay in ``found``; unlabelled ones stay while at
-    most MAX_OWNERS owners have the value in texts of their own.
+    most ``max_owners`` owners have the value in texts of their own.
     """
     scanned = scan(docs, id_col, text_col, {"repo": repo_col, "owner": owner_col})
     scanned = saved(scanned.withColumn("row", F.monotonically_increasing_id()))
     each = scanned.select("row", "doc_id", "repo", "owner", F.explode("found").alias("x"))
     each = each.select("row", "doc_id", "repo", "owner", "x.*")
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    copied = saved(copied_values(each, texts)).withColumn("copied", F.lit(True))
+    copied = saved(copied_values(each, texts, max_owners)).withColumn("copied", F.lit(True))
     judged = each.join(sized(copied), "value", "left").withColumn("copied", F.coalesce("copied", F.lit(False)))
     by_row = (
         judged.where((F.col("rank") < len(KINDS)) | ~F.col("copied"))

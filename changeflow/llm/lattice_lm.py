@@ -17,6 +17,7 @@ import math
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -269,7 +270,7 @@ def train_and_score(
     counts = saved(word_counts(docs, groups))
     scored, tokens, shares = score_words(counts, learn_spelling(counts, model), groups)
     scored = saved(scored)
-    common = scored.orderBy(F.desc("base"), "word").limit(COMMON_WORDS).toArrow()
+    common = commonest(scored).toArrow()
     summed = sum_scores(docs, scored, common)
     each = [F.col(f"s{g}") + math.log10(share) for g, share in enumerate(shares)]
     top = F.array_max(F.array(*each))
@@ -284,6 +285,15 @@ def train_and_score(
     )
 
 
+def commonest(scored: DataFrame) -> DataFrame:
+    """The words with the highest ``base``, about COMMON_WORDS at most, found from a histogram of a few thousand rows."""
+    level = F.round("base", 3)
+    bins = scored.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()
+    total = accumulate(r["count"] for r in bins)
+    least = [r.level for r, n in zip(bins, total) if n <= COMMON_WORDS]
+    return scored.where(level >= least[-1]) if least else scored.limit(0)
+
+
 def text_scores_job(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Score every document; one in seven, by the checksum of its number, is held out from training."""
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], MODEL_FILE), "rb") as file:

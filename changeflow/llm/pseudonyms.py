@@ -45,6 +45,12 @@ NUMBERS = re.compile(
     re.VERBOSE | re.ASCII,
 )
 
+#: Country codes are 1 and 7, these, and others of three digits.
+TWO_DIGIT_CODES = (
+    "20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 "
+    "60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98"
+).split()
+
 #: A mail address holds at most 64 characters before its sign.
 LOCAL_PART = re.compile(r"[\w.%+-]{1,64}\Z")
 DOMAIN = re.compile(r"[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,}")
@@ -134,19 +140,26 @@ def replace_date(text: str, key: bytes) -> str | None:
 
 
 def replace_phone(text: str, key: bytes) -> str | None:
-    """The country code, up to the first separator, stays."""
+    """Keep the country code and permute the rest, which is the same number however it is grouped."""
     if not 7 <= len(re.sub(r"[^0-9]", "", text)) <= 15:
         return None
-    code = re.match(r"\+\d{1,3}(?=[ .(-])", text)
-    at = code.end() if code else 0
+    at = 0
+    if text[0] == "+":
+        at = 2 if text[1] in "17" else 3 if text[1:3] in TWO_DIGIT_CODES else 4
     return text[:at] + permute_digits(text[at:], key, "phone")
 
 
-def replace_social(text: str, key: bytes) -> str | None:
+def valid_social(text: str) -> bool:
     area, group, serial = text.split("-")
-    if area in ("000", "666") or area[0] == "9" or group == "00" or serial == "0000":
+    return area not in ("000", "666") and area[0] != "9" and group != "00" and serial != "0000"
+
+
+def replace_social(text: str, key: bytes) -> str | None:
+    if not valid_social(text):
         return None
-    return permute_digits(text, key, "social")
+    while not valid_social(text := permute_digits(text, key, "social")):
+        pass
+    return text
 
 
 REPLACE: dict[str, Callable[[str, bytes], str | None]] = {

@@ -101,7 +101,7 @@ def sketches(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def shingles_of(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """(doc_id, registers, shingles) of the documents in ``ids`` (doc_id, registers)."""
+    """(doc_id, shingles) of the documents in ``ids`` (doc_id)."""
     texts = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text")).join(sized(ids), "doc_id")
 
     def setup():
@@ -111,15 +111,15 @@ def shingles_of(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str) ->
 
         return compute
 
-    return map_texts(texts, setup, "shingles array<long>", keep={"registers": "registers"})
+    return map_texts(texts, setup, "shingles array<long>")
 
 
 def band_keys(rows: DataFrame) -> DataFrame:
-    """``rows`` once for each band behind the row's ``last``, with a ``key`` that equals only where all bands so far do."""
+    """(key, last, doc_id, ...) of ``rows``, once for each band behind ``last``; a key stands for all bands so far."""
     band = F.explode(F.sequence(F.col("last") + 1, F.lit(BANDS - 1))).alias("band")
     rows = rows.where(F.col("last") < BANDS - 1).select("*", band)
     value = F.substring("registers", F.col("band") * (2 * BAND) + 1, F.lit(2 * BAND))
-    return rows.withColumn("key", F.xxhash64("key", "band", value)).withColumn("last", F.col("band")).drop("band")
+    return rows.withColumn("key", F.xxhash64("key", "band", value)).withColumn("last", F.col("band")).drop("band", "registers")
 
 
 def mixed(rows: DataFrame, key: str) -> DataFrame:
@@ -134,7 +134,7 @@ def mixed(rows: DataFrame, key: str) -> DataFrame:
     return whole.where("parts > 1").select(key, "n", (F.col("n") - F.col("most.part")).alias("strangers"), F.col("most.component").alias("main"))
 
 
-def open_groups(shared: DataFrame, found: DataFrame) -> DataFrame:
+def open_groups(shared: DataFrame, found: DataFrame, registers: DataFrame) -> DataFrame:
     """(leader, doc_id, component): documents that share a band with others they are not connected to.
 
     Groups in which too many pairs are open are split: their members must share
@@ -151,7 +151,7 @@ def open_groups(shared: DataFrame, found: DataFrame) -> DataFrame:
         rows = rows.where(large).drop("n", "strangers")
         if rows.isEmpty():
             break
-        rows = band_keys(rows)
+        rows = band_keys(rows.join(registers, "doc_id"))
     leaders = done.groupBy("key").agg(F.min("doc_id").alias("leader"))
     return done.join(leaders, "key").select("leader", "doc_id", "component").distinct()
 
@@ -190,7 +190,7 @@ def search_block(block: pa.Table) -> pa.Table:
     return pa.table({"u": pa.array(u, kind), "v": pa.array(v, kind)})
 
 
-def search(groups: DataFrame, sets: DataFrame) -> DataFrame:
+def search(groups: DataFrame, sets: DataFrame, registers: DataFrame) -> DataFrame:
     """Links (u, v) between similar documents of the same group that are not connected yet.
 
     Members outside a group's largest component search; all members are
@@ -203,7 +203,7 @@ def search(groups: DataFrame, sets: DataFrame) -> DataFrame:
         F.ceil(F.sum(F.when(F.col("searching"), F.col("size"))) / BLOCK_SHINGLES).cast("int").alias("rows"),
         F.ceil(F.sum("size") / BLOCK_SHINGLES).cast("int").alias("columns"),
     )
-    placed = members.join(blocks, "leader").join(sets, "doc_id")
+    placed = members.join(blocks, "leader").join(sets, "doc_id").join(registers, "doc_id")
 
     def own(n: str) -> Column:
         return F.pmod(F.xxhash64("doc_id"), F.col(n)).cast("int")
@@ -231,23 +231,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     every = saved(sketches(docs, id_col, text_col))
     filled = every.where("n_shingles > 0")
     distinct = filled.groupBy("content").agg(F.min("doc_id").alias("first_id"))
-    first = filled.join(distinct.select(F.col("first_id").alias("doc_id")), "doc_id").select("doc_id", "registers")
+    registers = filled.join(distinct.select(F.col("first_id").alias("doc_id")), "doc_id").select("doc_id", "registers")
 
-    banded = band_keys(first.withColumn("key", F.lit(0).cast("long")).withColumn("last", F.lit(-1)))
+    banded = band_keys(registers.withColumn("key", F.lit(0).cast("long")).withColumn("last", F.lit(-1)))
     leaders = banded.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = saved(banded.join(leaders.drop("n"), "key"))
-    sets = saved(shingles_of(docs, shared.select("doc_id", "registers").distinct(), id_col, text_col))
+    sets = saved(shingles_of(docs, shared.select("doc_id").distinct(), id_col, text_col))
 
     # First each document with the leader of most of its bands.
     votes = shared.where("doc_id <> leader").groupBy("doc_id", "leader").agg(F.count(F.lit(1)).alias("n"))
     pairs = votes.groupBy("doc_id").agg(F.max(F.struct("n", "leader")).alias("best")).select("doc_id", F.col("best.leader").alias("leader"))
-    pairs = pairs.join(sets.drop("registers"), "doc_id")
+    pairs = pairs.join(sets, "doc_id")
     pairs = pairs.join(sets.select(F.col("doc_id").alias("leader"), F.col("shingles").alias("others")), "leader")
     overlap = F.size(F.array_intersect("shingles", "others"))
     links = pairs.where(similar(overlap, F.size("shingles"), F.size("others"))).select(F.col("doc_id").alias("u"), F.col("leader").alias("v"))
     found = saved(link_components(links))
 
-    more = search(open_groups(shared, found), sets)
+    more = search(open_groups(shared, found, registers), sets, registers)
     found = link_components(found.select(F.col("vertex").alias("u"), F.col("component").alias("v")).union(more))
     found = found.select(F.col("vertex").alias("first_id"), "component")
     named = distinct.join(found, "first_id", "left").select("content", F.coalesce("component", "first_id").alias("component_id"))

@@ -28,6 +28,9 @@ MIN_PLAIN = 3
 #: Part of an item's windows that a document must hold.
 MIN_COVERAGE = 0.5
 
+#: Words of all items together that every executor can hold besides its work.
+BROADCAST_WORDS = 1_000_000
+
 #: A capitalised word behind a small letter, so not the start of a sentence nor text in capitals.
 NAME = r"(?<=\p{Ll} )\p{Lu}\p{Ll}[\p{L}'-]*"
 #: Any capitalised word, names at the start of a sentence included.
@@ -137,9 +140,12 @@ def find_leaks(
     known = items.select(F.col("id").alias("item_id"), *(F.col(c).alias(f"item_{c}") for c in ("words", "open", "values")))
     same = "get(words, p + shift) = item_words[p] OR get(open, p + shift) = item_open[p]"
     all_same = " AND ".join(f"same[p + {i}]" for i in range(WINDOW))
+    known = known.join(places, "item_id")
+    if (items.agg(F.sum(F.size("words"))).first()[0] or 0) <= BROADCAST_WORDS:
+        known = F.broadcast(known)  # else documents are shuffled by item
     compared = (
         copies.join(held, "id")
-        .join(known.join(places, "item_id"), "item_id")
+        .join(known, "item_id")
         .withColumn("same", F.expr(f"transform(sequence(0, size(item_words) - 1), p -> coalesce({same}, false))"))
         .withColumn("places", F.expr(f"filter(places, p -> {all_same})"))
     )

@@ -36,7 +36,7 @@ def test_credentials_told_apart_by_owner(spark):
         (5, "AKIA" + "ABCDEFGHIJKL and AKIASHORT", "r4", None),
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string, repo string, owner string")
-    found = {r.doc_id: [(x.kind, x.start, x.end) for x in r.found] for r in credentials.find_credentials(docs).collect()}
+    found = {r.doc_id: [(x.kind, x.start, x.end) for x in r.found] for r in credentials.find_credentials(docs, max_owners=1).collect()}
     assert found == {
         0: [],
         1: [("opaque", 4, 28), ("assign", 33, 53)],
@@ -58,7 +58,7 @@ def test_credentials_in_copied_documents_stay(spark):
         (4, f"somebody else writes about keys in general and takes {example} too", "r1", "o1"),
     ]
     docs = spark.createDataFrame(rows, "doc_id long, text string, repo string, owner string")
-    found = {r.doc_id: ([x.kind for x in r.found], r.n_live, r.n_copied) for r in credentials.find_credentials(docs).collect()}
+    found = {r.doc_id: ([x.kind for x in r.found], r.n_live, r.n_copied) for r in credentials.find_credentials(docs, max_owners=1).collect()}
     assert found == {i: (["opaque", "assign"], 2, 0) if i < 3 else ([], 0, 0) for i in range(5)}
 
 
@@ -75,6 +75,20 @@ def test_pseudonyms_keep_format_and_links(documents):
     assert found[4].text == texts[4] and found[0].text == found[1].text == ""
 
 
+def test_phones_stay_linked_and_social_numbers_valid():
+    # Numbers made up for the test.
+    key = b"a key for tests"
+    phones = ["+1 212 555 0100", "+12125550100", "+1 (212) 555-0100", "(212) 555-0100"]
+    fresh = [pseudonyms.replace_phone(p, key) for p in phones]
+    assert len({re.sub(r"[^0-9]", "", p)[-10:] for p in fresh}) == 1 and fresh[0] != phones[0]
+    assert [re.sub("[0-9]", "0", p) for p in fresh] == [re.sub("[0-9]", "0", p) for p in phones]
+    assert pseudonyms.replace_phone("+44 20 7946 0100", key).startswith("+44 ")
+    assert pseudonyms.replace_phone("+358401234567", key).startswith("+358")
+    social = [pseudonyms.replace_social(f"{area:03}-{area % 90 + 1:02}-{area * 7 + 1:04}", key) for area in range(1, 660)]
+    assert all(map(pseudonyms.valid_social, social)) and len(set(social)) == len(social)
+    assert pseudonyms.replace_social("000-12-3456", key) is None
+
+
 def test_permutations_reach_every_value_once():
     for size in (2, 10, 97, 1000):
         assert sorted(pseudonyms.permute(i, size, b"key", "x") for i in range(size)) == list(range(size))
@@ -91,6 +105,13 @@ def test_licences_with_changed_words(documents):
     assert found[0] == found[1] == found[4] == []
 
 
+def test_commonest_words_come_from_a_histogram(spark, monkeypatch):
+    monkeypatch.setattr(lattice_lm, "COMMON_WORDS", 5)
+    scored = spark.createDataFrame([(f"w{i}", -float(i // 2)) for i in range(20)], "word string, base double")
+    assert sorted(r.word for r in lattice_lm.commonest(scored).collect()) == ["w0", "w1", "w2", "w3"]
+    assert lattice_lm.commonest(scored.withColumn("base", F.lit(-1.0))).count() == 0
+
+
 def test_spelling_sums_over_all_cuts():
     first, inner = {"": 0.2, "a": 0.5, "ab": 0.3}, {"a": 0.1, "b": 0.3, "ab": 0.2}
     logs = [{k: math.log(v) for k, v in scores.items()} for scores in (first, inner)]
