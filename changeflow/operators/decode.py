@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from changeflow.functions.json import is_json_object, strip_bom
+from changeflow.functions.json import is_json_object, loose, strip_bom, typed
 from changeflow.schema import ENVELOPE_SCHEMA, EVENT_JSON_SCHEMA
 
 POSITION_COLUMNS = ["partition", "offset"]
@@ -43,18 +43,26 @@ def event_schema_with(extra: dict[str, T.DataType] | None = None) -> T.StructTyp
 
 
 def event(data: Column | str, schema: T.StructType = EVENT_JSON_SCHEMA) -> Column:
-    """The typed event struct parsed from payload text; NULL unless it is one JSON object."""
+    """The event struct parsed from payload text, for ``event_columns``; NULL unless the text is one JSON object."""
     d = F.col(data) if isinstance(data, str) else data
-    return F.when(is_json_object(d), F.from_json(d, schema))
+    return F.when(is_json_object(d), F.from_json(d, loose(schema)))
 
 
 def event_columns(event_col: Column, schema: T.StructType = EVENT_JSON_SCHEMA) -> list[Column]:
-    """Top-level columns of a parsed event; ``$schema`` becomes ``schema_uri``."""
-    cols = []
-    for f in schema.fields:
-        name = "schema_uri" if f.name == "$schema" else f.name
-        cols.append(event_col.getField(f.name).alias(name))
-    return cols
+    """Typed top-level columns of a parsed event; ``$schema`` becomes ``schema_uri``."""
+    names = {"$schema": "schema_uri"}
+    return [typed(event_col.getField(f.name), f.dataType).alias(names.get(f.name, f.name)) for f in schema.fields]
+
+
+def parse_records(records: DataFrame, keep: list[str], schema: T.StructType = EVENT_JSON_SCHEMA) -> DataFrame:
+    """``keep`` columns, ``env`` (NULL without an envelope) and ``ev`` (NULL without an event) of each record.
+
+    Each text is checked and parsed once: each struct is produced by its own
+    generator step, so neither the optimizer nor later filters copy a parse
+    into several expressions.
+    """
+    with_envelope = records.select(*keep, F.inline(F.array(F.struct(envelope("value").alias("env")))))
+    return with_envelope.select(*keep, "env", F.inline(F.array(F.struct(event(F.col("env.data"), schema).alias("ev")))))
 
 
 def decode_records(
@@ -65,17 +73,10 @@ def decode_records(
     """Feed records to decoded events, one row per record.
 
     ``keep`` names record columns carried along (for example ``partition`` and
-    ``offset``). The envelope and the event are each checked and parsed once:
-    each parsed struct is produced by its own generator step, so neither the
-    optimizer nor later filters copy a parse into several expressions.
+    ``offset``).
     """
-    keep = list(keep or [])
-    schema = event_schema_with(extra_fields)
-    with_envelope = records.select(*keep, F.inline(F.array(F.struct(envelope("value").alias("env")))))
-    parsed = with_envelope.select(
-        *keep, F.inline(F.array(F.struct(event(F.col("env.data"), schema).alias("ev"))))
-    )
-    return parsed.select(*[F.col(c) for c in keep], *event_columns(F.col("ev"), schema))
+    keep, schema = list(keep or []), event_schema_with(extra_fields)
+    return parse_records(records, keep, schema).select(*keep, *event_columns(F.col("ev"), schema))
 
 
 def decode_lines(lines: DataFrame, text_col: str = "line", keep: list[str] | None = None) -> DataFrame:

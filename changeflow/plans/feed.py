@@ -7,15 +7,16 @@ The feed export has the Kafka record schema, so these jobs run unchanged over
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changeflow.functions.json import is_json_object
 from changeflow.functions.time import instant_seconds
-from changeflow.operators.decode import decode_records, envelope, value_text
+from changeflow.operators.decode import POSITION_COLUMNS, decode_records, envelope, event_columns, parse_records
 from changeflow.operators.filters import is_human, of_type
 from changeflow.plans.common import count_where
+from changeflow.schema import EVENT_COLUMNS
 from changeflow.session import replay_session, run_dir
 from changeflow.sources.feed import FileFeed
 from changeflow.sources.tables import spread, table_path
@@ -59,84 +60,71 @@ def event_decode(records: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_reason():
-    """Why a record yields no event; NULL for records that decode."""
-    text = value_text("value")
-    env = envelope("value")
-    data = env["data"]
-    return (
+def decode_or_quarantine(records: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write feed records to ``path`` once: as events, or with the reason why they are none.
+
+    Returns the decoded events with their position in the topic, and the
+    quarantined records (partition, offset, reason, raw).
+    """
+    data = F.col("env.data")
+    reason = (
         F.when(F.col("value").isNull(), "null_value")
-        .when(~F.coalesce(is_json_object(text), F.lit(False)), "bad_envelope")
+        .when(F.col("env").isNull(), "bad_envelope")
         .when(data.isNull(), "no_data")
-        .when(~F.coalesce(is_json_object(data), F.lit(False)), "bad_event")
+        .when(F.col("ev").isNull(), "bad_event")
     )
-
-
-def split_quarantine(records: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(decodable records, quarantined records with ``reason`` and the raw value)."""
-    tagged = records.withColumn("reason", quarantine_reason())
-    good = tagged.where(F.col("reason").isNull()).drop("reason")
-    bad = tagged.where(F.col("reason").isNotNull()).select(
-        "partition", "offset", "reason", F.col("value").alias("raw")
+    tagged = parse_records(records, [*POSITION_COLUMNS, "value"]).select(
+        *POSITION_COLUMNS,
+        *event_columns(F.col("ev")),
+        reason.alias("reason"),
+        F.when(reason.isNotNull(), F.col("value")).alias("raw"),
+        reason.isNotNull().alias("quarantined"),
+    )
+    tagged.write.partitionBy("quarantined").parquet(path)
+    # The schema is given, as a folder without records of one kind has no part for it.
+    written = records.sparkSession.read.schema(tagged.schema).parquet(path)
+    return (
+        written.where("NOT quarantined").select(*POSITION_COLUMNS, *EVENT_COLUMNS),
+        written.where("quarantined").select(*POSITION_COLUMNS, "reason", "raw"),
     )
-    return good, bad
 
 
 def decode_quarantine_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Quarantined records written to a side table, as a reader of it sees them."""
-    _, bad = split_quarantine(feed_records(spark, tables_dir))
-    side = f"{run_dir(spark, 'decode_quarantine')}/quarantine"
-    bad.write.mode("overwrite").parquet(side)
-    return spark.read.parquet(side)
+    """The records set aside while the others were written as events."""
+    return decode_or_quarantine(feed_records(spark, tables_dir), f"{run_dir(spark, 'decode_quarantine')}/records")[1]
 
 
 # The typed fields checked for values that the fixed schema cannot hold.
 CHECKED_FIELDS = ["id", "namespace", "timestamp", "bot", "minor", "patrolled", "length.old", "length.new"]
 
-_RAW_SCHEMA = T.StructType(
-    [T.StructField(n, T.StringType()) for n in ["id", "namespace", "timestamp", "bot", "minor", "patrolled"]]
-    + [
-        T.StructField(
-            "length",
-            T.StructType([T.StructField("old", T.StringType()), T.StructField("new", T.StringType())]),
-        )
-    ]
-)
+_CHECKED_TYPES = {"id": "bigint", "namespace": "int", "timestamp": "bigint", "length.old": "int", "length.new": "int"}
 
-_TYPED_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.LongType()),
-        T.StructField("namespace", T.IntegerType()),
-        T.StructField("timestamp", T.LongType()),
-        T.StructField("bot", T.BooleanType()),
-        T.StructField("minor", T.BooleanType()),
-        T.StructField("patrolled", T.BooleanType()),
-        T.StructField(
-            "length",
-            T.StructType([T.StructField("old", T.IntegerType()), T.StructField("new", T.IntegerType())]),
-        ),
-    ]
+_CHECKED_SCHEMA = (
+    "id variant, namespace variant, timestamp variant, bot variant, minor variant, patrolled variant, "
+    "length struct<old: variant, new: variant>"
 )
 
 
 def field_type_errors(records: DataFrame) -> DataFrame:
     """Per checked field, events carrying a non-null value the fixed schema turns into NULL.
 
-    Each payload is read twice: with every checked field as text (present and
-    non-null values survive) and with the real types. A value present as text
-    but NULL when typed is an error: quoted numbers or booleans, fractions and
-    out-of-range integers.
+    Quoted numbers and booleans, fractions and out-of-range integers are
+    errors. Each payload is parsed once, with the kind of every value kept.
     """
-    env = envelope("value")
-    data = env["data"]
-    events = records.where(F.coalesce(is_json_object(data), F.lit(False))).select(
-        F.from_json(data, _RAW_SCHEMA).alias("raw"), F.from_json(data, _TYPED_SCHEMA).alias("typed")
-    )
-    sums = [
-        count_where(F.col(f"raw.{f}").isNotNull() & F.col(f"typed.{f}").isNull()).alias(f.replace(".", "_"))
-        for f in CHECKED_FIELDS
-    ]
-    totals = events.agg(*sums)
+    with_envelope = records.select(F.inline(F.array(F.struct(envelope("value").alias("env")))))
+    data = F.col("env.data")
+    parsed = F.when(is_json_object(data), F.from_json(data, _CHECKED_SCHEMA))
+    events = with_envelope.select(F.inline(F.array(F.struct(parsed.alias("ev")))))
+
+    def wrong(field: str) -> Column:
+        value = F.col(f"ev.{field}")
+        kind = F.schema_of_variant(value)
+        if field not in _CHECKED_TYPES:
+            return ~kind.isin("VOID", "BOOLEAN")
+        fits = (kind == "BIGINT") & F.try_variant_get(value, "$", _CHECKED_TYPES[field]).isNotNull()
+        return (kind != "VOID") & ~fits
+
+    totals = events.agg(*[count_where(wrong(f)).alias(f.replace(".", "_")) for f in CHECKED_FIELDS])
     stacked = ", ".join(f"'{f}', {f.replace('.', '_')}" for f in CHECKED_FIELDS)
     return totals.select(F.expr(f"stack({len(CHECKED_FIELDS)}, {stacked}) AS (field, bad_records)"))
 
@@ -231,7 +219,7 @@ def _bool(doc: str, path: str) -> str:
 
 
 def _str(doc: str, path: str) -> str:
-    return f"json_extract_string({doc}, '{path}')"
+    return f"CASE WHEN json_type({doc}, '{path}') = 'VARCHAR' THEN json_extract_string({doc}, '{path}') END"
 
 
 DECODED_FEED_SQL = _DECODED = """

@@ -187,15 +187,15 @@ WITH l AS (
 ), d AS (SELECT line_id, CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS d FROM l)
 SELECT line_id,
        CASE WHEN json_type(d, '$.id') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(d, '$.id') AS BIGINT) END AS id,
-       json_extract_string(d, '$.type') AS type,
+       CASE WHEN json_type(d, '$.type') = 'VARCHAR' THEN json_extract_string(d, '$.type') END AS type,
        CASE WHEN json_type(d, '$.namespace') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(d, '$.namespace') AS INTEGER) END AS namespace,
-       json_extract_string(d, '$.title') AS title,
+       CASE WHEN json_type(d, '$.title') = 'VARCHAR' THEN json_extract_string(d, '$.title') END AS title,
        CASE WHEN json_type(d, '$.timestamp') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(d, '$.timestamp') AS BIGINT) END AS "timestamp",
-       json_extract_string(d, '$.user') AS "user",
+       CASE WHEN json_type(d, '$.user') = 'VARCHAR' THEN json_extract_string(d, '$.user') END AS "user",
        CASE WHEN json_type(d, '$.bot') = 'BOOLEAN' THEN json_extract(d, '$.bot')::BOOLEAN END AS bot,
-       json_extract_string(d, '$.server_name') AS server_name,
+       CASE WHEN json_type(d, '$.server_name') = 'VARCHAR' THEN json_extract_string(d, '$.server_name') END AS server_name,
        CASE WHEN json_type(d, '$.length.old') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(d, '$.length.old') AS INTEGER) END AS length_old,
        CASE WHEN json_type(d, '$.length.new') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(d, '$.length.new') AS INTEGER) END AS length_new,
-       json_extract_string(d, '$.meta.id') AS meta_id
+       CASE WHEN json_type(d, '$.meta.id') = 'VARCHAR' THEN json_extract_string(d, '$.meta.id') END AS meta_id
 FROM d
 """

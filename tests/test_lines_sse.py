@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from changeflow.plans import lines as L
 from changeflow.plans import sse as SS
-from changeflow.sources.lines import read_lines_table
+from changeflow.sources.lines import read_json_inferred, read_lines_table
+
 
 def test_json_lines_scan(spark, tables_dir, same):
     same(L.json_lines_scan_job(spark, tables_dir), L.JSON_LINES_SCAN_SQL, tables_dir)
@@ -90,3 +91,13 @@ def test_inferred_and_fixed_schema_reads_agree_per_server(spark, tables_dir):
     scanned = L.json_lines_scan_job(spark, tables_dir)
     fixed = {r.server_name: r["count"] for r in analyses.changes_by_server(scanned).collect()}
     assert inferred == fixed
+
+
+def test_inferred_read_with_repeated_keys_and_other_case(spark, tmp_path):
+    # Lines made up for the test.
+    path = tmp_path / "events.jsonl"
+    path.write_text('{"user":"a","User":"b","length":{"old":1}}\n{"id":1,"id":2,"extra":1.5}\n\n{"user":"c","id":3}\n{"id":\n')
+    rows = read_json_inferred(spark, str(path))
+    assert sorted(rows.columns) == ["_corrupt_record", "extra", "id", "length", "user"]
+    found = sorted((r.user or "", r.id or 0, r.extra or 0, r._corrupt_record or "") for r in rows.collect())
+    assert found == [("", 0, 0, '{"id":'), ("", 2, 1.5, ""), ("a", 0, 0, ""), ("c", 3, 0, "")]
