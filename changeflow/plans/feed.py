@@ -302,7 +302,9 @@ FROM ev WHERE type = 'log' GROUP BY server_name, log_type, log_action
 # The decoded feed as typed events, for SQL over the feed's analyses.
 DECODED_EVENTS_SQL = _DECODED + f"""
 , events AS (
-  SELECT {_str('d', '$.server_name')} AS server_name, {_str('d', '$.type')} AS type,
+  SELECT "partition", "offset", "timestamp" AS record_time, {_str('d', '$.title')} AS title,
+         {_str('d', '$.log_type')} AS log_type, {_str('d', '$.log_action')} AS log_action,
+         {_str('d', '$.server_name')} AS server_name, {_str('d', '$.type')} AS type,
          {_str('d', '$.user')} AS "user", {_bool('d', '$.bot')} AS bot, {_long('d', '$.timestamp')} AS "timestamp",
          {_int('d', '$.length.old')} AS length_old, {_int('d', '$.length.new')} AS length_new,
          json_type(d, '$.length') = 'OBJECT' AS has_length

@@ -60,11 +60,18 @@ def test_late_drops_follow_the_lagging_watermark(spark):
     records, t0 = _feed(spark, [[10, 70], [400], [20, 290], [30, 250, 230], [700]])
     got = {
         int(r.minute_start.replace(tzinfo=dt.timezone.utc).timestamp()) - t0: (r.arrived_rows, r.dropped_rows)
-        for r in LT.late_drops(records).collect()
+        for r in LT.late_drops(spark, records).collect()
     }
     assert got == {0: (3, 1), 60: (1, 0), 180: (1, 1), 240: (2, 0), 360: (1, 0), 660: (1, 0)}
 
 
+def test_late_share_by_server_ignores_times_far_ahead(spark):
+    records, t0 = _feed(spark, [[10, 70, 10**12], [400], [20, 290], [30, 250, 230], [700]])
+    [found] = LT.late_share_by_server(spark, records).collect()
+    assert tuple(found) == ("qaa.wikipedia.org", 9, 2, 2 / 9)
+    assert LT.late_share_by_server(spark, records.limit(0)).collect() == []
+
+
 def test_forecast_beats_the_recent_mean_on_held_out_minutes(spark, tables_dir):
     from changeflow.plans.common import bucket_start
     from changeflow.plans.quality import timestamp_issues
