@@ -3,7 +3,7 @@
 Notices are cut into runs of SHINGLE words; winnowing keeps the least of every
 few neighbouring runs as fingerprints in an inverted index. A document whose
 words hit the index is aligned with that notice within a band around the hit,
-which tolerates changed, added and missing words.
+which tolerates changed, added and missing words, but none in the licence's name.
 """
 
 from __future__ import annotations
@@ -36,13 +36,16 @@ MARKS = "\"'`.,;:!?()[]{}<>*#/%&$|-_"
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
+#: The words of a notice that name the licence and its version.
+NAMED = re.compile(r"\{([^}]*)\}")
+
 
 @dataclass
 class Index:
-    """Notices as word numbers (0 is any other word), and where each fingerprint stands in them."""
+    """Notices as word numbers (0 is any other word) with the phrases that name them, and where each fingerprint stands in them."""
 
     vocabulary: pa.Array
-    notices: list[tuple[str, list[int]]]
+    notices: list[tuple[str, list[int], list[list[int]]]]
     postings: dict[int, list[tuple[int, int]]]
 
 
@@ -70,16 +73,24 @@ def winnow(keys: np.ndarray) -> set[int]:
 
 
 def build_index(notices: dict[str, list[str]]) -> Index:
-    """The inverted index of all notices, a few hundred entries."""
-    texts = [(name, plain(pa.array(WORD.findall(text)))) for name, versions in notices.items() for text in versions]
-    vocabulary = pc.unique(pa.concat_arrays([found for _, found in texts]))
-    numbered = [(name, pc.index_in(found, value_set=vocabulary).to_numpy() + 1) for name, found in texts]
+    """The inverted index of all notices, about a thousand entries."""
+    texts = [(name, text) for name, versions in notices.items() for text in versions]
+    vocabulary = pc.unique(plain(pa.array([word for _, text in texts for word in WORD.findall(text)])))
+
+    def numbers_of(text: str) -> np.ndarray:
+        return pc.index_in(plain(pa.array(WORD.findall(text))), value_set=vocabulary).to_numpy() + 1
+
+    numbered = [(name, numbers_of(text), [numbers_of(x).tolist() for x in NAMED.findall(text)]) for name, text in texts]
     postings = defaultdict(list)
-    for i, (_, numbers) in enumerate(numbered):
+    for i, (_, numbers, _) in enumerate(numbered):
         keys = run_keys(numbers.astype(np.int64), len(vocabulary))
         for at in sorted(winnow(keys)):
             postings[int(keys[at])].append((i, at))
-    return Index(vocabulary, [(name, numbers.tolist()) for name, numbers in numbered], dict(postings))
+    return Index(vocabulary, [(name, numbers.tolist(), named) for name, numbers, named in numbered], dict(postings))
+
+
+def has_phrase(numbers: list[int], phrase: list[int]) -> bool:
+    return any(numbers[i : i + len(phrase)] == phrase for i in range(len(numbers) - len(phrase) + 1))
 
 
 def align(notice: list[int], text: list[int], shift: int, free: int = 0) -> tuple[int, int, int]:
@@ -119,12 +130,12 @@ def find_notices(text: str, numbers: np.ndarray, keys: np.ndarray, hits: np.ndar
             places[notice].append((at, at - place))
     numbers, found = numbers.tolist(), []
     for notice, at_shifts in places.items():
-        name, wanted = index.notices[notice]
+        name, wanted, named = index.notices[notice]
         last, free = -1, 0
         for at, shift in at_shifts:
             if at > last:  # else the alignment before covers it
                 matched, first, last = align(wanted, numbers, shift, free)
-                if matched >= MIN_COVERAGE * len(wanted):
+                if matched >= MIN_COVERAGE * len(wanted) and all(has_phrase(numbers[first : last + 1], x) for x in named):
                     free = last + 1
                     found.append((matched, matched / len(wanted), name, first, last))
     if not found:

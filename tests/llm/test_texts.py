@@ -112,6 +112,20 @@ def test_commonest_words_come_from_a_histogram(spark, monkeypatch):
     assert lattice_lm.commonest(scored.withColumn("base", F.lit(-1.0))).count() == 0
 
 
+def test_every_notice_names_its_licence_and_near_misses_none(documents):
+    notices = [(name, text.replace("{", "").replace("}", "")) for name, texts in license_scan.NOTICES.items() for text in texts]
+    near = [
+        "This work is licensed under the GNU Imaginary General Public License, version 3.",
+        "This work is licensed under the GNU General Public License, version 4.",
+        "This work is licensed under a Creative Commons Attribution 1.0 International License.",
+        "This work is licensed under a Creative Commons Attribution-Something 4.0 International License.",
+        "Licensed under the Apache License, Version 1.1.",
+    ]
+    texts = [f"Some words before it. {text} Some words after it." for _, text in notices] + near
+    found = {r.doc_id: [(x.license, x.coverage) for x in r.licenses] for r in license_scan.scan_licenses(documents(texts)).collect()}
+    assert found == {i: [(notices[i][0], 1.0)] if i < len(notices) else [] for i in range(len(texts))}
+
+
 def test_spelling_sums_over_all_cuts():
     first, inner = {"": 0.2, "a": 0.5, "ab": 0.3}, {"a": 0.1, "b": 0.3, "ab": 0.2}
     logs = [{k: math.log(v) for k, v in scores.items()} for scores in (first, inner)]
