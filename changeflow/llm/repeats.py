@@ -9,8 +9,10 @@ strings, and of equal strings all but the first are removed.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from itertools import islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +40,12 @@ PLACE = np.uint64(127)
 #: A gram found more often is split by a second gram of its strings.
 COMMON = 10_000
 
-#: Segments sorted at once.
+#: Bytes of segments sorted at once.
 BLOCK_BYTES = 1 << 20
 
+#: Ranges that a task returns at once.
+RANGES = 50_000
+
 
 def gram_hashes(data: np.ndarray) -> np.ndarray:
     """A hash of the GRAM bytes from each place on."""
@@ -64,15 +69,17 @@ def leading(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return found[0] & ~PLACE, (found[0] & PLACE) + (found[1] & PLACE) != PLACE
 
 
-def segments(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+def segments(data: np.ndarray, starts: np.ndarray, turn: int = 0) -> tuple[np.ndarray, ...]:
     """Runs of strings with the same leading gram: its hash, the text, the first and last place in ``data``, ``inner``.
 
-    ``starts`` has where each text begins, and the end of the last. ``inner``
+    ``starts`` has where each text begins, and the end of the last. Each
+    ``turn`` has an order of grams, and so leading ones, of its own. ``inner``
     tells that the gram may be in the run twice, and so a string may be too.
     """
     if len(data) < LENGTH:
         return (np.zeros(0, np.int64),) * 4 + (np.zeros(0, bool),)
-    keys, twice = leading(gram_hashes(data))
+    hashes = gram_hashes(data)
+    keys, twice = leading(scrambled(hashes + np.uint64(turn)) if turn else hashes)
     text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))[: len(keys)]
     whole = np.arange(len(keys)) + LENGTH <= starts[text + 1]
     edge = np.append(True, (keys[1:] != keys[:-1]) | (text[1:] != text[:-1]))
@@ -100,34 +107,72 @@ def leading_grams(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, f"gram long, doc_id {id_type}, first int, strings int, inner boolean")
 
 
+def joined_blocks(rows: list[tuple]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The segments of (gram, doc, first, inner, segment) rows, some at a time: their first row, all bytes, and where each starts."""
+    start = 0
+    while start < len(rows):
+        stop, size = start, 0
+        while stop < len(rows) and size < BLOCK_BYTES:
+            size += len(rows[stop][4])
+            stop += 1
+        data = np.frombuffer(b"".join(row[4] for row in rows[start:stop]), np.uint8)
+        yield start, data, np.concatenate([[0], np.cumsum([len(row[4]) for row in rows[start:stop]])])
+        start = stop
+
+
+def cut_again(rows: list[tuple]) -> Iterator[tuple]:
+    """``rows`` cut further by a second gram of their strings; equal strings agree on it."""
+    for start, data, starts in joined_blocks(rows):
+        keys, which, first, last, inner = segments(data, starts, turn=1)
+        first, last = first - starts[which], last - starts[which] + LENGTH
+        for key, i, a, b, twice in zip(*(x.tolist() for x in (keys, which + start, first, last, inner))):
+            gram, doc, at, _, segment = rows[i]
+            yield gram ^ key, doc, at + a, twice, segment[a:b]
+
+
+def single_strings(rows: list[tuple]) -> Iterator[tuple]:
+    """The strings of ``rows`` whose hash is found twice, as rows of their own in the order of the hashes."""
+    hashes, owners, places = [], [], []
+    for start, data, starts in joined_blocks(rows):
+        short = gram_hashes(data)
+        # Four grams, the last of them overlapping, cover a string.
+        count, mixed = len(data) - LENGTH + 1, np.uint64(0)
+        for at in (0, GRAM, 2 * GRAM, LENGTH - GRAM):
+            mixed = scrambled(mixed + short[at : at + count])
+        owner = np.repeat(np.arange(len(starts) - 1), np.diff(starts))[:count]
+        inside = np.arange(count) + LENGTH <= starts[owner + 1]
+        hashes.append(mixed[inside].view(np.int64))
+        owners.append((owner[inside] + start).astype(np.int32))
+        places.append((np.arange(count) - starts[owner])[inside].astype(np.int32))
+    keys, owner, place = (np.concatenate(x) for x in (hashes, owners, places))
+    order = np.argsort(keys, kind="stable")
+    equal = keys[order[1:]] == keys[order[:-1]]
+    order = order[np.append(equal, False) | np.append(False, equal)]
+    for at in range(0, len(order), RANGES):
+        some = order[at : at + RANGES]
+        for key, i, first in zip(keys[some].tolist(), owner[some].tolist(), place[some].tolist()):
+            _, doc, begin, _, segment = rows[i]
+            yield key, doc, begin + first, False, segment[first : first + LENGTH]
+
+
 def cut_segments(texts: DataFrame) -> DataFrame:
     """(gram, doc_id, first, inner, segment) for the ``grams`` and ``spots`` of each text's segments.
 
-    A segment of a common gram is cut further, by the greatest gram hash of its
-    strings; equal strings agree on that too.
+    Segments of a common gram are cut further, so that they meet in several tasks.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for piece in chunks(batches, 1):
-            grams, owners, firsts, inner, parts = [], [], [], [], []
+            rows, common = [], []
             every, counts = fast_rows([piece.column(i).flatten() for i in (2, 3)]), piece.column(2).value_lengths().to_pylist()
             for i, (text, n) in enumerate(zip(strings(piece.column(1)), counts)):
                 data = text.encode()
                 for gram, spot in islice(every, n):
-                    first, count, common, twice = spot >> 32, (spot >> 2) & 0x3FFFFFFF, spot & 2, bool(spot & 1)
-                    segment = data[first : first + count - 1 + LENGTH]
-                    cuts = [(gram, 0, len(segment))]
-                    if common:
-                        greatest, _ = leading(~gram_hashes(np.frombuffer(segment, np.uint8)))
-                        at = [0, *(np.flatnonzero(greatest[1:] != greatest[:-1]) + 1).tolist(), len(greatest)]
-                        second = greatest.view(np.int64)
-                        cuts = [(gram ^ int(second[a]), a, b - 1 + LENGTH) for a, b in zip(at, at[1:])]
-                    for key, a, b in cuts:
-                        grams.append(key)
-                        owners.append(i)
-                        firsts.append(first + a)
-                        inner.append(twice)
-                        parts.append(segment[a:b])
+                    first, count = spot >> 32, (spot >> 2) & 0x3FFFFFFF
+                    row = gram, i, first, bool(spot & 1), data[first : first + count - 1 + LENGTH]
+                    (common if spot & 2 else rows).append(row)
+            rows += cut_again(common)
+            grams, owners, firsts, inner, parts = zip(*rows) if rows else ((),) * 5
             yield pa.RecordBatch.from_arrays(
                 [pa.array(grams, pa.int64()), piece.column(0).take(pa.array(owners, pa.int64()))]
                 + [pa.array(firsts, pa.int32()), pa.array(inner, pa.bool_()), pa.array(parts, pa.binary())],
@@ -166,44 +211,49 @@ def repeated_strings(grams: np.ndarray, parts: list[bytes]) -> list[np.ndarray]:
     return [repeated[a : a + n - LENGTH + 1] for a, n in zip(starts, lengths)]
 
 
-def repeated_ranges(met: DataFrame) -> DataFrame:
-    """(doc_id, start, stop) of bytes to remove, from segments sorted by gram, document and place.
+def repeats_in(rows: Iterable[tuple]) -> Iterator[tuple]:
+    """(doc, start, stop) of bytes to remove, from (gram, doc, first, inner, segment) rows sorted by the first three.
 
-    Equal segments are sorted once: all but the first are removed whole.
+    A segment that equals an earlier one is removed whole and not kept; only
+    different ones are held, a block of grams at a time.
     """
+    block, seen, size = [], set(), 0
+    for row in rows:
+        gram, doc, first, _, segment = row
+        if size >= BLOCK_BYTES and gram != block[-1][0]:
+            yield from repeats_of_block(block, size)
+            block, seen, size = [], set(), 0
+        if (gram, segment) in seen:
+            yield doc, first, first + len(segment)
+        else:
+            seen.add((gram, segment))
+            block.append(row)
+            size += len(segment)
+    if block:
+        yield from repeats_of_block(block, size)
+
+
+def repeats_of_block(block: list[tuple], size: int) -> Iterator[tuple]:
+    """Repeats among different segments. Where one gram has too many to be sorted at once, string by string."""
+    counts = Counter(row[0] for row in block)
+    block = [row for row in block if row[3] or counts[row[0]] > 1]
+    if size > 2 * BLOCK_BYTES and any(len(row[4]) > LENGTH for row in block):
+        yield from repeats_in(single_strings(block))
+    elif block:
+        grams = np.array([row[0] for row in block], np.int64)
+        for (_, doc, first, _, _), again in zip(block, repeated_strings(grams, [row[4] for row in block])):
+            edges = np.flatnonzero(np.diff(again, prepend=False, append=False)).tolist()
+            for a, b in zip(edges[::2], edges[1::2]):
+                yield doc, first + a, first + b - 1 + LENGTH
+
 
-    def judge(rows: list[tuple]) -> Iterator[tuple]:
-        seen, fresh, several = set(), [], {}
-        for gram, doc, first, inner, part in rows:
-            if (gram, part) in seen:
-                yield doc, first, first + len(part)
-            else:
-                seen.add((gram, part))
-                fresh.append((gram, doc, first, part))
-                several[gram] = inner or gram in several
-        fresh = [x for x in fresh if several[x[0]]]
-        if fresh:
-            grams = np.array([x[0] for x in fresh], np.int64)
-            for (_, doc, first, _), again in zip(fresh, repeated_strings(grams, [x[3] for x in fresh])):
-                edges = np.flatnonzero(np.diff(again, prepend=False, append=False)).tolist()
-                for a, b in zip(edges[::2], edges[1::2]):
-                    yield doc, first + a, first + b - 1 + LENGTH
-
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
-        rows, size = [], 0
-        for batch in batches:
-            for row in fast_rows(batch.columns):
-                if size >= BLOCK_BYTES and row[0] != rows[-1][0]:
-                    yield rows
-                    rows, size = [], 0
-                rows.append(row)
-                size += len(row[4])
-        if rows:
-            yield rows
+def repeated_ranges(met: DataFrame) -> DataFrame:
+    """(doc_id, start, stop) of bytes to remove, from segments sorted by gram, document and place."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in blocks(batches):
-            doc, start, stop = zip(*found) if (found := list(judge(rows))) else ((), (), ())
+        found = repeats_in(row for batch in batches for row in fast_rows(batch.columns))
+        while some := list(islice(found, RANGES)):
+            doc, start, stop = zip(*some)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(doc, kind), pa.array(start, pa.int32()), pa.array(stop, pa.int32())], names=["doc_id", "start", "stop"]
             )

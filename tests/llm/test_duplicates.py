@@ -56,9 +56,10 @@ def without_repeats(texts):
     return left
 
 
-@pytest.mark.parametrize("common", [repeats.COMMON, 2])
-def test_repeats_equal_brute_force(documents, monkeypatch, common):
+@pytest.mark.parametrize("common, block", [(repeats.COMMON, repeats.BLOCK_BYTES), (2, repeats.BLOCK_BYTES), (repeats.COMMON, 300), (2, 1)])
+def test_repeats_equal_brute_force(documents, monkeypatch, common, block):
     monkeypatch.setattr(repeats, "COMMON", common)
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", block)
     dice = random.Random(5)
     passages = ["".join(dice.choices("abcdé \n", k=400)) for _ in range(4)]
     texts = [None, "", "a" * 99, "a" * 100, "a" * 150, "ab" * 200]
@@ -68,6 +69,33 @@ def test_repeats_equal_brute_force(documents, monkeypatch, common):
     assert found == dict(enumerate(without_repeats(texts)))
 
 
+def test_a_passage_in_very_many_texts_is_sorted_in_small_blocks(monkeypatch):
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 1 << 17)
+    dice, sorted_at_once = random.Random(7), []
+    passage = bytes(dice.choices(range(97, 123), k=400))
+    texts = [bytes(dice.choices(range(97, 123), k=60)) + passage for _ in range(6000)]
+    rows = [(0, i, 0, False, text) for i, text in enumerate(texts)]
+    whole = repeats.repeated_strings
+
+    def noted(grams, parts):
+        sorted_at_once.append(sum(map(len, parts)))
+        return whole(grams, parts)
+
+    monkeypatch.setattr(repeats, "repeated_strings", noted)
+    removed = {}
+    for doc, start, stop in repeats.repeats_in(rows):
+        removed.setdefault(doc, set()).update(range(start, stop))
+    seen, want = set(), {}
+    for i, text in enumerate(texts):
+        # Letters before the passage go too where chance made them equal to those of an earlier text.
+        ends = [text[k:60] for k in range(61)]
+        if i:
+            want[i] = set(range(next(k for k in range(61) if ends[k] in seen), 460))
+        seen.update(ends)
+    assert removed == want
+    assert max(sorted_at_once, default=0) <= 3 * repeats.BLOCK_BYTES
+
+
 def test_leaks_also_with_other_values(spark, documents):
     item = "In the market Tom buys 12 kg of apples for his sister, then Tom gives away 5 of them and goes home again."
     plain = "A question without any names or numbers in it. It is found in capitals as well as in small letters."
