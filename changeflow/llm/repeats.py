@@ -41,7 +41,7 @@ PLACE = np.uint64(127)
 COMMON = 10_000
 
 #: Bytes of segments sorted at once.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 
 #: Ranges that a task returns at once.
 RANGES = 50_000
@@ -237,7 +237,7 @@ def repeats_of_block(block: list[tuple], size: int) -> Iterator[tuple]:
     """Repeats among different segments. Where one gram has too many to be sorted at once, string by string."""
     counts = Counter(row[0] for row in block)
     block = [row for row in block if row[3] or counts[row[0]] > 1]
-    if size > 2 * BLOCK_BYTES and any(len(row[4]) > LENGTH for row in block):
+    if size > 8 * BLOCK_BYTES and any(len(row[4]) > LENGTH for row in block):
         yield from repeats_in(single_strings(block))
     elif block:
         grams = np.array([row[0] for row in block], np.int64)

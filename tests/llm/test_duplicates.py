@@ -93,7 +93,7 @@ def test_a_passage_in_very_many_texts_is_sorted_in_small_blocks(monkeypatch):
             want[i] = set(range(next(k for k in range(61) if ends[k] in seen), 460))
         seen.update(ends)
     assert removed == want
-    assert max(sorted_at_once, default=0) <= 3 * repeats.BLOCK_BYTES
+    assert max(sorted_at_once, default=0) <= 9 * repeats.BLOCK_BYTES
 
 
 def test_leaks_also_with_other_values(spark, documents):
