@@ -156,7 +156,7 @@ def test_cli_test_mode_returns_every_selected_analysis(spark, tables_dir, tmp_pa
     path = write_lines(read_lines_table(spark, tables_dir), str(tmp_path / "events.jsonl"))
     out = cli.run(["--test", path, "-s", "-t", "-e", "-u", "-d"], spark)
     assert set(out) == {"server_counts", "edits_by_type", "edits_per_minute", "user_counts", "avg_edit_length"}
-    assert all(df.count() >= 0 for df in out.values())
+    assert all(df.count() > 0 for df in out.values())
 
 
 def test_kafka_options():
