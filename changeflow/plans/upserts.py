@@ -1,16 +1,17 @@
-"""Per-user profiles and per-page state, upserted from each micro-batch.
-
-Both tables count distinct ``meta.id`` values, so each keeps the set of
-event ids it has seen as a second table; every other column is a minimum, a
-maximum or a set union. Merging is therefore idempotent: repeated
-deliveries and replayed batches add nothing, and rows arriving out of time
-order never overwrite a later state, since "latest" is a maximum over
-(timestamp, offset).
+"""Per-user profiles and per-page state, kept up to date from each micro-batch.
+
+Each micro-batch is reduced to a few facts for each event id and appended under
+its batch id, so its cost depends on its own rows only, however large the table
+has grown. Readers merge the facts. Ids are counted once and every other column
+is a minimum, a maximum or a distinct count, so repeated deliveries and replayed
+batches add nothing, and rows out of time order never hide a later state.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changeflow.plans.common import as_timestamp
@@ -18,120 +19,58 @@ from changeflow.session import replay_session, run_dir
 from changeflow.sources.tables import table_stream
 from changeflow.streaming import runner
 from changeflow.streaming.runner import AVAILABLE_NOW
-from changeflow.streaming.upsert import VersionedTables
+from changeflow.streaming.sinks import changelog_writer, read_changelog
 
-# User profiles -------------------------------------------------------------
+PAGE = ["server_name", "title"]
 
 
-def _user_batch(batch: DataFrame) -> dict[str, DataFrame]:
-    rows = batch.where(F.col("user").isNotNull())
-    ids = rows.where(F.col("meta.id").isNotNull()).groupBy("user", F.col("meta.id").alias("meta_id")).agg(
-        F.max(F.col("bot") == F.lit(True)).alias("is_bot")
-    )
-    timed = F.col("timestamp").isNotNull()
-    facts = rows.groupBy("user").agg(
-        F.min("timestamp").alias("first_seconds"),
-        F.max("timestamp").alias("last_seconds"),
-        F.max(F.when(timed, F.struct(F.col("timestamp").alias("ts"), F.col("meta.offset").alias("offset"), "server_name")))
-        .alias("latest"),
-        F.collect_set("server_name").alias("server_set"),
-    )
-    return {"ids": ids, "facts": facts}
-
-
-def merge_user_profiles(current: dict[str, DataFrame] | None, batch: DataFrame) -> dict[str, DataFrame]:
-    new = _user_batch(batch)
-    if current is None:
-        ids, facts = new["ids"], new["facts"]
-    else:
-        ids = current["ids"].unionByName(new["ids"]).groupBy("user", "meta_id").agg(F.max("is_bot").alias("is_bot"))
-        facts = (
-            current["facts"]
-            .select("user", "first_seconds", "last_seconds", "latest", "server_set")
-            .unionByName(new["facts"])
-            .groupBy("user")
-            .agg(
-                F.min("first_seconds").alias("first_seconds"),
-                F.max("last_seconds").alias("last_seconds"),
-                F.max("latest").alias("latest"),
-                F.array_distinct(F.flatten(F.collect_list("server_set"))).alias("server_set"),
-            )
-        )
-    counts = ids.groupBy("user").agg(
-        F.count(F.lit(1)).alias("changes"), F.count(F.when(F.col("is_bot"), F.lit(1))).alias("bot_changes")
-    )
-    profile = facts.join(counts, "user", "left").select(
-        "user",
-        F.coalesce("changes", F.lit(0).cast("long")).alias("changes"),
-        "first_seconds",
-        "last_seconds",
-        "latest",
-        "server_set",
-        F.coalesce("bot_changes", F.lit(0).cast("long")).alias("bot_changes"),
+def _latest(*values: str | Column) -> Column:
+    """The values of the latest row by timestamp, then offset; NULL without a timestamp."""
+    row = F.struct(F.col("timestamp").alias("ts"), F.col("meta.offset").alias("offset"), *values)
+    return F.max(F.when(F.col("timestamp").isNotNull(), row)).alias("latest")
+
+
+def user_facts(batch: DataFrame) -> DataFrame:
+    """What a batch says about its users: one row for each user, event id and server."""
+    named = batch.where(F.col("user").isNotNull())
+    return named.groupBy("user", F.col("meta.id").alias("meta_id"), "server_name").agg(
+        F.max("bot").alias("bot"), F.min("timestamp").alias("first_seconds"), _latest("server_name")
     )
-    return {"ids": ids, "facts": profile}
 
 
-def user_profiles_view(facts: DataFrame) -> DataFrame:
-    return facts.select(
+def user_profiles(facts: DataFrame) -> DataFrame:
+    """One profile per user from the facts of all batches."""
+    merged = facts.groupBy("user").agg(
+        F.countDistinct("meta_id").alias("changes"),
+        F.min("first_seconds").alias("first_seconds"),
+        F.max("latest").alias("latest"),
+        F.countDistinct("server_name").alias("servers"),
+        F.countDistinct(F.when(F.col("bot"), F.col("meta_id"))).alias("bot_changes"),
+    )
+    return merged.select(
         "user",
         "changes",
         as_timestamp("first_seconds").alias("first_time"),
-        as_timestamp("last_seconds").alias("last_time"),
-        F.size("server_set").cast("long").alias("servers"),
+        as_timestamp("latest.ts").alias("last_time"),
+        "servers",
         F.col("latest.server_name").alias("last_server"),
         "bot_changes",
     )
 
 
-# Page state ------------------------------------------------------------------
-
-
-def _page_batch(batch: DataFrame) -> dict[str, DataFrame]:
+def page_facts(batch: DataFrame) -> DataFrame:
+    """What a batch says about its pages: one row for each page and event id."""
     rows = batch.where(F.col("server_name").isNotNull() & F.col("title").isNotNull())
-    ids = (
-        rows.where(F.col("meta.id").isNotNull())
-        .select("server_name", "title", F.col("meta.id").alias("meta_id"))
-        .distinct()
+    return rows.groupBy(*PAGE, F.col("meta.id").alias("meta_id")).agg(
+        _latest("user", "id", F.col("length.new").alias("size"))
     )
-    latest = F.when(
-        F.col("timestamp").isNotNull(),
-        F.struct(
-            F.col("timestamp").alias("ts"),
-            F.col("meta.offset").alias("offset"),
-            "user",
-            "id",
-            F.col("length.new").alias("size"),
-        ),
-    )
-    facts = rows.groupBy("server_name", "title").agg(F.max(latest).alias("latest"))
-    return {"ids": ids, "facts": facts}
-
-
-def merge_page_state(current: dict[str, DataFrame] | None, batch: DataFrame) -> dict[str, DataFrame]:
-    new = _page_batch(batch)
-    if current is None:
-        ids, facts = new["ids"], new["facts"]
-    else:
-        ids = current["ids"].unionByName(new["ids"]).distinct()
-        facts = (
-            current["facts"]
-            .select("server_name", "title", "latest")
-            .unionByName(new["facts"])
-            .groupBy("server_name", "title")
-            .agg(F.max("latest").alias("latest"))
-        )
-    counts = ids.groupBy("server_name", "title").agg(F.count(F.lit(1)).alias("changes"))
-    state = facts.join(counts, ["server_name", "title"], "left").select(
-        "server_name", "title", F.coalesce("changes", F.lit(0).cast("long")).alias("changes"), "latest"
-    )
-    return {"ids": ids, "facts": state}
 
 
-def page_state_view(facts: DataFrame) -> DataFrame:
-    return facts.select(
-        "server_name",
-        "title",
+def page_states(facts: DataFrame) -> DataFrame:
+    """The latest state of each page from the facts of all batches."""
+    merged = facts.groupBy(*PAGE).agg(F.countDistinct("meta_id").alias("changes"), F.max("latest").alias("latest"))
+    return merged.select(
+        *PAGE,
         "changes",
         as_timestamp("latest.ts").alias("last_time"),
         F.col("latest.user").alias("last_user"),
@@ -140,30 +79,29 @@ def page_state_view(facts: DataFrame) -> DataFrame:
     )
 
 
-# Jobs --------------------------------------------------------------------------
+def facts_writer(facts: Callable[[DataFrame], DataFrame], path: str) -> Callable[[DataFrame, int], None]:
+    """A ``foreachBatch`` function that keeps the facts of each batch; a retried batch replaces its own."""
+    write = changelog_writer(path, "parquet")
+    return lambda batch, batch_id: write(facts(batch), batch_id)
 
 
-def _run_upsert(spark: SparkSession, tables_dir: str, label: str, merge) -> DataFrame:
+def _kept_facts(spark: SparkSession, tables_dir: str, label: str, facts: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run the stream over the whole change table, then read the facts of all its batches."""
     spark = replay_session(spark)
     root = run_dir(spark, label)
-    table = VersionedTables(f"{root}/table", ["ids", "facts"])
-    q = runner.start_foreach_batch(
-        table_stream(spark, tables_dir, "recent_changes"),
-        table.writer(merge),
-        f"{root}/_checkpoint",
-        "append",
-        AVAILABLE_NOW,
-    )
-    runner.run_to_end(q)
-    return table.read(spark, "facts")
+    changes = table_stream(spark, tables_dir, "recent_changes")
+    writer = facts_writer(facts, f"{root}/facts")
+    runner.run_to_end(runner.start_foreach_batch(changes, writer, f"{root}/_checkpoint", "append", AVAILABLE_NOW))
+    schema = facts(spark.createDataFrame([], changes.schema)).schema
+    return read_changelog(spark, f"{root}/facts", schema, "parquet")
 
 
 def user_profiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return user_profiles_view(_run_upsert(spark, tables_dir, "user_profiles", merge_user_profiles))
+    return user_profiles(_kept_facts(spark, tables_dir, "user_profiles", user_facts))
 
 
 def page_state_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return page_state_view(_run_upsert(spark, tables_dir, "page_state_upsert", merge_page_state))
+    return page_states(_kept_facts(spark, tables_dir, "page_state_upsert", page_facts))
 
 
 # The same results stated in SQL (DuckDB dialect); the tests compare them.

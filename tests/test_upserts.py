@@ -1,37 +1,34 @@
-"""Upserted user profiles and page state: results against SQL, and replay safety."""
+"""User profiles and page state kept from micro-batches: results against SQL, and replay safety."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from changeflow.plans import upserts as UP
 from changeflow.plans.common import events_table
-from changeflow.streaming.upsert import VersionedTables
 
 
-def test_user_profiles(spark, tables_dir, same):
-    same(UP.user_profiles_job(spark, tables_dir), UP.USER_PROFILES_SQL, tables_dir)
+def test_user_profiles(spark, sql_tables_dir, same):
+    same(UP.user_profiles_job(spark, sql_tables_dir), UP.USER_PROFILES_SQL, sql_tables_dir)
 
 
-def test_page_state_upsert(spark, tables_dir, same):
-    same(UP.page_state_upsert_job(spark, tables_dir), UP.PAGE_STATE_UPSERT_SQL, tables_dir)
+def test_page_state_upsert(spark, sql_tables_dir, same):
+    same(UP.page_state_upsert_job(spark, sql_tables_dir), UP.PAGE_STATE_UPSERT_SQL, sql_tables_dir)
 
 
-def _rows(df):
-    cols = [F.unix_micros(c).alias(c) if t == "timestamp" else F.col(c) for c, t in df.dtypes]
-    return sorted(map(repr, df.select(*cols).collect()))
-
-
-def test_replayed_and_out_of_order_batches_change_nothing(spark, tables_dir, tmp_path):
+@pytest.mark.parametrize(
+    "facts, merge, sql",
+    [(UP.user_facts, UP.user_profiles, UP.USER_PROFILES_SQL), (UP.page_facts, UP.page_states, UP.PAGE_STATE_UPSERT_SQL)],
+)
+def test_replayed_and_out_of_order_batches_change_nothing(spark, tables_dir, tmp_path, same, facts, merge, sql):
     events = events_table(spark, tables_dir)
-    early = events.where(F.col("meta.offset") % 2 == 0)
-    late = events.where(~(F.col("meta.offset") % 2 == 0) | F.col("meta.offset").isNull())
-    for merge, view in [(UP.merge_user_profiles, UP.user_profiles_view), (UP.merge_page_state, UP.page_state_view)]:
-        whole = VersionedTables(str(tmp_path / f"whole-{merge.__name__}"), ["ids", "facts"])
-        whole.apply(spark, events, 0, merge)
-        split = VersionedTables(str(tmp_path / f"split-{merge.__name__}"), ["ids", "facts"])
-        split.apply(spark, late, 0, merge)
-        split.apply(spark, early, 1, merge)
-        split.apply(spark, late, 2, merge)  # the first batch replayed later
-        split.apply(spark, early, 2, merge)  # a retried batch id is skipped
-        assert _rows(view(split.read(spark, "facts"))) == _rows(view(whole.read(spark, "facts")))
+    is_early = F.coalesce(F.col("meta.offset") % 2 == 0, F.lit(False))
+    path = str(tmp_path / "facts")
+    write = UP.facts_writer(facts, path)
+    write(events.where(~is_early), 0)
+    write(events.where(is_early), 1)
+    write(events.where(is_early), 1)  # a retried batch
+    write(events.where(~is_early), 2)  # the first batch delivered again
+    write(events.limit(0), 3)
+    same(merge(spark.read.parquet(path)), sql, tables_dir)
