@@ -1,9 +1,10 @@
 """Custom stateful stream operators built on ``applyInPandasWithState``.
 
 Both keep one small state row per key and emit each key once, in append
-mode. Each group's rows reach the function as a series of Arrow batches,
-which are reduced one batch at a time, so a key with many rows in one
-micro-batch never has to fit in memory at once; rate limits on the source
+mode. Before the shuffle by key, each Arrow batch of the input is reduced to the
+first row of each key (``first_rows``), so the task of a busy key receives one row for
+thousands. Each group's rows then reach the function as a series of Arrow
+batches, reduced one at a time; rate limits on the source
 (``maxOffsetsPerTrigger``) bound a micro-batch.
 
 The group functions run in Python workers. They are shipped by value, so the
@@ -16,6 +17,8 @@ import sys
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +38,18 @@ FIRST_SEEN_SCHEMA = T.StructType(
 _EMITTED_STATE = T.StructType([T.StructField("emitted", T.BooleanType())])
 
 
+def first_rows(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """Rows reduced within each Arrow batch to the first of each ``key`` by ``order``, NULLs last."""
+
+    def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ordered = batch.take(pc.sort_indices(batch, sort_keys=[(name, "ascending") for name in order]))
+            places = pa.table({"key": ordered[key], "place": pa.array(range(len(ordered)), pa.int64())})
+            yield ordered.take(places.group_by("key").aggregate([("place", "min")])["place_min"].combine_chunks())
+
+    return rows.mapInArrow(reduce, rows.schema)
+
+
 def _smallest(pdfs: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame | None:
     best = None
     for pdf in pdfs:
@@ -76,7 +91,7 @@ def first_seen_users(events: DataFrame) -> DataFrame:
     rows = events.where(F.col("user").isNotNull() & F.col("timestamp").isNotNull()).select(
         "user", "timestamp", "server_name", "id"
     )
-    seen = rows.groupBy("user").applyInPandasWithState(
+    seen = first_rows(rows, "user", ["timestamp", "server_name", "id"]).groupBy("user").applyInPandasWithState(
         _first_seen, FIRST_SEEN_SCHEMA, _EMITTED_STATE, "append", GroupStateTimeout.NoTimeout
     )
     from changeflow.functions.time import seconds_to_timestamp
@@ -143,22 +158,20 @@ def dedup_deliveries(decoded: DataFrame, bound: str = "10 minutes", bound_ms: in
     record time passes its first record by ``bound``; copies are expected
     within that bound.
     """
-    rows = (
-        decoded.where(F.col("meta.id").isNotNull())
-        .select(
-            F.col("meta.id").alias("meta_id"),
-            "record_time",
-            # Numbers, as pandas would shift the time into the session's zone.
-            F.unix_micros("record_time").alias("record_us"),
-            F.unix_millis("record_time").alias("record_ms"),
-            "partition",
-            "offset",
-            "id",
-            "server_name",
-            "timestamp",
-        )
-        .withWatermark("record_time", bound)
+    rows = decoded.where(F.col("meta.id").isNotNull()).select(
+        F.col("meta.id").alias("meta_id"),
+        "record_time",
+        # Numbers, as pandas would shift the time into the session's zone.
+        F.unix_micros("record_time").alias("record_us"),
+        F.unix_millis("record_time").alias("record_ms"),
+        "partition",
+        "offset",
+        "id",
+        "server_name",
+        "timestamp",
     )
+    # The watermark follows the reduction, whose output has no event-time mark.
+    rows = first_rows(rows, "meta_id", ["record_us", "partition", "offset"]).withWatermark("record_time", bound)
     return rows.groupBy("meta_id").applyInPandasWithState(
         _make_dedup(bound_ms), DEDUP_SCHEMA, _EMITTED_STATE, "append", GroupStateTimeout.EventTimeTimeout
     )

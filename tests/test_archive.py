@@ -44,3 +44,13 @@ def test_fan_out_runs_every_job(spark, tables_dir):
     rows = {r.job: r for r in AR.feed_fan_out_job(spark, tables_dir).collect()}
     assert set(rows) == set(AR.FAN_OUT_JOBS)
     assert rows["archive"].result_rows == spark.read.parquet(f"{tables_dir}/feed_records.parquet").count()
+
+
+def test_first_rows_reduce_each_batch_to_one_row_a_key(spark):
+    from changeflow.streaming.stateful import first_rows
+
+    rows = [(1, "a", 3, "x"), (2, "a", None, "y"), (3, "b", 5, None), (4, "b", 5, "z"), (5, None, 1, "n"), (6, None, 1, "m")]
+    table = spark.createDataFrame(rows * 50, "n int, key string, time int, name string").coalesce(1)
+    found = first_rows(table, "key", ["time", "name"]).collect()
+    assert sorted(r.n for r in found) == [1, 4, 6]
+    assert first_rows(table.limit(0), "key", ["time"]).collect() == []
