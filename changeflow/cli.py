@@ -2,6 +2,7 @@
 
     python -m changeflow.cli --server-counts --edits-per-minute --output out/
     python -m changeflow.cli -a -s --feed-path export/ --limit 120
+    python -m changeflow.cli --publish captures/ --feed-path feed/ -a -s -e -t -u -d
     python -m changeflow.cli --test events.jsonl -s -e -t -u -d
 
 Live mode reads the Kafka topic (``--kafka-servers``, default from
@@ -10,7 +11,8 @@ feed records with the Kafka record schema, or with ``--from-archive`` the
 capture's folder of decoded events (decoded once by the capture, then read by
 every analysis instead of each query decoding the feed); it runs the chosen jobs at once,
 each with its own checkpoint under the output folder, for ``--limit``
-seconds or until stopped. Test mode reads a JSON-lines file of bare events
+seconds or until stopped. ``--publish`` also publishes captured feed text, to the
+topic or into the folder of ``--feed-path``, while the jobs run. Test mode reads a JSON-lines file of bare events
 with schema inference and prints every chosen analysis.
 """
 
@@ -20,7 +22,8 @@ import argparse
 import os
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from changeflow.operators.decode import decode_records
 from changeflow.plans.lines import analysis_columns
@@ -30,7 +33,7 @@ from changeflow.sources.feed import FileFeed, KafkaFeed, publish_stream_to_kafka
 from changeflow.sources.lines import read_json_inferred
 from changeflow.sources.tables import folder_stream
 from changeflow.streaming import feed_jobs
-from changeflow.streaming.runner import await_all
+from changeflow.streaming.runner import await_all, start_files
 
 
 def parser() -> argparse.ArgumentParser:
@@ -40,7 +43,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--output", default="output", help="root folder of sinks and checkpoints")
     p.add_argument("--kafka-servers", default=os.environ.get("KAFKA_SERVERS", "localhost:9092"))
     p.add_argument("--topic", default="sse-topic")
-    p.add_argument("--publish", metavar="FOLDER", help="publish the captured feed text of a folder to the topic")
+    p.add_argument("--publish", metavar="FOLDER", help="publish the captured feed text of a folder, to the topic or --feed-path")
     p.add_argument("--feed-path", help="read feed records from files instead of Kafka")
     p.add_argument("--from-archive", help="read decoded events from the capture's archive folder")
     p.add_argument("--max-offsets-per-trigger", type=int)
@@ -54,16 +57,31 @@ def selected(args: argparse.Namespace) -> list[str]:
     return [name for name in feed_jobs.JOBS if getattr(args, name)]
 
 
+def start_publishing(args: argparse.Namespace, spark: SparkSession) -> StreamingQuery:
+    """Publish captured feed text to the topic, or as files where the jobs read files."""
+    records = capture_records(read_captures(spark, args.publish, stream=True), args.topic)
+    checkpoint = f"{args.output}/_checkpoints/publish"
+    if args.feed_path:
+        return start_files(records.select("key", "value", "topic"), args.feed_path, checkpoint, "parquet")
+    return publish_stream_to_kafka(records, args.kafka_servers, checkpoint, args.topic)
+
+
+def live_events(args: argparse.Namespace, spark: SparkSession) -> DataFrame:
+    """The stream of decoded events that the jobs read."""
+    if args.from_archive:
+        return folder_stream(spark, args.from_archive, EVENT_SCHEMA, fmt="json")
+    if args.feed_path:
+        return decode_records(FileFeed(args.feed_path).read_stream(spark))
+    limits = {"max_offsets_per_trigger": args.max_offsets_per_trigger, "min_partitions": args.min_partitions}
+    return decode_records(KafkaFeed(args.kafka_servers, args.topic, **limits).read_stream(spark))
+
+
 def run(argv: list[str] | None = None, spark: SparkSession | None = None):
     args = parser().parse_args(argv)
     jobs = selected(args)
     if not jobs and not args.publish:
         parser().error("choose at least one job")
     spark = spark or SparkSession.builder.appName("changeflow").getOrCreate()
-    if args.publish:
-        records = capture_records(read_captures(spark, args.publish, stream=True), args.topic)
-        checkpoint = f"{args.output}/_checkpoints/publish"
-        return await_all({"publish": publish_stream_to_kafka(records, args.kafka_servers, checkpoint, args.topic)}, args.limit)
     if args.test:
         events = analysis_columns(read_json_inferred(spark, args.test))
         results = {}
@@ -71,21 +89,15 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None):
             spec = feed_jobs.JOBS[name]
             results[name] = events if spec.build is None else spec.build(events)
         return results
-    if args.from_archive:
-        events = folder_stream(spark, args.from_archive, EVENT_SCHEMA, fmt="json")
-        return feed_jobs.run_jobs(events, jobs, args.output, seconds=args.limit)
-    source = (
-        FileFeed(args.feed_path)
-        if args.feed_path
-        else KafkaFeed(
-            args.kafka_servers,
-            args.topic,
-            max_offsets_per_trigger=args.max_offsets_per_trigger,
-            min_partitions=args.min_partitions,
-        )
-    )
-    events = decode_records(source.read_stream(spark))
-    return feed_jobs.run_jobs(events, jobs, args.output, seconds=args.limit)
+    publishing = {"publish": start_publishing(args, spark)} if args.publish else {}
+    try:
+        started = feed_jobs.start_jobs(live_events(args, spark), jobs, args.output) if jobs else {}
+    except Exception:
+        for query in publishing.values():
+            query.stop()
+        raise
+    await_all(publishing | started, args.limit)
+    return publishing | started
 
 
 def main() -> None:

@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -194,6 +195,25 @@ def read_result(spark: SparkSession, job: str | FeedJob, output_root: str) -> Da
     return df
 
 
+def read_results(spark: SparkSession, jobs: Iterable[str], output_root: str) -> DataFrame:
+    """The current results of several jobs in one table: job, window_start, name and value.
+
+    ``name`` is the server, type or user that a row counts; the archive gives
+    one row, ``capture_all``, with its number of events.
+    """
+    parts = []
+    for job in jobs:
+        spec, result = JOBS[job], read_result(spark, job, output_root)
+        if spec.sink == "files":
+            result = result.agg(F.count(F.lit(1)).alias(result.columns[-1]))
+        keys = {spec.schema[key].dataType: F.col(key) for key in spec.keys}
+        window, name = (keys.get(kind, F.lit(None).cast(kind)) for kind in (TS, T.StringType()))
+        value = F.col(result.columns[-1]).cast("double")
+        label = "capture_all" if spec.sink == "files" else job
+        parts.append(result.select(F.lit(label).alias("job"), window.alias("window_start"), name.alias("name"), value.alias("value")))
+    return reduce(DataFrame.union, parts)
+
+
 def run_job_to_end(
     spark: SparkSession,
     events: DataFrame,

@@ -101,3 +101,25 @@ def test_inferred_read_with_repeated_keys_and_other_case(spark, tmp_path):
     assert sorted(rows.columns) == ["_corrupt_record", "extra", "id", "length", "user"]
     found = sorted((r.user or "", r.id or 0, r.extra or 0, r._corrupt_record or "") for r in rows.collect())
     assert found == [("", 0, 0, '{"id":'), ("", 2, 1.5, ""), ("a", 0, 0, ""), ("c", 3, 0, "")]
+
+
+def test_captured_feed_run(spark, tables_dir, same):
+    from changeflow.plans.capture import CAPTURED_FEED_RUN_SQL, captured_feed_run_job
+
+    same(captured_feed_run_job(spark, tables_dir), CAPTURED_FEED_RUN_SQL, tables_dir)
+
+
+def test_one_command_publishes_archives_and_counts(spark, tmp_path):
+    from changeflow import cli
+    from changeflow.streaming import feed_jobs
+
+    # Captured feed text made up for the test: two events and a comment.
+    folder = tmp_path / "captures" / "connection_id=1"
+    folder.mkdir(parents=True)
+    event = json.dumps({"id": 1, "type": "edit", "server_name": "s"})
+    (folder / "part-1.txt").write_text(f"data: {event}\n\n:ok\n\nevent: message\ndata: {event}\n\n")
+    out, feed = str(tmp_path / "out"), str(tmp_path / "feed")
+    queries = cli.run(["--publish", str(tmp_path / "captures"), "--feed-path", feed, "-a", "-s", "--output", out, "--limit", "25"], spark)
+    assert set(queries) == {"publish", "archive", "server_counts"}
+    found = feed_jobs.read_results(spark, ["archive", "server_counts"], out).collect()
+    assert sorted(map(tuple, found)) == [("capture_all", None, None, 2.0), ("server_counts", None, "s", 2.0)]
