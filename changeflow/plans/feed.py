@@ -7,6 +7,8 @@ The feed export has the Kafka record schema, so these jobs run unchanged over
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -60,22 +62,27 @@ def event_decode(records: DataFrame) -> DataFrame:
     )
 
 
-def decode_or_quarantine(records: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+def decode_or_quarantine(
+    records: DataFrame, path: str, keep: Sequence[str] = POSITION_COLUMNS, need_id: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Write feed records to ``path`` once: as events, or with the reason why they are none.
 
-    Returns the decoded events with their position in the topic, and the
-    quarantined records (partition, offset, reason, raw).
+    Returns the decoded events and the quarantined records (reason, raw), both
+    with the record columns in ``keep``. With ``need_id``, an event without a
+    ``meta.id`` is quarantined too.
     """
-    data = F.col("env.data")
+    data, event = F.col("env.data"), dict(zip(EVENT_COLUMNS, event_columns(F.col("ev"))))
     reason = (
         F.when(F.col("value").isNull(), "null_value")
         .when(F.col("env").isNull(), "bad_envelope")
         .when(data.isNull(), "no_data")
         .when(F.col("ev").isNull(), "bad_event")
     )
-    tagged = parse_records(records, [*POSITION_COLUMNS, "value"]).select(
-        *POSITION_COLUMNS,
-        *event_columns(F.col("ev")),
+    if need_id:
+        reason = reason.when(event["meta"]["id"].isNull(), "no_event_id")
+    tagged = parse_records(records, [*keep, "value"]).select(
+        *keep,
+        *event.values(),
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("value")).alias("raw"),
         reason.isNotNull().alias("quarantined"),
@@ -84,8 +91,8 @@ def decode_or_quarantine(records: DataFrame, path: str) -> tuple[DataFrame, Data
     # The schema is given, as a folder without records of one kind has no part for it.
     written = records.sparkSession.read.schema(tagged.schema).parquet(path)
     return (
-        written.where("NOT quarantined").select(*POSITION_COLUMNS, *EVENT_COLUMNS),
-        written.where("quarantined").select(*POSITION_COLUMNS, "reason", "raw"),
+        written.where("NOT quarantined").select(*keep, *EVENT_COLUMNS),
+        written.where("quarantined").select(*keep, "reason", "raw"),
     )
 
 
@@ -303,6 +310,7 @@ FROM ev WHERE type = 'log' GROUP BY server_name, log_type, log_action
 DECODED_EVENTS_SQL = _DECODED + f"""
 , events AS (
   SELECT "partition", "offset", "timestamp" AS record_time, {_str('d', '$.title')} AS title,
+         {_str('d', '$.meta.id')} AS meta_id,
          {_str('d', '$.log_type')} AS log_type, {_str('d', '$.log_action')} AS log_action,
          {_str('d', '$.server_name')} AS server_name, {_str('d', '$.type')} AS type,
          {_str('d', '$.user')} AS "user", {_bool('d', '$.bot')} AS bot, {_long('d', '$.timestamp')} AS "timestamp",
