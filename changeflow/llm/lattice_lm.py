@@ -1,14 +1,14 @@
-"""Probability of whole texts under a unigram model that sums over all spellings of a word.
-
-A word can be cut into vocabulary pieces in many ways. Each piece has a score
-(its log probability), and a forward recursion over the lattice of pieces adds
-up all cuts of the word in log space, so a word never seen before is still
-likely if its parts are common. Seen words are discounted in favour of that
-spelling model (absolute discounting), which keeps the whole a probability
-distribution. Documents come in groups that use words differently, such as
-languages; a text's probability is the sum over all groups it may belong to.
-The piece list comes with an existing tokenizer; all counts are gathered from
-the training documents.
+"""Probability of whole texts under a unigram model that sums over all ways to cut a word into pieces.
+
+The pieces come with an existing tokenizer, whose order of merges gives each its
+first score. Forward-backward passes over the training words then turn the
+scores into log probabilities. Every word of the training documents is one
+more piece, so the vocabulary grows with the corpus. A forward recursion over
+the lattice of pieces adds up all cuts of a word in log space: a word never
+seen before is likely if its parts are common. Discounts on the counts of whole words
+pay for the other cuts, which keeps the whole a probability distribution.
+Documents come in groups that use words differently, such as languages; a
+text's probability is the sum over all groups it may belong to.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import math
 import os
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import accumulate
+from itertools import accumulate, pairwise
 from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
@@ -26,7 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changeflow.llm.texts import chunks, map_texts, saved, strings, sums, words
+from changeflow.llm.texts import chunks, map_texts, saved, small_batches, strings, sums, words
 from changeflow.sources.tables import read_table
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -37,39 +37,142 @@ END = ""
 #: The commonest words, a few MB, go to every task; only rarer ones are joined by a shuffle.
 COMMON_WORDS = 200_000
 
-#: The largest groups have word counts of their own; the rest, and texts without a group, share one.
-GROUPS = 15
-
 #: Pieces that the training words do not use count as this often.
 UNSEEN_PIECE = 0.5
 
+#: Forward-backward passes over the training words; further ones change held-out scores by less than a hundredth.
+PASSES = 3
+
+#: Characters of words whose lattices a task holds at once.
+LATTICE_BYTES = 1 << 18
+
+SPACE = ord(" ")
+
 LOG10 = math.log(10)
 
 
 @dataclass
-class Spelling:
-    """Log scores of pieces at the start of a word and further on, and of ending the word."""
+class Vocabulary:
+    """Pieces as a tree of characters: ``moves`` holds node and character of each branch, in order, and ``nodes`` its end.
 
-    first: dict[str, float]
-    inner: dict[str, float]
-    stop: float
+    ``pieces`` tells which piece ends at a node, or -1. A piece that begins a
+    word has a space in front, as every word in a lattice has.
+    """
+
+    moves: np.ndarray
+    nodes: np.ndarray
+    pieces: np.ndarray
+    begins_word: np.ndarray
+
+    @classmethod
+    def of(cls, pieces: list[str]) -> Vocabulary:
+        branches: dict[int, int] = {}
+        ends = {}
+        for number, piece in enumerate(pieces):
+            node = 0
+            for character in piece:
+                node = branches.setdefault(node << 21 | ord(character), len(branches) + 1)
+            ends[node] = number
+        moves = np.array(sorted(branches), np.int64)
+        nodes = np.array([branches[m] for m in moves.tolist()], np.int64)
+        found = np.array([ends.get(node, -1) for node in range(len(branches) + 1)], np.int64)
+        return cls(moves, nodes, found, np.array([p.startswith(" ") for p in pieces]))
+
+    def occurrences(self, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(start, length, piece) of every piece at every place of a text."""
+        start, node, length, found = np.arange(len(codes)), np.zeros(len(codes), np.int64), 0, []
+        while len(start):
+            move = node << 21 | codes[start + length]
+            place = np.minimum(np.searchsorted(self.moves, move), len(self.moves) - 1)
+            goes_on = self.moves[place] == move
+            start, node, length = start[goes_on], self.nodes[place[goes_on]], length + 1
+            piece = self.pieces[node]
+            ends = piece >= 0
+            found.append((start[ends], np.full(ends.sum(), length), piece[ends]))
+            inside = start + length < len(codes)
+            start, node = start[inside], node[inside]
+        return tuple(map(np.concatenate, zip(*found)))
+
+
+@dataclass
+class Scores:
+    """Log probabilities: of each piece, among those that begin a word or those further on; of a byte; of a word's end."""
+
+    pieces: np.ndarray
     byte: float
-    longest: int
-
-    def log_probability(self, word: str) -> float:
-        """Natural log of the summed probability of all ways to spell ``word``."""
-        first, inner = self.first.get, self.inner.get
-        reached = [first("", -math.inf)]
-        for end in range(1, len(word) + 1):
-            ways = [s] if end <= self.longest and (s := first(word[:end])) is not None else []
-            for start in range(max(0, end - self.longest), end):
-                if (s := inner(word[start:end])) is not None:
-                    ways.append(reached[start] + s)
-            if word[end - 1] not in self.inner:
-                ways.append(reached[end - 1] + self.byte * len(word[end - 1].encode()))
-            top = max(ways)
-            reached.append(top + math.log(sum([math.exp(w - top) for w in ways])) if len(ways) > 1 else top)
-        return reached[-1] + self.stop
+    stop: float
+
+    @classmethod
+    def of(cls, vocabulary: Vocabulary, used: np.ndarray, in_bytes: float, ends: float) -> Scores:
+        """Scores in proportion to how often each piece, all bytes and the end are used."""
+        used, in_bytes = used + UNSEEN_PIECE, in_bytes + 256 * UNSEEN_PIECE
+        further = used[~vocabulary.begins_word].sum() + in_bytes + ends + UNSEEN_PIECE
+        total = np.where(vocabulary.begins_word, used[vocabulary.begins_word].sum(), further)
+        return cls(np.log(used / total), math.log(in_bytes / 256 / further), math.log((ends + UNSEEN_PIECE) / further))
+
+
+class Lattice:
+    """All ways to cut each of some words into pieces.
+
+    A word has a node before its space, one before each character and one at
+    its end; a piece leads from one node to a later one. A character that is
+    no piece is spelled in bytes.
+    """
+
+    def __init__(self, vocabulary: Vocabulary, words: list[str]) -> None:
+        codes = np.frombuffer("".join([" " + w for w in words]).encode("utf-32-le"), np.uint32).astype(np.int64)
+        start, length, piece = vocabulary.occurrences(codes)
+        known = codes == SPACE
+        known[start[(length == 1)]] = True
+        unknown = np.flatnonzero(~known)
+        in_bytes = 1 + sum((codes[unknown] >= least).astype(np.int64) for least in (0x80, 0x800, 0x10000))
+        start = np.concatenate([start, unknown])
+        word = (np.cumsum(codes == SPACE) - 1)[start]
+        self.piece = piece
+        self.bytes = in_bytes
+        self.source = start + word
+        self.target = self.source + np.concatenate([length, np.ones(len(unknown), np.int64)])
+        self.size = len(codes) + len(words)
+        self.first = np.flatnonzero(codes == SPACE) + np.arange(len(words))
+        self.last = np.append(self.first[1:], self.size) - 1
+        self.word = word
+
+    def weights(self, scores: Scores) -> np.ndarray:
+        return np.concatenate([scores.pieces[self.piece], scores.byte * self.bytes])
+
+    def forward(self, weights: np.ndarray) -> np.ndarray:
+        """Log of the summed probability of all ways from a word's start to each node."""
+        return self._reach(self.first, self.source, self.target, self.target - self.first[self.word], weights)
+
+    def backward(self, weights: np.ndarray) -> np.ndarray:
+        """The same from each node to the word's end."""
+        return self._reach(self.last, self.target, self.source, self.last[self.word] - self.source, weights)
+
+    def _reach(self, roots, source, target, distance, weights) -> np.ndarray:
+        # Nodes at the same distance from their roots are settled together, for all words at once.
+        reached = np.full(self.size, -np.inf)
+        reached[roots] = 0.0
+        order = np.lexsort((target, distance))
+        source, target, distance, weights = source[order], target[order], distance[order], weights[order]
+        groups = np.flatnonzero(np.diff(target, prepend=-1))
+        steps = np.flatnonzero(np.diff(distance[groups], prepend=0))
+        limits = np.append(groups, len(target))
+        for i, j in pairwise([*steps.tolist(), len(groups)]):
+            a, b = limits[i], limits[j]
+            reached[target[groups[i:j]]] = np.logaddexp.reduceat(reached[source[a:b]] + weights[a:b], groups[i:j] - a)
+        return reached
+
+    def log_probabilities(self, scores: Scores) -> np.ndarray:
+        """Natural log of each word's probability, over all its cuts."""
+        return self.forward(self.weights(scores))[self.last] + scores.stop
+
+    def expected_use(self, scores: Scores) -> tuple[np.ndarray, float]:
+        """How often each piece, and all bytes, are used by the words' cuts, each cut counted by its probability."""
+        weights = self.weights(scores)
+        there, on = self.forward(weights), self.backward(weights)
+        share = np.exp(there[self.source] + weights + on[self.target] - there[self.last][self.word])
+        n = len(self.piece)
+        return np.bincount(self.piece, share[:n], len(scores.pieces)), float(share[n:] @ self.bytes)
 
 
 def word_counts(docs: DataFrame, groups: int) -> DataFrame:
@@ -100,60 +203,54 @@ def word_counts(docs: DataFrame, groups: int) -> DataFrame:
     return counted.groupBy("word").agg(*(F.sum(n).alias(n) for n in names[1:]))
 
 
-def learn_spelling(counts: DataFrame, model: bytes) -> Spelling:
-    """Score the pieces of a sentencepiece model by their use in the training words.
-
-    Each distinct word counts once: the scores are for words not seen before,
-    which resemble rare words more than common ones.
-    Every task sends at most one number a piece and position; their sums, two
-    for each vocabulary entry, come to the driver.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from sentencepiece import SentencePieceProcessor
-
-        encoder = SentencePieceProcessor(model_proto=model)
-        used = np.zeros((2, encoder.get_piece_size()), np.int64)
-        for batch in batches:
-            ids = pa.array(encoder.encode(strings(batch.column(0)), num_threads=1), pa.list_(pa.int32()))
-            flat, starts = ids.values.to_numpy(), ids.offsets.to_numpy()
-            later = np.ones(len(flat), np.int64)
-            later[starts[:-1]] = 0
-            np.add.at(used, (later, flat), 1)
-        position, piece = np.nonzero(used)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(position), pa.array(piece), pa.array(used[position, piece])], names=["position", "piece", "n"]
-        )
-
+def read_vocabulary(model: bytes) -> tuple[Vocabulary, np.ndarray]:
+    """The text pieces of a sentencepiece model, and the scores that it gives them."""
     from sentencepiece import SentencePieceProcessor
 
     encoder = SentencePieceProcessor(model_proto=model)
-    seen = counts.where((F.col("n") > 0) & (F.col("word") != END))
-    used = seen.select("word").mapInArrow(run, "position long, piece long, n long")
-    totals = {(r.position, r.piece): r.n for r in used.groupBy("position", "piece").agg(F.sum("n").alias("n")).collect()}
-
-    first, inner, in_bytes = {}, {}, UNSEEN_PIECE * 256
-    for i in range(encoder.get_piece_size()):
-        piece = encoder.id_to_piece(i)
-        if encoder.is_byte(i):
-            in_bytes += totals.get((0, i), 0) + totals.get((1, i), 0)
-        elif not encoder.is_control(i) and not encoder.is_unknown(i):
-            if piece.startswith("▁"):
-                first[piece[1:]] = totals.get((0, i), 0) + UNSEEN_PIECE
-            if "▁" not in piece:
-                inner[piece] = totals.get((1, i), 0) + UNSEEN_PIECE
-    ends = sum(n for (position, _), n in totals.items() if position == 0) + UNSEEN_PIECE
-    start_total, inner_total = math.log(sum(first.values())), math.log(sum(inner.values()) + in_bytes + ends)
-    return Spelling(
-        {p: math.log(n) - start_total for p, n in first.items()},
-        {p: math.log(n) - inner_total for p, n in inner.items()},
-        math.log(ends) - inner_total,
-        math.log(in_bytes / 256) - inner_total,
-        max(map(len, [*first, *inner])),
-    )
+    special = {i for i in range(encoder.get_piece_size()) if encoder.is_byte(i) or encoder.is_control(i) or encoder.is_unknown(i)}
+    pieces = {i: encoder.id_to_piece(i) for i in range(encoder.get_piece_size()) if i not in special}
+    # Words hold no spaces, so a piece has one in front at most.
+    pieces = {i: piece.replace("▁", " ") for i, piece in pieces.items() if "▁" not in piece[1:]}
+    return Vocabulary.of([*pieces.values()]), np.array([encoder.get_score(i) for i in pieces])
+
 
+def learn_scores(counts: DataFrame, vocabulary: Vocabulary, scores: np.ndarray, passes: int = PASSES) -> Scores:
+    """Log probabilities of the pieces, learned from the training words by forward-backward passes.
 
-def score_words(counts: DataFrame, spelling: Spelling, groups: int) -> tuple[DataFrame, int, list[float]]:
+    ``scores`` are negative ranks; the first pass takes a piece's frequency to
+    fall with its rank. Each distinct word counts once: the pieces are for
+    words not seen before, which resemble rare words more than common ones.
+    In each pass a task sends at most one number a piece; their sums, one for
+    each vocabulary entry, come to the driver.
+    """
+    seen = counts.where((F.col("n") > 0) & (F.col("word") != END)).select("word")
+    n_words = seen.count()
+    guess = 1 / (scores.max() - scores + 10)
+    learned = Scores.of(vocabulary, guess / guess.sum() * n_words, 0, n_words / 4)
+
+    def expect(learned: Scores):
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            used = np.zeros(len(learned.pieces) + 1)
+            for batch in chunks(batches, 0, LATTICE_BYTES):
+                pieces, in_bytes = Lattice(vocabulary, strings(batch.column(0))).expected_use(learned)
+                used += np.append(pieces, in_bytes)
+            piece = np.flatnonzero(used)
+            yield pa.RecordBatch.from_arrays([pa.array(piece), pa.array(used[piece])], names=["piece", "used"])
+
+        return run
+
+    for _ in range(passes if n_words else 0):
+        found = seen.mapInArrow(expect(learned), "piece long, used double").groupBy("piece").agg(F.sum("used").alias("used")).toArrow()
+        used = np.zeros(len(scores) + 1)
+        used[found.column("piece").to_numpy()] = found.column("used").to_numpy()
+        learned = Scores.of(vocabulary, used[:-1], used[-1], n_words)
+    return learned
+
+
+def score_words(
+    counts: DataFrame, vocabulary: Vocabulary, learned: Scores, groups: int
+) -> tuple[DataFrame, int, list[float]]:
     """(word, known, base, s0, s1, ...) in log10 for every word and END; the training tokens; each group's share.
 
     ``base`` is the add-one estimate from counts alone, ``s0`` the score in group 0.
@@ -171,16 +268,16 @@ def score_words(counts: DataFrame, spelling: Spelling, groups: int) -> tuple[Dat
     tokens = int(total[0] + ends[0])
     distinct = types[0] + (ends[0] > 0)
     discount = (row["once"] + 1) / (row["once"] + 2 * row["twice"] + 2)
-    # What seen words give up goes to the model one step more general: all groups, then spelling.
+    # What whole words give up goes to the same word in all groups, then to its other cuts.
     given_up = np.where(total > 0, discount * types / np.maximum(total, 1), 1.0)
     end = (ends + 1) / (total + ends + 2)
     names = ["word", "known", "base", *(f"s{g}" for g in range(groups))]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in chunks(batches, 0, LATTICE_BYTES):
             n = [c.to_numpy() for c in batch.columns[1:]]
             own = [np.maximum(x - discount, 0) / max(t, 1) for x, t in zip(n, total)]
-            logs = np.array([spelling.log_probability(w) if w else 0.0 for w in strings(batch.column(0))])
+            logs = Lattice(vocabulary, strings(batch.column(0))).log_probabilities(learned)
             is_end = pc.equal(batch.column(0), END).to_numpy(zero_copy_only=False)
             with np.errstate(divide="ignore"):
                 general = np.logaddexp(np.log(own[0]), logs + math.log(given_up[0]))
@@ -248,12 +345,16 @@ def train_and_score(
     id_col: str = "doc_id",
     text_col: str = "text",
     group_col: str = "lang",
+    max_groups: int = 15,
 ) -> DataFrame:
     """(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score) of each whole text.
 
     The model learns from the documents that are not held out. A text's own
     group is not used for its score. NULL and empty texts consist of their end alone.
+    The ``max_groups`` largest groups have word counts of their own; all others,
+    and texts without a group, share one set.
     """
+    small_batches(docs.sparkSession)
     docs = docs.select(
         F.col(id_col).alias("doc_id"),
         # Letters A-Z only; other capitals stay.
@@ -262,13 +363,14 @@ def train_and_score(
         F.col(group_col).cast("string").alias("part"),
     )
     sizes = docs.where(~F.col("held_out") & F.col("part").isNotNull()).groupBy("part").count()
-    largest = [r.part for r in sizes.orderBy(F.desc("count"), "part").limit(GROUPS).collect()]
+    largest = [r.part for r in sizes.orderBy(F.desc("count"), "part").limit(max_groups).collect()]
     places = F.array(*map(F.lit, largest)).cast("array<string>")
     docs = docs.withColumn("part", F.coalesce(F.array_position(places, F.col("part")), F.lit(0)))
     groups = len(largest) + 1
 
     counts = saved(word_counts(docs, groups))
-    scored, tokens, shares = score_words(counts, learn_spelling(counts, model), groups)
+    vocabulary, ranks = read_vocabulary(model)
+    scored, tokens, shares = score_words(counts, vocabulary, learn_scores(counts, vocabulary, ranks), groups)
     scored = saved(scored)
     common = commonest(scored).toArrow()
     summed = sum_scores(docs, scored, common)

@@ -3,6 +3,7 @@
 import math
 import re
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from changeflow.llm import credentials, host_quality, lattice_lm, license_scan, pseudonyms
@@ -126,12 +127,57 @@ def test_every_notice_names_its_licence_and_near_misses_none(documents):
     assert found == {i: [(notices[i][0], 1.0)] if i < len(notices) else [] for i in range(len(texts))}
 
 
-def test_spelling_sums_over_all_cuts():
-    first, inner = {"": 0.2, "a": 0.5, "ab": 0.3}, {"a": 0.1, "b": 0.3, "ab": 0.2}
-    logs = [{k: math.log(v) for k, v in scores.items()} for scores in (first, inner)]
-    spelling = lattice_lm.Spelling(*logs, stop=math.log(0.4), byte=math.log(1e-4), longest=2)
-    ways = 0.3 + 0.5 * 0.3 + 0.2 * (0.2 + 0.1 * 0.3)
-    assert math.isclose(math.exp(spelling.log_probability("ab")), ways * 0.4)
+PIECES = [" ", " a", " ab", "a", "b", "ab", "ba", "aba"]
+MADE_UP_WORDS = ["ab", "", "abab", "b", "aébab", "ba" * 40, "a\u2581b", "\U0001f600"]
+
+
+def all_cuts(word):
+    """Every way to cut a word with its space into PIECES, or bytes (None) for other characters."""
+    if not word:
+        yield []
+    for piece in PIECES:
+        if word.startswith(piece):
+            yield from ([piece, *rest] for rest in all_cuts(word[len(piece) :]))
+    if word and word[0] not in PIECES:
+        yield from ([*[None] * len(word[0].encode()), *rest] for rest in all_cuts(word[1:]))
+
+
+def test_word_probabilities_and_expected_use_sum_over_all_cuts():
+    vocabulary = lattice_lm.Vocabulary.of(PIECES)
+    scores = lattice_lm.Scores.of(vocabulary, np.arange(1.0, 9.0), 2.0, 5.0)
+    by_piece = {**dict(zip(PIECES, scores.pieces)), None: scores.byte}
+    for begins in (True, False):
+        rest = 0 if begins else 256 * math.exp(scores.byte) + math.exp(scores.stop)
+        assert math.isclose(np.exp(scores.pieces[vocabulary.begins_word == begins]).sum() + rest, 1)
+    short = [w for w in MADE_UP_WORDS if len(w) < 10]
+    want, used = [], dict.fromkeys(by_piece, 0.0)
+    for word in short:
+        cuts = [(cut, math.exp(sum(by_piece[p] for p in cut) + scores.stop)) for cut in all_cuts(" " + word)]
+        want.append(sum(chance for _, chance in cuts))
+        for cut, chance in cuts:
+            for piece in cut:
+                used[piece] += chance / want[-1]
+    lattice = lattice_lm.Lattice(vocabulary, short)
+    assert np.allclose(np.exp(lattice.log_probabilities(scores)), want, rtol=1e-9)
+    pieces, in_bytes = lattice.expected_use(scores)
+    assert np.allclose([*pieces, in_bytes], [*used.values()])
+    # The other words in a batch make no difference.
+    together = lattice_lm.Lattice(vocabulary, MADE_UP_WORDS).log_probabilities(scores)
+    alone = [lattice_lm.Lattice(vocabulary, [w]).log_probabilities(scores)[0] for w in MADE_UP_WORDS]
+    assert np.allclose(together, alone) and np.isfinite(together).all()
+
+
+def test_each_pass_makes_the_training_words_likelier(spark):
+    vocabulary = lattice_lm.Vocabulary.of(PIECES)
+    made_up = ["ab", "abab", "ababab", "abba", "bab"]
+    counts = spark.createDataFrame([(w, 1) for w in [*made_up, lattice_lm.END]] + [("aaaa", 0)], "word string, n long")
+    ranks = -np.arange(1.0, 9.0)
+    totals = [
+        lattice_lm.Lattice(vocabulary, made_up).log_probabilities(lattice_lm.learn_scores(counts, vocabulary, ranks, n)).sum()
+        for n in (0, 1, 4)
+    ]
+    assert totals == sorted(totals) and totals[2] > totals[0]
+    assert np.isfinite(lattice_lm.learn_scores(counts.limit(0), vocabulary, ranks).pieces).all()
 
 
 def test_text_scores(spark, tokenizer_dir):
