@@ -1,14 +1,18 @@
-"""Custom stateful stream operators built on ``applyInPandasWithState``.
+"""Stateful stream operators that emit each key once.
 
-Both keep one small state row per key and emit each key once, in append
-mode. Before the shuffle by key, each Arrow batch of the input is reduced to the
-first row of each key (``first_rows``), so the task of a busy key receives one row for
-thousands. Each group's rows then reach the function as a series of Arrow
-batches, reduced one at a time; rate limits on the source
-(``maxOffsetsPerTrigger``) bound a micro-batch.
+Both keep one small state row per key, in append mode. Before the shuffle by
+key, each Arrow batch of the input is reduced to the first row of each key
+(``first_rows``), so the task of a busy key receives one row for thousands.
+Rate limits on the source (``maxOffsetsPerTrigger``) bound a micro-batch.
 
-The group functions run in Python workers. They are shipped by value, so the
-executors need pandas but not this package installed.
+Users, of whom many return, have their state in ``applyInPandasWithState``.
+Events are nearly all different, so one Python call for each would take most of
+the time: they are reduced many keys at a time (``first_rows_of_batch``), and
+Spark's own de-duplication keeps their state. Where the keys of a bound exceed
+the executors' memory, the session can name the RocksDB state store.
+
+The functions run in Python workers. They are shipped by value, so the
+executors need pandas and pyarrow but not this package installed.
 """
 
 from __future__ import annotations
@@ -38,18 +42,37 @@ FIRST_SEEN_SCHEMA = T.StructType(
 _EMITTED_STATE = T.StructType([T.StructField("emitted", T.BooleanType())])
 
 
+def _first_of_keys(rows: pa.RecordBatch | pa.Table, key: str, order: list[str]) -> pa.RecordBatch | pa.Table:
+    """The first row of each ``key`` by ``order``, NULLs last."""
+    ordered = rows.take(pc.sort_indices(rows, sort_keys=[(name, "ascending") for name in order]))
+    places = pa.table({"key": ordered[key], "place": pa.array(range(len(ordered)), pa.int64())})
+    return ordered.take(places.group_by("key").aggregate([("place", "min")])["place_min"].combine_chunks())
+
+
 def first_rows(rows: DataFrame, key: str, order: list[str]) -> DataFrame:
     """Rows reduced within each Arrow batch to the first of each ``key`` by ``order``, NULLs last."""
 
     def reduce(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ordered = batch.take(pc.sort_indices(batch, sort_keys=[(name, "ascending") for name in order]))
-            places = pa.table({"key": ordered[key], "place": pa.array(range(len(ordered)), pa.int64())})
-            yield ordered.take(places.group_by("key").aggregate([("place", "min")])["place_min"].combine_chunks())
+            yield _first_of_keys(batch, key, order)
 
     return rows.mapInArrow(reduce, rows.schema)
 
 
+def first_rows_of_batch(rows: DataFrame, key: str, order: list[str], groups: int = 1024) -> DataFrame:
+    """The first row of each ``key`` by ``order`` in the whole micro-batch (or table), NULLs last.
+
+    Keys are spread by hash over ``groups``, each reduced in one call. A group
+    must fit a Python worker: about a thousandth of the different keys.
+    """
+
+    def reduce(group: pa.Table) -> pa.Table:
+        return _first_of_keys(group, key, order)
+
+    group = F.pmod(F.xxhash64(key), F.lit(groups))
+    return first_rows(rows, key, order).groupBy(group).applyInArrow(reduce, rows.schema)
+
+
 def _smallest(pdfs: Iterator[pd.DataFrame], order: list[str]) -> pd.DataFrame | None:
     best = None
     for pdf in pdfs:
@@ -113,42 +136,7 @@ DEDUP_SCHEMA = T.StructType(
 )
 
 
-def _make_dedup(bound_ms: int):
-    def _dedup(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            for _ in pdfs:
-                pass
-            return
-        if state.exists:
-            for _ in pdfs:
-                pass
-            return
-        best = _smallest(pdfs, ["record_us", "partition", "offset"])
-        if best is None:
-            return
-        first_ms = int(best["record_ms"].iloc[0])
-        state.update((True,))
-        state.setTimeoutTimestamp(max(first_ms + bound_ms, state.getCurrentWatermarkMs() + 1))
-
-        def opt_int(v):
-            return None if pd.isna(v) else int(v)
-
-        yield pd.DataFrame(
-            {
-                "meta_id": [key[0]],
-                "partition": [opt_int(best["partition"].iloc[0])],
-                "offset": [opt_int(best["offset"].iloc[0])],
-                "id": [opt_int(best["id"].iloc[0])],
-                "server_name": [best["server_name"].iloc[0]],
-                "timestamp": [opt_int(best["timestamp"].iloc[0])],
-            }
-        )
-
-    return _dedup
-
-
-def dedup_deliveries(decoded: DataFrame, bound: str = "10 minutes", bound_ms: int = 600_000) -> DataFrame:
+def dedup_deliveries(decoded: DataFrame, bound: str = "10 minutes") -> DataFrame:
     """Drop repeated deliveries of an event, keeping its first record.
 
     ``decoded`` holds ``record_time`` (the feed record's timestamp), its
@@ -160,18 +148,15 @@ def dedup_deliveries(decoded: DataFrame, bound: str = "10 minutes", bound_ms: in
     """
     rows = decoded.where(F.col("meta.id").isNotNull()).select(
         F.col("meta.id").alias("meta_id"),
-        "record_time",
-        # Numbers, as pandas would shift the time into the session's zone.
+        # A number, as a time would come back from Arrow in another zone than the session's.
         F.unix_micros("record_time").alias("record_us"),
-        F.unix_millis("record_time").alias("record_ms"),
         "partition",
         "offset",
         "id",
         "server_name",
         "timestamp",
     )
+    first = first_rows_of_batch(rows, "meta_id", ["record_us", "partition", "offset"])
     # The watermark follows the reduction, whose output has no event-time mark.
-    rows = first_rows(rows, "meta_id", ["record_us", "partition", "offset"]).withWatermark("record_time", bound)
-    return rows.groupBy("meta_id").applyInPandasWithState(
-        _make_dedup(bound_ms), DEDUP_SCHEMA, _EMITTED_STATE, "append", GroupStateTimeout.EventTimeTimeout
-    )
+    timed = first.withColumn("record_time", F.timestamp_micros("record_us")).withWatermark("record_time", bound)
+    return timed.dropDuplicatesWithinWatermark(["meta_id"]).select(*DEDUP_SCHEMA.names)

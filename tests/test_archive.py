@@ -54,3 +54,47 @@ def test_first_rows_reduce_each_batch_to_one_row_a_key(spark):
     found = first_rows(table, "key", ["time", "name"]).collect()
     assert sorted(r.n for r in found) == [1, 4, 6]
     assert first_rows(table.limit(0), "key", ["time"]).collect() == []
+
+
+def test_dedup_deliveries_keeps_first_records_without_a_python_call_per_event(spark, tmp_path):
+    import os
+
+    from changeflow.streaming import runner
+    from changeflow.streaming.stateful import DEDUP_SCHEMA, dedup_deliveries
+
+    fields = "partition int, offset long, id long, server_name string, timestamp long"
+
+    def record(meta_id, second, partition, offset, server="a.example"):
+        return (meta_id, second, partition, offset, None if meta_id == "e1" else offset, server, second)
+
+    # Deliveries made up for the test: e0 to e2999 once each, some of them again.
+    first = [record(f"e{i}", 100, 1, i) for i in range(3000)]
+    first += [record("e5", 99, 3, 9000), record("e6", 100, 0, 9001), record("e7", 100, 1, 0, None)]
+    first += [record("e8", 101, 0, 1), record(None, 100, 2, 7), record(None, 100, 2, 8)]
+    second = [record("e5", 98, 0, 0), record("e9", 130, 0, 1), record("new", 131, 0, 3), record("new", 131, 0, 2)]
+    for n, rows in enumerate([first, second]):
+        table = spark.createDataFrame(rows, f"meta_id string, second long, {fields}").select(
+            F.struct(F.col("meta_id").alias("id")).alias("meta"),
+            F.timestamp_seconds("second").alias("record_time"),
+            *["partition", "offset", "id", "server_name", "timestamp"],
+        )
+        folder = tmp_path / "in" / f"n={n}"
+        table.coalesce(1).write.parquet(str(folder))
+        for file in folder.glob("*.parquet"):
+            os.utime(file, (1_000_000 + n, 1_000_000 + n))
+
+    schema = f"meta struct<id: string>, record_time timestamp, {fields}"
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(tmp_path / "in"))
+    out = str(tmp_path / "out")
+    query = runner.start_files(
+        dedup_deliveries(stream.repartition(5)), out, str(tmp_path / "checkpoint"), "parquet", runner.AVAILABLE_NOW
+    )
+    runner.run_to_end(query)
+
+    best = {f"e{i}": (1, i) for i in range(3000)} | {"e5": (3, 9000), "e6": (0, 9001), "e7": (1, 0), "new": (0, 2)}
+    found = spark.read.schema(DEDUP_SCHEMA).parquet(out).collect()
+    assert len(found) == len(best)
+    assert {r.meta_id: (r.partition, r.offset) for r in found} == best
+    assert {r.meta_id for r in found if r.id is None} == {"e1"}
+    assert {r.meta_id for r in found if r.server_name is None} == {"e7"}
+    assert [o["operatorName"] for o in query.lastProgress["stateOperators"]] == ["dedupeWithinWatermark"]
